@@ -37,7 +37,7 @@ def latest_per_key(
 
     The returned columns are ``op``, the ``order`` columns and ``columns``.
     """
-    picked = [c for c in dict.fromkeys(["op", *order, *columns]) if c != key]
+    picked = [c for c in dict.fromkeys(["op", *order, *columns]) if c != key and c not in keys]
     win = F.max_by(F.struct(*picked), F.struct(*order)).alias("_w")
     grouped = changes.groupBy(key, *keys).agg(win)
     return grouped.select(key, *keys, *[F.col("_w")[c].alias(c) for c in picked])
