@@ -18,3 +18,7 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 def dedupe_vitals_job(spark: SparkSession, source: str) -> DataFrame:
     return distinct_rows(read_table(spark, source, "vitals"))
+
+
+# DuckDB statement for the distinct readings, over view ``vitals``.
+DEDUPE_VITALS_SQL = "SELECT DISTINCT * FROM vitals"

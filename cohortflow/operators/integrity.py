@@ -332,3 +332,17 @@ def validate_and_load_job(spark: SparkSession, source: str) -> DataFrame:
     t = _tables(spark, source)
     dataset = Dataset(spark, new_run_root(spark, "validate_and_load"))
     return validate_and_load(dataset, t["patients"], t["vitals"], _specs(spark, source))
+
+
+# DuckDB statements for the checks that need no rule table, over views
+# ``patients`` and ``vitals``.
+ORPHAN_READINGS_SQL = """
+SELECT v.* FROM vitals v
+WHERE v.patient_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = v.patient_id)
+"""
+
+PATIENTS_WITHOUT_READINGS_SQL = """
+SELECT DISTINCT id, patient_id FROM patients p
+WHERE NOT EXISTS (SELECT 1 FROM vitals v WHERE v.patient_id = p.patient_id)
+"""

@@ -380,3 +380,89 @@ FROM j GROUP BY age_group
 ORDER BY CASE age_group WHEN '0-17' THEN 1 WHEN '18-34' THEN 2 WHEN '35-49' THEN 3
                         WHEN '50-64' THEN 4 WHEN '65+' THEN 5 END
 """
+
+
+# DuckDB statements stating what the summaries return, over views ``patients``
+# and ``vitals`` (as_of 2025-02-28); tests compare the Spark plans with them.
+
+
+def _duck_age_groups(extra: str = "") -> str:
+    return f"""
+    p AS (
+      SELECT patient_id{extra},
+             CASE WHEN age < 18 THEN '0-17' WHEN age < 35 THEN '18-34'
+                  WHEN age < 50 THEN '35-49' WHEN age < 65 THEN '50-64' ELSE '65+' END AS age_group
+      FROM (SELECT *, (20250228 - (year(date_of_birth) * 10000 + month(date_of_birth) * 100
+                                    + day(date_of_birth))) // 10000 AS age
+            FROM patients WHERE patient_id IS NOT NULL)
+    )"""
+
+
+def _duck_mean(col: str, scale: int = 0) -> str:
+    num = f"((sum({col}) * {10 ** scale})::HUGEINT * 10)"
+    den = f"(count({col}) * {10 ** scale})"
+    return (
+        f"CASE WHEN count({col}) = 0 THEN NULL "
+        f"WHEN {num} >= 0 THEN ((2 * {num} + {den}) // (2 * {den}))::DOUBLE / 10 "
+        f"ELSE -((2 * (-{num}) + {den}) // (2 * {den}))::DOUBLE / 10 END"
+    )
+
+
+VITALS_BY_AGE_GROUP_SQL = f"""
+WITH {_duck_age_groups()}
+SELECT age_group, count(*)::BIGINT AS total_readings,
+       count(DISTINCT p.patient_id)::BIGINT AS unique_patients,
+       {", ".join(f"{_duck_mean(m, _SCALE[m])} AS avg_{m}" for m in MEASURES)}
+FROM p JOIN vitals v ON p.patient_id = v.patient_id
+GROUP BY age_group
+"""
+
+MONTHLY_VITALS_BY_AGE_GROUP_SQL = f"""
+WITH {_duck_age_groups()}
+SELECT strftime(v.recorded_at, '%Y-%m') AS month, age_group, count(*)::BIGINT AS readings,
+       {_duck_mean("pulse_rate")} AS avg_pulse_rate,
+       {_duck_mean("blood_pressure_systolic")} AS avg_systolic,
+       {_duck_mean("blood_pressure_diastolic")} AS avg_diastolic
+FROM p JOIN vitals v ON p.patient_id = v.patient_id
+GROUP BY 1, 2
+"""
+
+DAILY_READINGS_BY_AGE_GROUP_SQL = f"""
+WITH {_duck_age_groups()}
+SELECT v.recorded_at::DATE AS day, age_group, count(*)::BIGINT AS readings,
+       count(DISTINCT p.patient_id)::BIGINT AS patients,
+       {_duck_mean("pulse_rate")} AS avg_pulse_rate
+FROM p JOIN vitals v ON p.patient_id = v.patient_id
+GROUP BY 1, 2
+"""
+
+VITALS_BY_GENDER_AND_AGE_GROUP_SQL = f"""
+WITH {_duck_age_groups(", gender")}
+SELECT gender, age_group, count(*)::BIGINT AS total_readings,
+       count(DISTINCT p.patient_id)::BIGINT AS unique_patients,
+       {_duck_mean("pulse_rate")} AS avg_pulse_rate
+FROM p JOIN vitals v ON p.patient_id = v.patient_id
+GROUP BY 1, 2
+"""
+
+VITALS_BY_STATE_SQL = f"""
+SELECT upper(trim(p.state, ' ')) AS state_code, count(*)::BIGINT AS total_readings,
+       count(DISTINCT p.patient_id)::BIGINT AS unique_patients,
+       {_duck_mean("pulse_rate")} AS avg_pulse_rate,
+       {_duck_mean("oxygen_saturation", 2)} AS avg_oxygen_saturation
+FROM patients p JOIN vitals v ON p.patient_id = v.patient_id
+GROUP BY 1
+"""
+
+PATIENTS_BY_AGE_GROUP_SQL = f"""
+WITH {_duck_age_groups(", id")}
+SELECT age_group, count(DISTINCT id)::BIGINT AS patients,
+       count(DISTINCT CASE WHEN patient_id IN (SELECT patient_id FROM vitals) THEN id END)::BIGINT
+         AS with_readings
+FROM (SELECT id, patient_id,
+             CASE WHEN age < 18 THEN '0-17' WHEN age < 35 THEN '18-34'
+                  WHEN age < 50 THEN '35-49' WHEN age < 65 THEN '50-64' ELSE '65+' END AS age_group
+      FROM (SELECT *, (20250228 - (year(date_of_birth) * 10000 + month(date_of_birth) * 100
+                                    + day(date_of_birth))) // 10000 AS age FROM patients))
+GROUP BY 1
+"""

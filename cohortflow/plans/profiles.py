@@ -88,3 +88,31 @@ def latest_vitals_per_patient_job(spark: SparkSession, source: str) -> DataFrame
 
 def late_readings_job(spark: SparkSession, source: str) -> DataFrame:
     return late_readings(read_table(spark, source, "vitals"))
+
+
+# DuckDB statements stating what the profiles return, over view ``vitals``.
+READINGS_PER_PATIENT_SQL = """
+SELECT patient_id, count(*)::BIGINT AS readings, count(DISTINCT id)::BIGINT AS distinct_ids,
+       min(recorded_at) AS first_recorded, max(recorded_at) AS last_recorded,
+       count(DISTINCT recorded_at::DATE)::BIGINT AS active_days
+FROM vitals GROUP BY patient_id
+"""
+
+TOP_PATIENTS_BY_READINGS_SQL = """
+SELECT (row_number() OVER (ORDER BY readings DESC, patient_id))::INT AS rank, patient_id, readings
+FROM (SELECT patient_id, count(*)::BIGINT AS readings FROM vitals GROUP BY patient_id)
+ORDER BY rank LIMIT 100
+"""
+
+LATEST_VITALS_PER_PATIENT_SQL = """
+SELECT DISTINCT ON (patient_id) patient_id, id, recorded_at, temperature, pulse_rate,
+       blood_pressure_systolic, blood_pressure_diastolic, oxygen_saturation
+FROM vitals ORDER BY patient_id, recorded_at DESC, id DESC
+"""
+
+LATE_READINGS_SQL = """
+SELECT DISTINCT id, patient_id, recorded_at, created_at,
+       floor(epoch_us(created_at - recorded_at) / 1000000)::BIGINT AS lag_seconds
+FROM vitals
+WHERE created_at IS NOT NULL AND epoch_us(created_at - recorded_at) > 86400000000::BIGINT
+"""
