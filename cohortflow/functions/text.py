@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _name_normalizer():
@@ -22,10 +23,10 @@ def _name_normalizer():
 
         return names.map(one, na_action="ignore")
 
-    return F.pandas_udf(normalize_names, "string")
+    return F.pandas_udf(normalize_names, T.StringType())
 
 
-_normalize_names = _name_normalizer()
+_UDF = {}
 
 
 def normalized_name(col: Column | str) -> Column:
@@ -36,4 +37,6 @@ def normalized_name(col: Column | str) -> Column:
     matter, while the accents themselves still do.
     """
     col = F.col(col) if isinstance(col, str) else col
-    return _normalize_names(col)
+    if "names" not in _UDF:
+        _UDF["names"] = _name_normalizer()
+    return _UDF["names"](col)

@@ -132,7 +132,8 @@ def flag_orphans(
 def orphan_readings(readings: DataFrame, patients: DataFrame) -> DataFrame:
     """Readings whose non-NULL patient key names no registered patient."""
     keys = patients.where(F.col("patient_id").isNotNull()).select("patient_id")
-    return readings.where(F.col("patient_id").isNotNull()).join(keys, "patient_id", "left_anti")
+    kept = readings.where(F.col("patient_id").isNotNull()).join(keys, "patient_id", "left_anti")
+    return kept.select(*readings.columns)
 
 
 def patients_without_readings(patients: DataFrame, readings: DataFrame) -> DataFrame:
