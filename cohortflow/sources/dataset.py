@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -203,10 +204,17 @@ class Dataset:
         if not folders:
             raise FileNotFoundError(f"table {name!r} does not exist in {self.root}")
         schema = schema or self.schema(name)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*folders)
+
+        def load(folder: str) -> DataFrame:
+            reader = self.spark.read
+            if schema is not None:
+                reader = reader.schema(schema)
+            return reader.parquet(folder)
+
+        # Segments are read one by one: partition discovery does not accept
+        # several partitioned roots in one read.
+        frames = [load(folder) for folder in folders]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
     def drop(self, name: str) -> None:
         """Hide ``name`` from readers; no error if it does not exist."""
