@@ -1,14 +1,16 @@
 """The analytics dataset: named tables stored as Parquet version folders.
 
-Every write of a table goes to a new folder ``<root>/<table>/v<NNNNNN>``.
-Spark's job commit writes ``_SUCCESS`` into that folder last, and readers
-only consider committed versions, so a reader sees either the previous table
-or the new one, never a mix, and a failed write leaves the old table in place.
-Overwriting a path while reading from it would destroy the data; writing a new
-version never does. Dropping a table writes a version holding only a
-``_DROPPED`` marker. Nothing is ever deleted, so a reader that resolved an
-older version keeps working; pruning old versions is left to the operator of
-the storage.
+Every write of a table goes to a new folder ``<root>/<table>/v<NNNNNN>``
+whose rows are in ``data/``. Spark's job commit writes ``data/_SUCCESS``
+last, and readers only consider committed versions, so a reader sees either
+the previous table or the new one, never a mix, and a failed write leaves
+the old table in place. Overwriting a path while reading from it would
+destroy the data; writing a new version never does. An append is a version
+marked ``_APPEND`` whose rows add to the versions before it; a drop is a
+version holding only a ``_DROPPED`` marker; a widened schema is stored as
+``_schema.json`` with the version that needs it. Nothing is ever deleted, so
+a reader that resolved an older version keeps working; pruning old versions
+is left to the operator of the storage.
 
 One writer per dataset is assumed, as with any table without a transaction
 log.
