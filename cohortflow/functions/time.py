@@ -2,7 +2,7 @@
 
 Python ``datetime`` literals pass through the session time zone on their way
 into Spark. Building ``timestamp_ntz`` literals from ISO text keeps them
-exactly as written, whatever the zones of the driver and the session.
+exactly as written, whatever the zones of the Spark driver and the session.
 """
 
 from __future__ import annotations

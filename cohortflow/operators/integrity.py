@@ -4,7 +4,7 @@ The source database enforces NOT NULL, primary and unique keys, the foreign
 key from readings to patients and the declared lengths and precisions row by
 row. Spark enforces none of these on Parquet, so each rule is a DataFrame
 that lists its violations. The rules are driven by the ``column_specs`` table
-(a few dozen rows of metadata, read on the driver like a schema).
+(a few dozen rows of metadata, read on the Spark driver like a schema).
 """
 
 from __future__ import annotations
