@@ -14,18 +14,22 @@ from pyspark.sql import functions as F
 _INT = "decimal(38,0)"
 
 
-def _exact_div(num: Column, den: Column) -> Column:
-    """floor(num / den) for num >= 0 and den > 0, computed exactly."""
-    rem = F.pmod(num, den)
-    return ((num - rem) / den).cast("long")
+def _scaled(col: Column, factor: int) -> Column:
+    return col if factor == 1 else col * F.lit(factor)
 
 
 def round_half_away(num: Column, den: Column) -> Column:
-    """Integer nearest to num / den, ties away from zero; den must be > 0."""
+    """Integer nearest to num / den, ties away from zero; den must be > 0.
+
+    floor((2|num| + den) / (2 den)) is computed exactly as
+    (x - pmod(x, 2 den)) / (2 den), which divides without remainder.
+    """
     num = num.cast(_INT)
     den = den.cast(_INT)
-    mag = _exact_div(F.abs(num) * 2 + den, den * 2)
-    return F.when(num < 0, -mag).otherwise(mag)
+    twice = den * 2
+    shifted = F.abs(num) * 2 + den
+    mag = ((shifted - F.pmod(shifted, twice)) / twice).cast("long")
+    return mag * F.when(num < 0, F.lit(-1)).otherwise(F.lit(1))
 
 
 def rounded_mean(total: Column, count: Column, scale: int = 0, places: int = 1) -> Column:
@@ -35,8 +39,8 @@ def rounded_mean(total: Column, count: Column, scale: int = 0, places: int = 1)
     (0 for integer measures, 2 for ``decimal(5,2)``). The result is a double,
     NULL when ``count`` is 0 or NULL.
     """
-    units = (total * F.lit(10 ** scale)).cast(_INT)
-    num = units * F.lit(10 ** places)
-    den = count.cast(_INT) * F.lit(10 ** scale)
+    units = _scaled(total, 10**scale).cast(_INT)
+    num = _scaled(units, 10**places)
+    den = _scaled(count.cast(_INT), 10**scale)
     rounded = round_half_away(num, den)
-    return F.when(count > 0, rounded.cast("double") / F.lit(float(10 ** places)))
+    return F.when(count > 0, rounded.cast("double") / F.lit(float(10**places)))
