@@ -326,3 +326,48 @@ def incremental_vitals_load_job(spark: SparkSession, source: str) -> DataFrame:
     dataset.write("vitals", merge_vital_changes(vitals, incoming, deletes=False))
     _store_mark(dataset, "vitals", F.max("changed_at"), incoming, DEFAULT_MARK)
     return dataset.read("vitals")
+
+
+# DuckDB statements stating what the register operators return, over views
+# ``patients`` and ``patient_changes``; tests compare the Spark plans with them.
+_COLS = ", ".join(PATIENT_COLUMNS)
+_CHANGE_COLS = ", ".join(f"c.{c}" for c in PATIENT_COLUMNS)
+
+_MERGE_AT_SQL = f"""
+WITH stored AS (SELECT DISTINCT ON (id) {_COLS} FROM patients ORDER BY id),
+latest AS (SELECT DISTINCT ON (id) * FROM patient_changes WHERE changed_at <= {{at}}
+           ORDER BY id, changed_at DESC, change_seq DESC)
+SELECT {_COLS} FROM stored WHERE id NOT IN (SELECT id FROM latest)
+UNION ALL
+SELECT {_CHANGE_COLS} FROM latest c WHERE c.op <> 'D'
+"""
+MERGE_PATIENT_CHANGES_SQL = _MERGE_AT_SQL.format(at="TIMESTAMP '9999-01-01 00:00:00'")
+PATIENTS_AS_OF_SQL = _MERGE_AT_SQL.format(at="TIMESTAMP '2024-09-01 00:00:00'")
+
+PATIENT_VERSIONS_SQL = f"""
+WITH ev AS (
+  SELECT 'S' AS op, NULL::TIMESTAMP AS changed_at, NULL::BIGINT AS change_seq, {_COLS}
+  FROM (SELECT DISTINCT ON (id) * FROM patients ORDER BY id)
+  UNION ALL SELECT op, changed_at, change_seq, {_COLS} FROM patient_changes
+), w AS (
+  SELECT *, lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST, change_seq NULLS FIRST) AS valid_to
+  FROM ev
+)
+SELECT id, (row_number() OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST, change_seq NULLS FIRST))::INT AS version,
+       changed_at AS valid_from, valid_to, valid_to IS NULL AS is_current,
+       {", ".join(c for c in PATIENT_COLUMNS if c != "id")}
+FROM w WHERE op IN ('S', 'I', 'U')
+"""
+
+CHANGE_FEED_CONFLICTS_SQL = """
+WITH c AS (
+  SELECT change_seq, id, op, lag(op) OVER (PARTITION BY id ORDER BY changed_at, change_seq) AS prev
+  FROM patient_changes
+), e AS (
+  SELECT *, CASE WHEN prev IS NULL THEN id IN (SELECT id FROM patients) ELSE prev IN ('I', 'U') END AS ex FROM c
+)
+SELECT change_seq, id, op,
+       CASE WHEN op = 'I' AND ex THEN 'insert_existing' WHEN op = 'U' AND NOT ex THEN 'update_missing'
+            WHEN op = 'D' AND NOT ex THEN 'delete_missing' END AS conflict
+FROM e WHERE (op = 'I' AND ex) OR (op <> 'I' AND NOT ex)
+"""

@@ -147,3 +147,12 @@ def insert_patients_job(spark: SparkSession, source: str) -> DataFrame:
     version = dataset.append("patients", rows)
     dataset.write("rejected_inserts", rejected)
     return spark.read.parquet(f"{version}/data")
+
+
+# DuckDB statement for the new ids, over views ``patients`` and ``patient_changes``.
+ASSIGN_SURROGATE_IDS_SQL = """
+SELECT change_seq, patient_id,
+       (SELECT max(id) FROM patients) + row_number() OVER (ORDER BY changed_at, change_seq) AS new_id
+FROM patient_changes c
+WHERE op = 'I' AND NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = c.patient_id)
+"""

@@ -8,54 +8,6 @@ from conftest import duck, rows, same_multiset
 from cohortflow.operators import changes, surrogate
 from cohortflow.sources.tables import PATIENT_COLUMNS, read_table
 
-COLS = ", ".join(PATIENT_COLUMNS)
-CHANGE_COLS = ", ".join(f"c.{c}" for c in PATIENT_COLUMNS)
-
-MERGE_SQL = f"""
-WITH stored AS (SELECT DISTINCT ON (id) {COLS} FROM patients ORDER BY id),
-latest AS (SELECT DISTINCT ON (id) * FROM patient_changes WHERE changed_at <= {{at}}
-           ORDER BY id, changed_at DESC, change_seq DESC)
-SELECT {COLS} FROM stored WHERE id NOT IN (SELECT id FROM latest)
-UNION ALL
-SELECT {CHANGE_COLS} FROM latest c WHERE c.op <> 'D'
-"""
-
-VERSIONS_SQL = f"""
-WITH ev AS (
-  SELECT 'S' AS op, NULL::TIMESTAMP AS changed_at, NULL::BIGINT AS change_seq, {COLS}
-  FROM (SELECT DISTINCT ON (id) * FROM patients ORDER BY id)
-  UNION ALL SELECT op, changed_at, change_seq, {COLS} FROM patient_changes
-), w AS (
-  SELECT *, lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST, change_seq NULLS FIRST) AS valid_to
-  FROM ev
-)
-SELECT id, (row_number() OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST, change_seq NULLS FIRST))::INT AS version,
-       changed_at AS valid_from, valid_to, valid_to IS NULL AS is_current,
-       {", ".join(c for c in PATIENT_COLUMNS if c != "id")}
-FROM w WHERE op IN ('S', 'I', 'U')
-"""
-
-CONFLICTS_SQL = """
-WITH c AS (
-  SELECT change_seq, id, op, lag(op) OVER (PARTITION BY id ORDER BY changed_at, change_seq) AS prev
-  FROM patient_changes
-), e AS (
-  SELECT *, CASE WHEN prev IS NULL THEN id IN (SELECT id FROM patients) ELSE prev IN ('I', 'U') END AS ex FROM c
-)
-SELECT change_seq, id, op,
-       CASE WHEN op = 'I' AND ex THEN 'insert_existing' WHEN op = 'U' AND NOT ex THEN 'update_missing'
-            WHEN op = 'D' AND NOT ex THEN 'delete_missing' END AS conflict
-FROM e WHERE (op = 'I' AND ex) OR (op <> 'I' AND NOT ex)
-"""
-
-IDS_SQL = """
-SELECT change_seq, patient_id,
-       (SELECT max(id) FROM patients) + row_number() OVER (ORDER BY changed_at, change_seq) AS new_id
-FROM patient_changes c
-WHERE op = 'I' AND NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = c.patient_id)
-"""
-
-
 @pytest.fixture(params=["sf0.01", "odd"])
 def source(request, data_dir):
     return f"{data_dir}/{request.param}"
@@ -67,29 +19,29 @@ def _con(source):
 
 def test_merge_patient_changes(spark, source):
     got = rows(changes.merge_patient_changes(*changes._patients(spark, source)))
-    expected = _con(source).sql(MERGE_SQL.format(at="TIMESTAMP '9999-01-01'")).fetchall()
+    expected = _con(source).sql(changes.MERGE_PATIENT_CHANGES_SQL).fetchall()
     assert same_multiset(got, expected)
 
 
 def test_patients_as_of(spark, source):
     got = rows(changes.patients_as_of(*changes._patients(spark, source), "2024-09-01 00:00:00"))
-    expected = _con(source).sql(MERGE_SQL.format(at="TIMESTAMP '2024-09-01 00:00:00'")).fetchall()
+    expected = _con(source).sql(changes.PATIENTS_AS_OF_SQL).fetchall()
     assert same_multiset(got, expected)
 
 
 def test_patient_versions(spark, source):
     got = rows(changes.patient_versions(*changes._patients(spark, source)))
-    assert same_multiset(got, _con(source).sql(VERSIONS_SQL).fetchall())
+    assert same_multiset(got, _con(source).sql(changes.PATIENT_VERSIONS_SQL).fetchall())
 
 
 def test_change_feed_conflicts(spark, source):
     got = rows(changes.change_feed_conflicts(*changes._patients(spark, source)))
-    assert same_multiset(got, _con(source).sql(CONFLICTS_SQL).fetchall())
+    assert same_multiset(got, _con(source).sql(changes.CHANGE_FEED_CONFLICTS_SQL).fetchall())
 
 
 def test_surrogate_ids_do_not_depend_on_partitioning(spark, source):
     patients, feed = changes._patients(spark, source)
-    expected = _con(source).sql(IDS_SQL).fetchall()
+    expected = _con(source).sql(surrogate.ASSIGN_SURROGATE_IDS_SQL).fetchall()
     for parts in (1, 3, 16):
         got = rows(surrogate.assign_surrogate_ids(patients, feed.repartition(parts)))
         assert same_multiset(got, expected)
