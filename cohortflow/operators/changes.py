@@ -371,3 +371,57 @@ SELECT change_seq, id, op,
             WHEN op = 'D' AND NOT ex THEN 'delete_missing' END AS conflict
 FROM e WHERE (op = 'I' AND ex) OR (op <> 'I' AND NOT ex)
 """
+
+_VCOLS = ", ".join(VITAL_COLUMNS)
+
+MERGE_VITAL_CHANGES_SQL = f"""
+WITH stored AS (SELECT DISTINCT ON (id) * FROM vitals ORDER BY id),
+latest AS (SELECT DISTINCT ON (id) * FROM vital_changes ORDER BY id, changed_at DESC, change_seq DESC)
+SELECT {_VCOLS} FROM stored WHERE id NOT IN (SELECT id FROM latest)
+UNION ALL
+SELECT c.id, c.patient_id, c.recorded_at, {", ".join(f"c.{m}" for m in MEASURES)},
+       s.created_at, c.changed_at AS modified_at
+FROM latest c LEFT JOIN stored s ON s.id = c.id WHERE c.op <> 'D'
+"""
+
+INCREMENTAL_VITALS_LOAD_SQL = f"""
+WITH stored AS (SELECT DISTINCT ON (id) * FROM vitals ORDER BY id),
+latest AS (SELECT DISTINCT ON (id) * FROM vital_changes
+           WHERE op IN ('I', 'U') AND changed_at >= TIMESTAMP '2024-09-01 00:00:00'
+           ORDER BY id, changed_at DESC, change_seq DESC)
+SELECT {_VCOLS} FROM stored WHERE id NOT IN (SELECT id FROM latest)
+UNION ALL
+SELECT c.id, c.patient_id, c.recorded_at, {", ".join(f"c.{m}" for m in MEASURES)},
+       s.created_at, c.changed_at AS modified_at
+FROM latest c LEFT JOIN stored s ON s.id = c.id
+"""
+
+INCREMENTAL_PATIENT_LOAD_SQL = f"""
+WITH stored AS (SELECT DISTINCT ON (id) {_COLS} FROM patients ORDER BY id),
+latest AS (SELECT DISTINCT ON (id) * FROM patient_changes
+           WHERE op IN ('I', 'U') AND (modified_at IS NULL OR modified_at >= TIMESTAMP '2024-09-01 00:00:00')
+           ORDER BY id, changed_at DESC, change_seq DESC)
+SELECT {_COLS} FROM stored WHERE id NOT IN (SELECT id FROM latest)
+UNION ALL
+SELECT {_CHANGE_COLS} FROM latest c
+"""
+
+UPDATE_PATIENTS_WITH_AUDIT_SQL = f"""
+WITH stored AS (SELECT DISTINCT ON (id) {_COLS} FROM patients ORDER BY id),
+latest AS (SELECT DISTINCT ON (id) * FROM patient_changes
+           WHERE op = 'U' AND id IN (SELECT id FROM stored)
+           ORDER BY id, changed_at DESC, change_seq DESC)
+SELECT {_COLS} FROM stored WHERE id NOT IN (SELECT id FROM latest)
+UNION ALL
+SELECT c.id, {", ".join(f"c.{x}" for x in PATIENT_COLUMNS if x not in ("id", "created_at", "modified_at"))},
+       s.created_at, TIMESTAMP '2025-03-01 00:00:00' AS modified_at
+FROM latest c JOIN stored s ON s.id = c.id
+"""
+
+REPLAY_CHANGE_BATCHES_SQL = f"""
+WITH stored AS (SELECT DISTINCT ON (id) {_COLS} FROM patients ORDER BY id),
+latest AS (SELECT DISTINCT ON (id) * FROM patient_changes ORDER BY id, batch_id DESC, changed_at DESC, change_seq DESC)
+SELECT {_COLS} FROM stored WHERE id NOT IN (SELECT id FROM latest)
+UNION ALL
+SELECT {_CHANGE_COLS} FROM latest c WHERE c.op <> 'D'
+"""

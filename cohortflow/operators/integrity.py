@@ -347,3 +347,39 @@ PATIENTS_WITHOUT_READINGS_SQL = """
 SELECT DISTINCT id, patient_id FROM patients p
 WHERE NOT EXISTS (SELECT 1 FROM vitals v WHERE v.patient_id = p.patient_id)
 """
+
+# The declared rules of the two clinical tables, as in their column_specs:
+# columns that must not be NULL, key columns, and text length limits.
+NOT_NULL_COLUMNS = {
+    "patients": ("id", "patient_id", "last_name", "first_name", "date_of_birth"),
+    "vitals": ("id", "patient_id", "recorded_at"),
+}
+KEY_COLUMNS = {"patients": ("id", "patient_id"), "vitals": ("id",)}
+TEXT_LIMITS = {
+    "patients": (
+        ("patient_id", 36), ("last_name", 100), ("first_name", 100), ("gender", 50),
+        ("ethnicity", 50), ("race", 50), ("city", 100), ("state", 50), ("zip_code", 20),
+        ("insurance_provider", 100),
+    ),
+    "vitals": (("patient_id", 36),),
+}
+
+NULL_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count_if({c} IS NULL)::BIGINT AS null_rows FROM {t}"
+    for t, cols in NOT_NULL_COLUMNS.items()
+    for c in cols
+)
+
+DUPLICATE_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c}::VARCHAR AS key_value, count(*)::BIGINT AS occurrences "
+    f"FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for t, cols in KEY_COLUMNS.items()
+    for c in cols
+)
+
+TYPE_VIOLATIONS_SQL = " UNION ".join(
+    f"SELECT DISTINCT '{t}' AS table_name, id, '{c}' AS column_name, {c} AS value "
+    f"FROM {t} WHERE length({c}) > {n}"
+    for t, limits in TEXT_LIMITS.items()
+    for c, n in limits
+)

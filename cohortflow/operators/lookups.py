@@ -156,3 +156,33 @@ def patients_modified_between_job(spark: SparkSession, source: str) -> DataFrame
     return modified_between(
         read_table(spark, source, "patients"), dt.datetime(2024, 6, 1), dt.datetime(2024, 7, 1)
     )
+
+
+# DuckDB statements of the lookups with their default parameters, over views
+# ``patients``, ``vitals`` and ``vital_changes``.
+PATIENTS_BY_KEY_SQL = """
+SELECT * FROM patients WHERE patient_id IN (SELECT patient_id FROM vital_changes WHERE patient_id IS NOT NULL)
+"""
+
+PATIENTS_BY_NAME_SQL = """
+WITH first AS (SELECT last_name, first_name FROM patients ORDER BY id LIMIT 1)
+SELECT p.* FROM patients p, first f
+WHERE lower(trim(p.last_name, ' ')) = lower(trim(f.last_name, ' '))
+  AND lower(trim(p.first_name, ' ')) = lower(trim(f.first_name, ' '))
+"""
+
+VITALS_FOR_PATIENT_SQL = "SELECT * FROM vitals WHERE patient_id = 'P0000000001' ORDER BY recorded_at, id"
+
+VITALS_IN_TIME_RANGE_SQL = """
+SELECT * FROM vitals
+WHERE recorded_at >= TIMESTAMP '2024-12-01 00:00:00' AND recorded_at < TIMESTAMP '2025-01-01 00:00:00'
+"""
+
+PATIENTS_MODIFIED_BETWEEN_SQL = """
+SELECT * FROM patients
+WHERE modified_at >= TIMESTAMP '2024-06-01 00:00:00' AND modified_at < TIMESTAMP '2024-07-01 00:00:00'
+"""
+
+PARTITION_VITALS_BY_MONTH_SQL = """
+SELECT strftime(recorded_at, '%Y-%m') AS month, count(*)::BIGINT AS rows FROM vitals GROUP BY 1
+"""

@@ -156,3 +156,18 @@ SELECT change_seq, patient_id,
 FROM patient_changes c
 WHERE op = 'I' AND NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = c.patient_id)
 """
+
+# DuckDB statement for the accepted inserts (load time 2025-03-01).
+INSERT_PATIENTS_SQL = """
+WITH ins AS (SELECT * FROM patient_changes WHERE op = 'I'),
+ok AS (
+  SELECT * FROM ins i
+  WHERE patient_id IS NOT NULL AND length(patient_id) <= 36
+    AND patient_id NOT IN (SELECT patient_id FROM patients WHERE patient_id IS NOT NULL)
+    AND change_seq = (SELECT arg_min(change_seq, (changed_at, change_seq)) FROM ins j WHERE j.patient_id = i.patient_id)
+)
+SELECT (SELECT max(id) FROM patients) + row_number() OVER (ORDER BY changed_at, change_seq) AS id,
+       patient_id, last_name, first_name, gender, date_of_birth, ethnicity, race, city, state, zip_code,
+       insurance_provider, TIMESTAMP '2025-03-01 00:00:00' AS created_at, TIMESTAMP '2025-03-01 00:00:00' AS modified_at
+FROM ok
+"""

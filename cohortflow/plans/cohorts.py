@@ -466,3 +466,25 @@ FROM (SELECT id, patient_id,
                                     + day(date_of_birth))) // 10000 AS age FROM patients))
 GROUP BY 1
 """
+
+_DUCK_AGE = (
+    "(20250228 - (year(date_of_birth) * 10000 + month(date_of_birth) * 100 + day(date_of_birth))) // 10000"
+)
+_DUCK_GROUP = (
+    "CASE WHEN age < 18 THEN '0-17' WHEN age < 35 THEN '18-34' WHEN age < 50 THEN '35-49' "
+    "WHEN age < 65 THEN '50-64' ELSE '65+' END"
+)
+
+PATIENT_AGE_GROUPS_SQL = f"""
+SELECT id, patient_id, date_of_birth, age::INT AS age, {_DUCK_GROUP} AS age_group,
+       (CASE {_DUCK_GROUP} WHEN '0-17' THEN 1 WHEN '18-34' THEN 2 WHEN '35-49' THEN 3
+                          WHEN '50-64' THEN 4 ELSE 5 END)::INT AS group_rank
+FROM (SELECT *, {_DUCK_AGE} AS age FROM patients)
+"""
+
+VITALS_BY_AGE_SQL = f"""
+SELECT v.id, v.patient_id, v.recorded_at, {", ".join(f"v.{m}" for m in MEASURES)},
+       p.age::INT AS age, {_DUCK_GROUP.replace("age <", "p.age <")} AS age_group
+FROM (SELECT patient_id, {_DUCK_AGE} AS age FROM patients WHERE patient_id IS NOT NULL) p
+JOIN vitals v ON p.patient_id = v.patient_id
+"""

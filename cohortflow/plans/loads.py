@@ -356,3 +356,47 @@ def restartable_load_job(spark: SparkSession, source: str) -> DataFrame:
     dataset = Dataset(spark, new_run_root(spark, "restartable_load"))
     changes = {t: read_table(spark, source, f) for t, f in CHANGE_TABLES.items()}
     return restartable_load(dataset, read_table(spark, source, "load_runs"), changes)
+
+
+# DuckDB statements of the run-log reports, over view ``load_runs`` (and the
+# change tables for the unfinished loads).
+LOAD_RETRY_REPORT_SQL = """
+WITH per_load AS (
+  SELECT table_name, load_id, count(*) AS runs, bool_or(status = 'succeeded') AS ok FROM load_runs GROUP BY ALL
+), loads AS (
+  SELECT table_name, count(*)::BIGINT AS loads, count_if(runs > 1)::BIGINT AS retried_loads,
+         count_if(NOT ok)::BIGINT AS unfinished_loads FROM per_load GROUP BY ALL
+), runs AS (
+  SELECT table_name, count_if(status = 'failed')::BIGINT AS failed_runs,
+         sum(CASE WHEN status = 'succeeded' THEN rows_written END)::BIGINT AS rows_written,
+         sum(epoch_us(ended_at) - epoch_us(started_at))::HUGEINT AS us, count(ended_at) AS n
+  FROM load_runs GROUP BY ALL
+)
+SELECT l.table_name, loads, retried_loads, failed_runs, unfinished_loads, rows_written,
+       CASE WHEN n = 0 THEN NULL ELSE ((2 * us + n * 100000) // (n * 200000))::DOUBLE / 10 END AS avg_run_seconds
+FROM loads l JOIN runs r USING (table_name)
+"""
+
+NEXT_LOAD_MARKS_SQL = """
+WITH per_load AS (SELECT table_name, load_id, bool_or(status = 'succeeded') AS ok FROM load_runs GROUP BY ALL)
+SELECT r.table_name,
+       max(CASE WHEN status = 'succeeded' THEN cursor_to END) AS mark,
+       max(CASE WHEN status = 'succeeded' THEN batch_id END) AS last_batch_id,
+       (SELECT count_if(NOT ok) FROM per_load p WHERE p.table_name = r.table_name)::BIGINT AS open_loads
+FROM load_runs r GROUP BY r.table_name
+"""
+
+RESTARTABLE_LOAD_SQL = """
+WITH runs AS (
+  SELECT table_name, batch_id, count(*)::BIGINT AS attempts, bool_or(status = 'succeeded') AS ok,
+         arg_max(status, (attempt, run_id)) AS last_status
+  FROM load_runs GROUP BY ALL
+), feeds AS (
+  SELECT 'patients' AS table_name, batch_id, count(*)::BIGINT AS n FROM patient_changes GROUP BY ALL
+  UNION ALL SELECT 'vitals', batch_id, count(*)::BIGINT FROM vital_changes GROUP BY ALL
+)
+SELECT coalesce(r.table_name, f.table_name) AS table_name, coalesce(r.batch_id, f.batch_id) AS batch_id,
+       coalesce(r.attempts, 0)::BIGINT AS attempts, r.last_status, coalesce(f.n, 0)::BIGINT AS rows_to_apply
+FROM runs r FULL OUTER JOIN feeds f ON r.table_name = f.table_name AND r.batch_id = f.batch_id
+WHERE NOT coalesce(r.ok, false)
+"""

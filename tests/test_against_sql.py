@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, rows, same_multiset
-from cohortflow.operators import dedupe, integrity
-from cohortflow.plans import cohorts, profiles
+from cohortflow.operators import changes, dedupe, integrity, lookups, surrogate
+from cohortflow.plans import cohorts, elt, loads, profiles, views
 from cohortflow.sources.tables import read_table
 
+ALL_TABLES = ("patients", "vitals", "patient_changes", "vital_changes", "load_runs", "column_specs")
+
 CASES = [
     ("pulse_rate_by_age_group", cohorts.pulse_rate_by_age_group_job, cohorts.PULSE_RATE_BY_AGE_GROUP_SQL),
     ("vitals_by_age_group", cohorts.vitals_by_age_group_job, cohorts.VITALS_BY_AGE_GROUP_SQL),
@@ -24,6 +26,30 @@ CASES = [
     ("orphans", integrity.orphan_readings_job, integrity.ORPHAN_READINGS_SQL),
     ("without_readings", integrity.patients_without_readings_job, integrity.PATIENTS_WITHOUT_READINGS_SQL),
     ("dedupe", dedupe.dedupe_vitals_job, dedupe.DEDUPE_VITALS_SQL),
+    ("patient_age_groups", cohorts.patient_age_groups_job, cohorts.PATIENT_AGE_GROUPS_SQL),
+    ("vitals_by_age", views.vitals_by_age_job, cohorts.VITALS_BY_AGE_SQL),
+    ("vitals_view", views.vitals_by_age_group_view_job, cohorts.VITALS_BY_AGE_GROUP_SQL),
+    ("export_json", views.export_view_json_job, cohorts.VITALS_BY_AGE_GROUP_SQL),
+    ("refresh_view", views.refresh_pulse_view_job, cohorts.PULSE_RATE_BY_AGE_GROUP_SQL),
+    ("run_elt", elt.run_elt_job, cohorts.PULSE_RATE_BY_AGE_GROUP_SQL),
+    ("null_violations", integrity.null_violations_job, integrity.NULL_VIOLATIONS_SQL),
+    ("duplicate_keys", integrity.duplicate_keys_job, integrity.DUPLICATE_KEYS_SQL),
+    ("type_violations", integrity.type_violations_job, integrity.TYPE_VIOLATIONS_SQL),
+    ("patients_by_key", lookups.patients_by_key_job, lookups.PATIENTS_BY_KEY_SQL),
+    ("patients_by_name", lookups.patients_by_name_job, lookups.PATIENTS_BY_NAME_SQL),
+    ("vitals_for_patient", lookups.vitals_for_patient_job, lookups.VITALS_FOR_PATIENT_SQL),
+    ("vitals_in_time_range", lookups.vitals_in_time_range_job, lookups.VITALS_IN_TIME_RANGE_SQL),
+    ("modified_between", lookups.patients_modified_between_job, lookups.PATIENTS_MODIFIED_BETWEEN_SQL),
+    ("by_month", lookups.partition_vitals_by_month_job, lookups.PARTITION_VITALS_BY_MONTH_SQL),
+    ("merge_vital_changes", changes.merge_vital_changes_job, changes.MERGE_VITAL_CHANGES_SQL),
+    ("incremental_vitals", changes.incremental_vitals_load_job, changes.INCREMENTAL_VITALS_LOAD_SQL),
+    ("incremental_patients", changes.incremental_patient_load_job, changes.INCREMENTAL_PATIENT_LOAD_SQL),
+    ("audit_update", changes.update_patients_with_audit_job, changes.UPDATE_PATIENTS_WITH_AUDIT_SQL),
+    ("replay", changes.replay_change_batches_job, changes.REPLAY_CHANGE_BATCHES_SQL),
+    ("insert_patients", surrogate.insert_patients_job, surrogate.INSERT_PATIENTS_SQL),
+    ("load_retry_report", loads.load_retry_report_job, loads.LOAD_RETRY_REPORT_SQL),
+    ("next_load_marks", loads.next_load_marks_job, loads.NEXT_LOAD_MARKS_SQL),
+    ("restartable_load", loads.restartable_load_job, loads.RESTARTABLE_LOAD_SQL),
 ]
 
 
@@ -32,7 +58,7 @@ CASES = [
 def test_query_matches_sql(spark, data_dir, folder, name, job, sql):
     source = f"{data_dir}/{folder}"
     got = rows(job(spark, source))
-    expected = duck(source).sql(sql).fetchall()
+    expected = duck(source, ALL_TABLES).sql(sql).fetchall()
     assert len(got) == len(expected)
     assert same_multiset(got, expected)
 
