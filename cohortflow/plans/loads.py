@@ -7,6 +7,7 @@ table; they are built from those few counts, never from table rows.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -257,38 +258,44 @@ def unfinished_loads(runs: DataFrame, changes: Mapping[str, DataFrame]) -> DataF
     )
 
 
+def applied_batches(dataset: Dataset, table: str) -> DataFrame:
+    """The applied change rows of ``table``: per load id, its latest attempt only."""
+    log = dataset.read(f"{table}_batches")
+    latest = log.groupBy("load_id").agg(F.max("attempt_stamp").alias("attempt_stamp"))
+    return log.join(latest, ["load_id", "attempt_stamp"], "left_semi")
+
+
 def restartable_load(
     dataset: Dataset, runs: DataFrame, changes: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Rerun every unfinished load once, then record it as succeeded.
 
-    Each table keeps a batch log (``<table>_batches``) with one partition per
-    load id, holding the winning change per key of that batch. All pending
-    loads of a table are written by one job with dynamic partition overwrite:
-    they appear together when the job commits, and rerunning a load id
-    replaces its partition instead of adding rows. A succeeded run per load
-    is then appended to the dataset's run log, so the next restart skips it.
-    Returns the unfinished loads found before the rerun.
+    Each table keeps a batch log (``<table>_batches``) holding, per load id,
+    the winning change per key of that batch, stamped with the attempt that
+    wrote it. All pending loads of a table are appended by one job, so they
+    appear together when it commits; readers take the latest attempt of each
+    load id, so rerunning a load replaces what an earlier attempt wrote
+    without adding rows and without deleting anything. A succeeded run per
+    load is then appended to the dataset's run log, so the next restart skips
+    it. Returns the unfinished loads found before the rerun.
     """
     if dataset.exists("load_runs"):
         runs = runs.unionByName(dataset.read("load_runs"), allowMissingColumns=True)
     pending = unfinished_loads(runs, changes)
     dataset.write("pending_loads", pending)
     pending = dataset.read("pending_loads")
+    stamp = time.time_ns() // 1000
     for table, feed in changes.items():
         todo = pending.where(F.col("table_name") == table).select("batch_id")
         rows = feed.join(todo, "batch_id", "left_semi")
         cols = PATIENT_COLUMNS if table == "patients" else [c for c in feed.columns if c not in ("op",)]
-        reduced = latest_per_key(rows, cols, keys=["batch_id"]).withColumn(
-            "load_id", F.concat(F.lit(f"{table}-"), F.col("batch_id").cast("string"))
-        )
-        path = f"{dataset.root}/{table}_batches"
-        (
-            reduced.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(path)
+        reduced = latest_per_key(rows, cols, keys=["batch_id"]).withColumns(
+            {
+                "load_id": F.concat(F.lit(f"{table}-"), F.col("batch_id").cast("string")),
+                "attempt_stamp": F.lit(stamp).cast("long"),
+            }
         )
+        dataset.append(f"{table}_batches", reduced)
     finished = pending.select(
         F.concat("table_name", F.lit("-"), F.col("batch_id").cast("string")).alias("load_id"),
         "batch_id",

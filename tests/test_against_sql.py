@@ -101,3 +101,17 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<patient_id:string,pulse_rate:int>" in plan
     assert "ReadSchema: struct<patient_id:string,date_of_birth:date>" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_restartable_load_reruns_each_load_once(spark, sf001, tmp_path):
+    from cohortflow.sources.dataset import Dataset
+
+    dataset = Dataset(spark, str(tmp_path / "ds"))
+    feeds = {t: read_table(spark, sf001, f) for t, f in loads.CHANGE_TABLES.items()}
+    runs = read_table(spark, sf001, "load_runs")
+    first = loads.restartable_load(dataset, runs, feeds)
+    assert first.count() > 0
+    applied = loads.applied_batches(dataset, "patients").count()
+    # a restart finds nothing left to do and adds no rows
+    assert loads.restartable_load(dataset, runs, feeds).count() == 0
+    assert loads.applied_batches(dataset, "patients").count() == applied
