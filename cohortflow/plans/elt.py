@@ -73,7 +73,6 @@ PULSE_BY_AGE_GROUP_STATEMENTS = (
 
 def run_elt_job(spark: SparkSession, source: str) -> DataFrame:
     dataset = Dataset(spark, new_run_root(spark, "run_elt"))
-    run_elt(spark, source, dataset)
     return run_elt(spark, source, dataset)[1]
 
 

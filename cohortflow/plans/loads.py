@@ -312,10 +312,9 @@ def restartable_load(
 
 
 def replicate_tables_job(spark: SparkSession, source: str) -> DataFrame:
-    """Replicate twice in replace mode (the copies are never doubled)."""
+    """Replicate the clinical tables in replace mode; report rows per table."""
     dataset = Dataset(spark, new_run_root(spark, "replicate_tables"))
     tables = select_tables(spark, source, CLINICAL_TABLES)
-    replicate_tables(dataset, tables)
     return rows_report(spark, replicate_tables(dataset, tables), "rows_loaded")
 
 

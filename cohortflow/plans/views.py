@@ -70,12 +70,11 @@ def export_json(df: DataFrame, path: str) -> DataFrame:
 
 
 def refresh_pulse_view_job(spark: SparkSession, source: str) -> DataFrame:
-    """Refresh the pulse view twice (the second run replaces the first)."""
+    """Drop the pulse view if present, then store and return a fresh result."""
     patients = read_table(spark, source, "patients")
     vitals = read_table(spark, source, "vitals")
     dataset = Dataset(spark, new_run_root(spark, "refresh_pulse_view"))
     drop_view(dataset, PULSE_VIEW)
-    refresh_pulse_view(dataset, patients, vitals)
     return refresh_pulse_view(dataset, patients, vitals)
 
 
