@@ -50,31 +50,54 @@ def stored_rows(table: DataFrame, key: str = "id") -> DataFrame:
 
 def apply_changes(
     stored: DataFrame,
-    latest: DataFrame,
+    changes: DataFrame,
     columns: Sequence[str],
     key: str = "id",
+    order: Sequence[str] = CHANGE_ORDER,
     *,
     from_change: Sequence[str] | None = None,
     overrides: dict[str, Column] | None = None,
     deletes: bool = True,
 ) -> DataFrame:
-    """Merge winning changes into stored rows; returns ``columns`` per key.
+    """Merge changes into stored rows; returns ``columns`` per key.
 
+    Stored rows and changes are unioned and grouped by the key once: the
+    change with the greatest ``order`` wins (a stored row never beats a
+    change), so the merge costs one shuffle of both inputs and no join.
     ``from_change`` lists the columns an ``I``/``U`` change sets (default: all
-    but the key); the others keep their stored value. ``overrides`` give
-    expressions over ``s.*`` (stored) and ``c.*`` (change) columns for columns
-    that follow their own rule. A ``D`` removes the key when ``deletes``.
+    but the key); the others keep their stored value. ``overrides`` are
+    expressions over the struct columns ``s`` (the stored row) and ``c`` (the
+    winning change). A ``D`` removes the key when ``deletes``. Stored rows
+    equal in the key must be copies.
     """
     from_change = list(from_change if from_change is not None else [c for c in columns if c != key])
     overrides = overrides or {}
-    s = stored.alias("s")
-    c = latest.alias("c")
-    joined = s.join(c, F.col(f"s.{key}") == F.col(f"c.{key}"), "full_outer")
-    has_change = F.col(f"c.{key}").isNotNull()
+    payload = [c for c in columns if c != key]
+    picked = list(dict.fromkeys(["op", *order, *from_change]))
+    s_type = stored.select(F.struct(*payload).alias("s")).schema["s"].dataType
+    c_type = changes.select(F.struct(*picked).alias("c")).schema["c"].dataType
+    order_types = {o: changes.schema[o].dataType for o in order}
+    s_rows = stored.select(
+        F.col(key),
+        *[F.lit(None).cast(order_types[o]).alias(f"_o_{o}") for o in order],
+        F.struct(*payload).alias("_s"),
+        F.lit(None).cast(c_type).alias("_c"),
+    )
+    c_rows = changes.select(
+        F.col(key),
+        *[F.col(o).alias(f"_o_{o}") for o in order],
+        F.lit(None).cast(s_type).alias("_s"),
+        F.struct(*picked).alias("_c"),
+    )
+    merged = s_rows.unionByName(c_rows).groupBy(key).agg(
+        F.max_by("_c", F.struct(*[f"_o_{o}" for o in order])).alias("c"),
+        F.max("_s").alias("s"),
+    )
+    has_change = F.col("c").isNotNull()
     out = []
     for col in columns:
         if col == key:
-            expr = F.coalesce(F.col(f"c.{key}"), F.col(f"s.{key}"))
+            expr = F.col(key)
         elif col in overrides:
             expr = F.when(has_change, overrides[col]).otherwise(F.col(f"s.{col}"))
         elif col in from_change:
@@ -83,7 +106,7 @@ def apply_changes(
             expr = F.col(f"s.{col}")
         out.append(expr.alias(col))
     keep = ~has_change | (F.col("c.op") != F.lit("D")) if deletes else F.lit(True)
-    return joined.where(keep).select(*out)
+    return merged.where(keep).select(*out)
 
 
 # Register -----------------------------------------------------------------------
@@ -91,8 +114,7 @@ def apply_changes(
 
 def merge_patient_changes(patients: DataFrame, changes: DataFrame) -> DataFrame:
     """The register after applying every change; the latest change per id wins."""
-    latest = latest_per_key(changes, PATIENT_COLUMNS)
-    return apply_changes(stored_rows(patients), latest, PATIENT_COLUMNS)
+    return apply_changes(patients, changes, PATIENT_COLUMNS)
 
 
 def patients_as_of(patients: DataFrame, changes: DataFrame, at: dt.datetime | str) -> DataFrame:
@@ -117,8 +139,7 @@ def incremental_patient_load(
 ) -> tuple[DataFrame, DataFrame]:
     """The merged copy and the incoming rows (whose max cursor is the next mark)."""
     incoming = incremental_patient_rows(changes, mark)
-    latest = latest_per_key(incoming, PATIENT_COLUMNS)
-    merged = apply_changes(stored_rows(patients), latest, PATIENT_COLUMNS, deletes=False)
+    merged = apply_changes(patients, incoming, PATIENT_COLUMNS, deletes=False)
     return merged, incoming
 
 
@@ -131,13 +152,12 @@ def update_patients_with_audit(
     value changed and whatever ``modified_at`` the update carried; ``id`` and
     ``created_at`` keep their stored values. Updates of unknown ids are ignored.
     """
-    stored = stored_rows(patients)
-    updates = changes.where(F.col("op") == "U").join(stored.select("id"), "id", "left_semi")
-    latest = latest_per_key(updates, PATIENT_COLUMNS)
+    known = patients.select("id").distinct()
+    updates = changes.where(F.col("op") == "U").join(known, "id", "left_semi")
     values = [c for c in PATIENT_COLUMNS if c not in ("id", "created_at", "modified_at")]
     return apply_changes(
-        stored,
-        latest,
+        patients,
+        updates,
         PATIENT_COLUMNS,
         from_change=values,
         overrides={"modified_at": ntz(run_time)},
@@ -206,10 +226,9 @@ def merge_vital_changes(vitals: DataFrame, changes: DataFrame, *, deletes: bool
     (NULLs included), keeps the stored ``created_at`` (NULL for a new id) and
     sets ``modified_at`` to its ``changed_at``; a delete removes the reading.
     """
-    latest = latest_per_key(changes, READING_VALUES)
     return apply_changes(
-        stored_rows(vitals),
-        latest,
+        vitals,
+        changes,
         VITAL_COLUMNS,
         from_change=READING_VALUES,
         overrides={"modified_at": F.col("c.changed_at")},
@@ -245,8 +264,9 @@ def replay_change_batches(dataset: Dataset, patients: DataFrame, changes: DataFr
     if pending.limit(1).count() > 0:
         dataset.append("register_batches", reduced, partition_by=["batch_id"])
     log = dataset.read("register_batches")
-    latest = latest_per_key(log, PATIENT_COLUMNS, order=("batch_id", *CHANGE_ORDER))
-    state = apply_changes(dataset.read("register_base"), latest, PATIENT_COLUMNS)
+    state = apply_changes(
+        dataset.read("register_base"), log, PATIENT_COLUMNS, order=("batch_id", *CHANGE_ORDER)
+    )
     dataset.write("register", state)
     return dataset.read("register")
 

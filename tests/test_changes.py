@@ -58,9 +58,7 @@ def test_replay_follows_batch_order_and_resumes(spark, sf001, tmp_path):
     final = changes.replay_change_batches(dataset, patients, feed)
     again = changes.replay_change_batches(dataset, patients, feed)
     by_batch = changes.apply_changes(
-        changes.stored_rows(patients),
-        changes.latest_per_key(feed, PATIENT_COLUMNS, order=("batch_id", "changed_at", "change_seq")),
-        PATIENT_COLUMNS,
+        patients, feed, PATIENT_COLUMNS, order=("batch_id", "changed_at", "change_seq")
     )
     assert same_multiset(rows(final), rows(by_batch))
     assert same_multiset(rows(again), rows(by_batch))
