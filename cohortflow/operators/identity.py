@@ -69,22 +69,27 @@ def identity_links(patients: DataFrame) -> DataFrame:
 
 
 def connected_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """(id, label): label is the smallest id connected to ``id`` through keys."""
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
+    """(id, label): label is the smallest id connected to ``id`` through keys.
+
+    Labels are kept for linked ids only; an id without links is its own
+    group. Each round moves labels two steps (id to key to id) with two
+    joins and two aggregations, and stops when no label went down.
+    """
+    labels = links.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
     total = labels.agg(F.sum("label")).first()[0]
-    while True:
+    while total is not None:
         per_key = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
-        per_id = links.join(per_key, "key").groupBy("id").agg(F.min("kl").alias("nl"))
         labels = (
-            labels.join(per_id, "id", "left")
-            .select("id", F.least("label", F.coalesce("nl", "label")).alias("label"))
-            .checkpoint()
+            links.join(per_key, "key").groupBy("id").agg(F.min("kl").alias("label")).checkpoint()
         )
         # labels only decrease, so an unchanged sum means nothing moved
         new_total = labels.agg(F.sum("label")).first()[0]
         if new_total == total:
-            return labels
+            break
         total = new_total
+    return nodes.join(labels, "id", "left").select(
+        "id", F.coalesce(F.col("label"), F.col("id")).alias("label")
+    )
 
 
 def patient_identity_clusters(patients: DataFrame) -> DataFrame:
