@@ -100,10 +100,12 @@ def raw_fields(lines: DataFrame) -> DataFrame:
         F.col("file_name").alias("_hf"), header_names(F.col("_text")).alias("_names")
     )
     staged = staged.join(headers, F.col("file_name") == F.col("_hf"), "left").drop("_hf")
-    fields = F.split(F.col("_text"), ",", -1)
-    obj = F.from_json(F.col("_text"), _json_schema())
-    is_object = F.json_object_keys(F.col("_text")).isNotNull()
     csv = F.col("_kind") == "csv"
+    jsonl = F.col("_kind") == "jsonl"
+    # each line is split or parsed only by the rule of its own file type
+    fields = F.when(csv, F.split(F.col("_text"), ",", -1))
+    obj = F.when(jsonl, F.from_json(F.col("_text"), _json_schema()))
+    is_object = F.when(jsonl, F.json_object_keys(F.col("_text")).isNotNull())
     staged = staged.withColumns(
         {
             "_blank": F.trim(F.col("_text")) == "",
@@ -117,7 +119,7 @@ def raw_fields(lines: DataFrame) -> DataFrame:
         F.when(F.col("_kind") == "other", F.lit("unknown file type"))
         .when(csv & F.col("_names").isNull(), F.lit("file has no header"))
         .when(csv & (F.size("_fields") != F.size("_names")), F.lit("field count differs from header"))
-        .when((F.col("_kind") == "jsonl") & ~F.col("_is_object"), F.lit("not a JSON object"))
+        .when(jsonl & ~F.col("_is_object"), F.lit("not a JSON object"))
     )
     raws = {}
     for name in TEXT_FIELDS:
