@@ -195,10 +195,13 @@ def approx_unique_patients_by_age_group(
     """Exact readings and an approximate distinct-patient count per age group.
 
     Distinct patients are estimated with HyperLogLog++ sketches, which merge
-    map-side and never grow with the data. Groups whose estimate is below
-    ``exact_below`` are recounted exactly; those groups are small by
-    definition, so the exact pass only sees few keys.
+    map-side and never grow with the data, so no shuffle of (group, patient)
+    pairs is needed. The per-group result (one row per age group, at most
+    five) is taken to the Spark driver; groups whose estimate is below
+    ``exact_below`` are then recounted exactly in a second job over those
+    groups only, which is skipped when every group is large.
     """
+    spark = vitals.sparkSession
     per_key = vitals.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_readings"))
     register = patients.where(F.col("patient_id").isNotNull()).select(
         "patient_id", age_group(age_years("date_of_birth", as_of)).alias("age_group")
@@ -207,22 +210,21 @@ def approx_unique_patients_by_age_group(
     approx = pairs.groupBy("age_group").agg(
         F.sum("_readings").alias("total_readings"),
         F.approx_count_distinct("patient_id", rsd).alias("_estimate"),
-    )
-    small = approx.where(F.col("_estimate") < exact_below).select("age_group")
-    exact = (
-        pairs.join(F.broadcast(small), "age_group", "left_semi")
-        .groupBy("age_group")
-        .agg(F.count_distinct("patient_id").alias("_exact"))
-    )
-    return (
-        approx.join(exact, "age_group", "left")
-        .select(
-            "age_group",
-            "total_readings",
-            F.coalesce("_exact", "_estimate").cast("long").alias("approx_unique_patients"),
+    ).collect()
+    small = [r["age_group"] for r in approx if r["_estimate"] < exact_below]
+    exact = {}
+    if small:
+        recount = (
+            pairs.where(F.col("age_group").isin(small))
+            .groupBy("age_group")
+            .agg(F.count_distinct("patient_id").alias("n"))
         )
-        .orderBy(group_rank("age_group"))
-    )
+        exact = {r["age_group"]: r["n"] for r in recount.collect()}
+    result = [
+        (r["age_group"], r["total_readings"], exact.get(r["age_group"], r["_estimate"])) for r in approx
+    ]
+    schema = "age_group string, total_readings bigint, approx_unique_patients bigint"
+    return spark.createDataFrame(result, schema).orderBy(group_rank("age_group"))
 
 
 def pulse_quantiles_by_age_group(

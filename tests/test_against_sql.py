@@ -115,3 +115,17 @@ def test_restartable_load_reruns_each_load_once(spark, sf001, tmp_path):
     # a restart finds nothing left to do and adds no rows
     assert loads.restartable_load(dataset, runs, feeds).count() == 0
     assert loads.applied_batches(dataset, "patients").count() == applied
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approx_unique_patients_within_bounds(spark, data_dir, folder):
+    source = f"{data_dir}/{folder}"
+    approx = {r[0]: r for r in rows(cohorts.approx_unique_patients_by_age_group_job(spark, source))}
+    exact = {r[0]: r for r in rows(cohorts.pulse_rate_by_age_group_job(spark, source))}
+    assert approx.keys() == exact.keys()
+    for group, (_, readings, estimate) in approx.items():
+        true = exact[group][2]
+        assert readings == exact[group][1]
+        assert abs(estimate - true) <= 0.05 * true
+        if true < 100:
+            assert estimate == true
