@@ -75,6 +75,8 @@ def connected_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     group. Each round moves labels two steps (id to key to id) with two
     joins and two aggregations, and stops when no label went down.
     """
+    # the links are read by every round: compute them once
+    links = links.checkpoint()
     labels = links.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
     total = labels.agg(F.sum("label")).first()[0]
     while total is not None:
