@@ -55,13 +55,18 @@ _MAX_PATIENT_ID = 36
 
 
 def counted_lines(drops: DataFrame) -> DataFrame:
-    """Lines of each file's earliest delivery; later deliveries are ignored."""
-    first = drops.groupBy("file_name").agg(F.min("received_at").alias("_first"))
-    return drops.join(
-        first.withColumnRenamed("file_name", "_f"),
-        (F.col("file_name") == F.col("_f")) & (F.col("received_at") == F.col("_first")),
-        "left_semi",
+    """Lines of each file's earliest delivery, with that delivery's first line.
+
+    One aggregation per file finds the earliest delivery time and the line
+    that starts it (for CSV, the header); lines of later deliveries are
+    dropped by the join that brings those facts back.
+    """
+    facts = drops.groupBy("file_name").agg(
+        F.min("received_at").alias("_first"),
+        F.min_by("line", F.struct("received_at", "line_no")).alias("_first_line"),
     )
+    joined = drops.join(facts, "file_name").where(F.col("received_at") == F.col("_first"))
+    return joined.drop("_first")
 
 
 def _clean(line: Column) -> Column:
@@ -90,16 +95,16 @@ def _json_schema() -> T.StructType:
 def raw_fields(lines: DataFrame) -> DataFrame:
     """Attach kind, cleaned text, CSV header and the raw text of every field.
 
-    Adds ``_kind``, ``_text``, ``_blank``, ``_header`` (true on CSV line 1),
+    ``lines`` come from :func:`counted_lines`. Adds ``_kind``, ``_text``,
+    ``_blank``, ``_header`` (true on CSV line 1),
     ``_shape`` (NULL when the line has a usable shape, else why not) and one
     ``raw_<field>`` string per reading field.
     """
     text = _clean(F.col("line"))
     staged = lines.withColumn("_kind", file_kind(F.col("file_name"))).withColumn("_text", text)
-    headers = staged.where((F.col("_kind") == "csv") & (F.col("line_no") == 1)).select(
-        F.col("file_name").alias("_hf"), header_names(F.col("_text")).alias("_names")
-    )
-    staged = staged.join(headers, F.col("file_name") == F.col("_hf"), "left").drop("_hf")
+    staged = staged.withColumn(
+        "_names", F.when(F.col("_kind") == "csv", header_names(_clean(F.col("_first_line"))))
+    ).drop("_first_line")
     csv = F.col("_kind") == "csv"
     jsonl = F.col("_kind") == "jsonl"
     # each line is split or parsed only by the rule of its own file type
