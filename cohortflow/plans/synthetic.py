@@ -95,3 +95,67 @@ def generate_vitals(
 
 def generate_vitals_job(spark: SparkSession, source: str) -> DataFrame:
     return generate_vitals(read_table(spark, source, "patients"))
+
+
+# Value lists of the synthetic register, as the sample data of the source
+# system draws them: genders, ethnicities, races, cities and states.
+GENDERS = ("Male", "Female", "Non-binary")
+ETHNICITIES = ("Hispanic or Latino", "Not Hispanic or Latino", "Unknown")
+RACES = (
+    "White",
+    "Black or African American",
+    "Asian",
+    "American Indian or Alaska Native",
+    "Native Hawaiian or Other Pacific Islander",
+)
+CITIES = ("Anytown", "Springfield", "Metropolis", "Gotham", "Star City")
+STATES = ("CA", "NY", "TX", "FL", "IL")
+
+
+def pick(values: tuple[str, ...], u: Column) -> Column:
+    """One of ``values``, chosen uniformly by the draw ``u``."""
+    index = F.floor(u * F.lit(len(values))).cast("int")
+    return F.get(F.array(*[F.lit(v) for v in values]), index)
+
+
+def generate_patients(
+    ids: DataFrame, seed: int = 42, as_of: dt.date | str | None = None, max_age_days: int = 30000
+) -> DataFrame:
+    """One synthetic registration per distinct ``id`` of ``ids``.
+
+    Keys are ``P`` and at least six digits of the id (never truncated, so
+    ids past a million stay distinct); names follow the id; birth dates lie
+    0 to ``max_age_days`` - 1 days before ``as_of``; the audit times are the
+    midnight of ``as_of``. Draws hash the seed and the id, so the rows do not
+    depend on partitioning.
+    """
+    day = as_date(as_of)
+    key = F.col("id")
+    people = ids.where(key.isNotNull()).select("id").distinct()
+    midnight = F.lit(day.isoformat()).cast("date").cast("timestamp_ntz")
+    born = F.date_sub(
+        F.lit(day.isoformat()).cast("date"), pick_int(uniform(seed, "birth", key), 0, max_age_days - 1)
+    )
+    zip_code = F.format_string("%05d", pick_int(uniform(seed, "zip", key), 10000, 99999))
+    insurer = F.concat(F.lit("InsuranceCo "), F.char(pick_int(uniform(seed, "insurer", key), 65, 69)))
+    return people.select(
+        F.col("id").cast("long").alias("id"),
+        F.format_string("P%06d", key).alias("patient_id"),
+        F.concat(F.lit("LastName"), key.cast("string")).alias("last_name"),
+        F.concat(F.lit("FirstName"), key.cast("string")).alias("first_name"),
+        pick(GENDERS, uniform(seed, "gender", key)).alias("gender"),
+        born.alias("date_of_birth"),
+        pick(ETHNICITIES, uniform(seed, "ethnicity", key)).alias("ethnicity"),
+        pick(RACES, uniform(seed, "race", key)).alias("race"),
+        pick(CITIES, uniform(seed, "city", key)).alias("city"),
+        pick(STATES, uniform(seed, "state", key)).alias("state"),
+        zip_code.alias("zip_code"),
+        insurer.alias("insurance_provider"),
+        midnight.alias("created_at"),
+        midnight.alias("modified_at"),
+    )
+
+
+def generate_patients_job(spark: SparkSession, source: str) -> DataFrame:
+    """A synthetic register with one row per id of the given register."""
+    return generate_patients(read_table(spark, source, "patients"))
