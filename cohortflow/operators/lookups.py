@@ -94,7 +94,8 @@ def rows_in_time_range(table: DataFrame, column: str, start: dt.datetime, end: d
     the timestamp is pushed to the Parquet scan and keeps the result exact.
     """
     months = month_of(ntz(start))
-    last = month_of(ntz(end))
+    # the end is exclusive: its month is read only if a row can precede it
+    last = month_of(ntz(end) - F.expr("INTERVAL 1 MICROSECOND"))
     return table.where(
         (F.col("month") >= months)
         & (F.col("month") <= last)
