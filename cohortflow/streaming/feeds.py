@@ -25,20 +25,57 @@ def _log_schema(feed: str, columns) -> T.StructType:
     return T.StructType([fields[n] for n in names])
 
 
-def _change_log_stream(
-    spark: SparkSession, arrivals: str, feed: str, columns, log_root: str, checkpoint: str, files_per_batch
-) -> tuple[EpochLog, T.StructType]:
-    """Reduce each micro-batch to the winning change per id and log it by batch id."""
-    schema = _log_schema(feed, columns)
-    log = EpochLog(spark, log_root)
+class ChangeLog:
+    """Winning changes per id, logged per micro-batch and compacted now and then.
+
+    Each micro-batch appends its winning change per id (deletes included)
+    under its batch id. Every ``compact_every`` batches the log up to that
+    batch is folded into one compacted entry holding the winning change per
+    id, tombstones kept, so a late older change can never revive a deleted
+    row and reading the current changes touches one compacted entry plus the
+    batches after it.
+    """
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        reduced = latest_per_key(batch, [c for c in columns if c != "id"])
-        log.write(epoch, reduced.select(*schema.fieldNames()))
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, columns, compact_every: int | None):
+        self.entries = EpochLog(spark, f"{root}/entries")
+        self.compacted = EpochLog(spark, f"{root}/compacted")
+        self.schema = schema
+        self.columns = [c for c in columns if c != "id"]
+        self.compact_every = compact_every
+
+    def changes(self, upto: int | None = None) -> DataFrame:
+        """Winning-change candidates of all batches up to ``upto`` (inclusive)."""
+        before = None if upto is None else upto + 1
+        base = self.compacted.latest_epoch(before)
+        newer = self.entries.read(self.schema, before=before, after=base)
+        if base is None:
+            return newer
+        return self.compacted.read(self.schema, before=base + 1, after=base - 1).unionByName(newer)
+
+    def add(self, batch: DataFrame, epoch: int) -> None:
+        reduced = latest_per_key(batch, self.columns).select(*self.schema.fieldNames())
+        self.entries.write(epoch, reduced)
+        if self.compact_every and (epoch + 1) % self.compact_every == 0:
+            if self.compacted.committed(epoch) is None:
+                folded = latest_per_key(self.changes(upto=epoch), self.columns)
+                self.compacted.write(epoch, folded.select(*self.schema.fieldNames()))
 
+
+def _change_log_stream(
+    spark: SparkSession,
+    arrivals: str,
+    feed: str,
+    columns,
+    log_root: str,
+    checkpoint: str,
+    files_per_batch,
+    compact_every: int | None = 10,
+) -> ChangeLog:
+    """Log each micro-batch's winning change per id under its batch id."""
+    log = ChangeLog(spark, log_root, _log_schema(feed, columns), columns, compact_every)
     stream = read_arrivals(spark, arrivals, SCHEMAS[feed], files_per_batch)
-    run_until_caught_up(stream.writeStream.foreachBatch(apply), checkpoint)
-    return log, schema
+    run_until_caught_up(stream.writeStream.foreachBatch(log.add), checkpoint)
+    return log
 
 
 def patient_changes_upsert_stream(
@@ -48,20 +85,22 @@ def patient_changes_upsert_stream(
     log_root: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    compact_every: int | None = 10,
 ) -> DataFrame:
     """Apply the register feed as it arrives; return the current register.
 
     Every micro-batch is merged into the stored table by appending its
     winning change per id (deletes included, as tombstones) to a change log
-    keyed by batch id; the table is the starting register overridden by the
-    log, the greatest (changed_at, change_seq) per id winning. An older
+    keyed by batch id and compacted every ``compact_every`` batches; the
+    table is the starting register overridden by the log, the greatest
+    (changed_at, change_seq) per id winning. An older
     change arriving late, even after a delete, loses to what is logged, and
     a replayed batch finds its log entry already committed.
     """
-    log, schema = _change_log_stream(
-        spark, arrivals, "patient_changes", PATIENT_COLUMNS, log_root, checkpoint, files_per_batch
+    log = _change_log_stream(
+        spark, arrivals, "patient_changes", PATIENT_COLUMNS, log_root, checkpoint, files_per_batch, compact_every
     )
-    return merge_patient_changes(patients, log.read(schema))
+    return merge_patient_changes(patients, log.changes())
 
 
 def vital_changes_upsert_stream(
@@ -71,12 +110,13 @@ def vital_changes_upsert_stream(
     log_root: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    compact_every: int | None = 10,
 ) -> DataFrame:
     """Apply reading corrections as they arrive; return the current readings."""
-    log, schema = _change_log_stream(
-        spark, arrivals, "vital_changes", ("id", *READING_VALUES), log_root, checkpoint, files_per_batch
+    log = _change_log_stream(
+        spark, arrivals, "vital_changes", ("id", *READING_VALUES), log_root, checkpoint, files_per_batch, compact_every
     )
-    return merge_vital_changes(vitals, log.read(schema))
+    return merge_vital_changes(vitals, log.changes())
 
 
 DELIVERED = T.StructType(

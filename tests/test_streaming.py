@@ -108,7 +108,9 @@ def test_change_upserts_stream_equals_batch_merge(spark, odd):
     changes = read_table(spark, odd, "patient_changes")
     root = tempfile.mkdtemp(prefix="upsert-")
     deliver(changes, ["change_seq"], f"{root}/in/a")
-    got = feeds.patient_changes_upsert_stream(spark, f"{root}/in/*", patients, f"{root}/log", f"{root}/ckpt", 1)
+    got = feeds.patient_changes_upsert_stream(
+        spark, f"{root}/in/*", patients, f"{root}/log", f"{root}/ckpt", 1, compact_every=2
+    )
     assert same_multiset(rows(got), rows(merge_patient_changes(patients, changes)))
     vitals = read_table(spark, odd, "vitals")
     vchanges = read_table(spark, odd, "vital_changes")
@@ -125,3 +127,38 @@ def test_file_ingest_stream_equals_batch_and_skips_redeliveries(spark, sf001):
     batch = parse_landed(drops)
     assert same_multiset(rows(accepted_readings(lines)), rows(accepted_readings(batch)))
     assert same_multiset(rows(rejected_lines(lines)), rows(rejected_lines(batch)))
+
+
+def test_late_older_change_cannot_revive_a_deleted_row(spark, tmp_path):
+    from cohortflow.sources.tables import SCHEMAS
+    from cohortflow.streaming.common import EpochLog
+
+    schema = SCHEMAS["patient_changes"]
+    cols = schema.fieldNames()
+
+    def change(seq, op, at, pid="P1", name="Ann"):
+        row = dict.fromkeys(cols)
+        row.update(change_seq=seq, batch_id=1, op=op, changed_at=at, id=1, patient_id=pid, last_name=name)
+        return tuple(row[c] for c in cols)
+
+    # made-up register row and changes: a delete, then an older update arriving late
+    patients = spark.createDataFrame([(1, "P1", "Ann")], "id long, patient_id string, last_name string")
+    patients = patients.select(
+        *[(patients[c] if c in patients.columns else F.lit(None).cast(t)).alias(c) for c, t in zip(SCHEMAS["patients"].fieldNames(), [f.dataType for f in SCHEMAS["patients"].fields])]
+    )
+    t1, t2, t3 = (dt.datetime(2024, 5, d) for d in (1, 2, 3))
+    root = str(tmp_path)
+    batches = [[change(1, "D", t2)], [change(2, "U", t1, name="Old")], [change(3, "U", t1, name="Older")]]
+    for i, batch in enumerate(batches):
+        deliver(spark.createDataFrame(batch, schema), ["change_seq"], f"{root}/in/{i}", files=1)
+    got = feeds.patient_changes_upsert_stream(
+        spark, f"{root}/in/*", patients, f"{root}/log", f"{root}/ckpt", 1, compact_every=2
+    )
+    assert got.count() == 0
+    assert EpochLog(spark, f"{root}/log/compacted").epochs()
+    # a newer insert does bring the id back
+    deliver(spark.createDataFrame([change(4, "I", t3, name="New")], schema), ["change_seq"], f"{root}/in/9", files=1)
+    got = feeds.patient_changes_upsert_stream(
+        spark, f"{root}/in/*", patients, f"{root}/log", f"{root}/ckpt", 1, compact_every=2
+    )
+    assert [(r.id, r.last_name) for r in got.collect()] == [(1, "New")]
