@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.age import age_group, age_years, group_rank
 from cohortflow.functions.means import rounded_mean
+from cohortflow.operators.skew import salted_join
 from cohortflow.sources.tables import MEASURE_FIELDS, MEASURES, read_table
 
 _SCALE = {name: (t.scale if hasattr(t, "scale") else 0) for name, t in MEASURE_FIELDS}
@@ -237,14 +238,15 @@ def pulse_quantiles_by_age_group(
 
     ``percentile_approx`` keeps a bounded quantile summary per group and
     merges summaries map-side, so a hot patient or a large group never has to
-    fit in one task. With the default accuracy the rank error is at most
-    1/10000 of the group's values.
+    fit in one task. The join to the register is salted on patient keys
+    holding a large share of the readings. With the default accuracy the
+    rank error is at most 1/10000 of the group's values.
     """
     register = patients.where(F.col("patient_id").isNotNull()).select(
         "patient_id", age_group(age_years("date_of_birth", as_of)).alias("age_group")
     )
     pulses = vitals.select("patient_id", "pulse_rate")
-    pairs = register.join(pulses, "patient_id", "inner")
+    pairs = salted_join(pulses, register, "patient_id")
     q = F.percentile_approx("pulse_rate", [0.5, 0.9, 0.99], accuracy)
     return (
         pairs.groupBy("age_group")
@@ -295,15 +297,17 @@ def patient_age_groups(patients: DataFrame, as_of: dt.date | str | None = None)
 def vitals_by_age(
     patients: DataFrame, vitals: DataFrame, as_of: dt.date | str | None = None
 ) -> DataFrame:
-    """One row per (register row, reading) pair with the patient's age and group."""
+    """One row per (register row, reading) pair with the patient's age and group.
+
+    Every reading is kept, so nothing can be aggregated before the join; the
+    join is salted on patient keys holding a large share of the readings.
+    """
     register = patients.where(F.col("patient_id").isNotNull()).select(
         "patient_id", age_years("date_of_birth", as_of).alias("age")
     )
     cols = ["id", "patient_id", "recorded_at", *MEASURES]
-    return (
-        vitals.select(*cols)
-        .join(register, "patient_id", "inner")
-        .select(*cols, "age", age_group("age").alias("age_group"))
+    return salted_join(vitals.select(*cols), register, "patient_id").select(
+        *cols, "age", age_group("age").alias("age_group")
     )
 
 
