@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.operators.skew import salted_join
 from cohortflow.sources.dataset import Dataset, new_run_root
 from cohortflow.sources.tables import read_table
 
@@ -113,17 +114,22 @@ def duplicate_keys(tables: dict[str, DataFrame], specs: Sequence[ColumnSpec]) ->
 
 
 def flag_orphans(
-    readings: DataFrame, patients: DataFrame, key: str = "patient_id", flag: str = "_orphan"
+    readings: DataFrame,
+    patients: DataFrame,
+    key: str = "patient_id",
+    flag: str = "_orphan",
+    salted: bool = False,
 ) -> DataFrame:
     """Readings with a boolean ``flag``: non-NULL key naming no patient exactly.
 
     The register side is reduced to its distinct keys before the join, so it
     is as small as it can be; adaptive execution broadcasts it when its
-    measured size allows and otherwise splits skewed reading partitions.
+    measured size allows. With ``salted`` (batch inputs only), reading keys
+    holding a large share of the rows are spread over several tasks.
     """
     keys = patients.where(F.col(key).isNotNull()).select(key).distinct()
     keys = keys.withColumn("_known", F.lit(True))
-    joined = readings.join(keys, key, "left")
+    joined = salted_join(readings, keys, key, "left") if salted else readings.join(keys, key, "left")
     return joined.withColumn(
         flag, F.col(key).isNotNull() & F.col("_known").isNull()
     ).drop("_known")
@@ -131,14 +137,15 @@ def flag_orphans(
 
 def orphan_readings(readings: DataFrame, patients: DataFrame) -> DataFrame:
     """Readings whose non-NULL patient key names no registered patient."""
-    keys = patients.where(F.col("patient_id").isNotNull()).select("patient_id")
+    keys = patients.where(F.col("patient_id").isNotNull()).select("patient_id").distinct()
     kept = readings.where(F.col("patient_id").isNotNull()).join(keys, "patient_id", "left_anti")
     return kept.select(*readings.columns)
 
 
 def patients_without_readings(patients: DataFrame, readings: DataFrame) -> DataFrame:
     """Distinct (id, patient_id) of register rows whose key has no reading."""
-    keys = readings.select("patient_id")
+    # distinct keys: a patient with many readings sends one row per map task
+    keys = readings.select("patient_id").distinct()
     distinct = patients.select("id", "patient_id").distinct()
     return distinct.join(keys, "patient_id", "left_anti").select("id", "patient_id")
 
@@ -228,7 +235,7 @@ def flag_violations(
     fk_cols = [s for s in specs if s.table_name == table_name and s.key_kind == "foreign"]
     fk = F.lit(False)
     if fk_cols and parent is not None:
-        out = flag_orphans(out, parent, fk_cols[0].column_name, "_fk")
+        out = flag_orphans(out, parent, fk_cols[0].column_name, "_fk", salted=True)
         fk = F.col("_fk")
 
     def any_of(conds):
@@ -319,7 +326,7 @@ def orphan_readings_job(spark: SparkSession, source: str) -> DataFrame:
     readers prune to.
     """
     t = _tables(spark, source)
-    routed = flag_orphans(t["vitals"].where(F.col("patient_id").isNotNull()), t["patients"])
+    routed = flag_orphans(t["vitals"].where(F.col("patient_id").isNotNull()), t["patients"], salted=True)
     routed = routed.withColumn(
         "route", F.when(F.col("_orphan"), F.lit("orphan")).otherwise(F.lit("valid"))
     ).drop("_orphan")
@@ -383,3 +390,33 @@ TYPE_VIOLATIONS_SQL = " UNION ".join(
     for t, limits in TEXT_LIMITS.items()
     for c, n in limits
 )
+
+
+def _validate_sql() -> str:
+    parts = []
+    for table in ("patients", "vitals"):
+        nulls = " OR ".join(f"{c} IS NULL" for c in NOT_NULL_COLUMNS[table])
+        types = " OR ".join(f"coalesce(length({c}) > {n}, false)" for c, n in TEXT_LIMITS[table])
+        dups = " OR ".join(
+            f"{c} IN (SELECT {c} FROM {table} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
+            for c in KEY_COLUMNS[table]
+        )
+        parts += [
+            f"SELECT 'not_null' AS \"check\", '{table}' AS table_name, count_if({nulls})::BIGINT AS violating_rows FROM {table}",
+            f"SELECT 'type', '{table}', count_if({types})::BIGINT FROM {table}",
+            f"SELECT 'unique', '{table}', count_if({dups})::BIGINT FROM {table}",
+        ]
+    parts.append(
+        "SELECT 'foreign_key', 'vitals', count_if(patient_id IS NOT NULL AND patient_id NOT IN "
+        "(SELECT patient_id FROM patients WHERE patient_id IS NOT NULL))::BIGINT FROM vitals"
+    )
+    body = " UNION ALL ".join(parts)
+    return (
+        f"WITH c AS ({body}) SELECT \"check\", table_name, violating_rows, "
+        "(SELECT max(violating_rows) FROM c) = 0 AS published FROM c"
+    )
+
+
+# DuckDB statement of the per-check counts of a batch, over views ``patients``
+# and ``vitals``, from the declared rules above.
+VALIDATE_AND_LOAD_SQL = _validate_sql()

@@ -48,6 +48,7 @@ CASES = [
     ("replay", changes.replay_change_batches_job, changes.REPLAY_CHANGE_BATCHES_SQL),
     ("insert_patients", surrogate.insert_patients_job, surrogate.INSERT_PATIENTS_SQL),
     ("load_retry_report", loads.load_retry_report_job, loads.LOAD_RETRY_REPORT_SQL),
+    ("validate_and_load", integrity.validate_and_load_job, integrity.VALIDATE_AND_LOAD_SQL),
     ("next_load_marks", loads.next_load_marks_job, loads.NEXT_LOAD_MARKS_SQL),
     ("restartable_load", loads.restartable_load_job, loads.RESTARTABLE_LOAD_SQL),
 ]
