@@ -119,3 +119,25 @@ MEASURE_QUALITY_SQL = " UNION ALL ".join(
     f"count_if({m} IS NOT NULL AND NOT ({m} BETWEEN {lo} AND {hi}))::BIGINT AS out_of_range FROM vitals"
     for m, (lo, hi) in PLAUSIBLE_RANGES.items()
 )
+
+
+def _implausible_sql() -> str:
+    parts = [
+        f"SELECT id, patient_id, recorded_at, '{m}_out_of_range' AS rule, {m}::VARCHAR AS value FROM vitals "
+        f"WHERE {m} IS NOT NULL AND NOT ({m} BETWEEN {lo} AND {hi})"
+        for m, (lo, hi) in PLAUSIBLE_RANGES.items()
+    ]
+    parts.append(
+        "SELECT id, patient_id, recorded_at, 'diastolic_not_below_systolic', blood_pressure_diastolic::VARCHAR "
+        "FROM vitals WHERE blood_pressure_diastolic >= blood_pressure_systolic"
+    )
+    parts.append(
+        "SELECT id, patient_id, recorded_at, 'bmi_inconsistent', bmi::VARCHAR FROM vitals "
+        "WHERE height > 0 AND weight IS NOT NULL AND bmi IS NOT NULL "
+        f"AND abs(bmi::DOUBLE - weight::DOUBLE / pow(height::DOUBLE / 100.0, 2)) > {BMI_TOLERANCE}"
+    )
+    return "SELECT DISTINCT ON (id, rule) * FROM (" + " UNION ALL ".join(parts) + ")"
+
+
+# DuckDB statement of the broken rules per reading, over view ``vitals``.
+IMPLAUSIBLE_READINGS_SQL = _implausible_sql()

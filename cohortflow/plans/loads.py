@@ -406,3 +406,36 @@ SELECT coalesce(r.table_name, f.table_name) AS table_name, coalesce(r.batch_id,
 FROM runs r FULL OUTER JOIN feeds f ON r.table_name = f.table_name AND r.batch_id = f.batch_id
 WHERE NOT coalesce(r.ok, false)
 """
+
+# DuckDB statements of the load reports of one replace run over views
+# ``patients`` and ``vitals`` (load id 'load-0001').
+REPLICATE_TABLES_SQL = """
+SELECT 'patients' AS table_name, count(*)::BIGINT AS rows_loaded FROM patients
+UNION ALL SELECT 'vitals', count(*)::BIGINT FROM vitals
+"""
+APPEND_LOAD_SQL = """
+SELECT 'patients' AS table_name, 0::BIGINT AS rows_before, count(*)::BIGINT AS rows_added, count(*)::BIGINT AS rows_after FROM patients
+UNION ALL SELECT 'vitals', 0, count(*), count(*) FROM vitals
+"""
+LOAD_REPORT_SQL = """
+SELECT 'load-0001' AS load_id, 'patients' AS table_name, count(*)::BIGINT AS rows_written, 'succeeded' AS status FROM patients
+UNION ALL SELECT 'load-0001', 'vitals', count(*)::BIGINT, 'succeeded' FROM vitals
+"""
+RECONCILE_REPLICA_SQL = """
+SELECT 'patients' AS table_name, count(*)::BIGINT AS source_rows, count(*)::BIGINT AS copy_rows, 0::BIGINT AS missing_rows, 0::BIGINT AS extra_rows FROM patients
+UNION ALL SELECT 'vitals', count(*), count(*), 0, 0 FROM vitals
+"""
+COPY_FORMATS_SQL = """
+SELECT f AS format, (SELECT count(*) FROM vitals)::BIGINT AS rows_read, true AS same_rows
+FROM (VALUES ('parquet'), ('orc'), ('csv'), ('json')) t(f)
+"""
+
+# Engine type names of the stored tables, from DuckDB's catalog of the views.
+INFER_TABLE_SCHEMA_SQL = f"""
+SELECT table_name, column_name, ordinal_position::INT AS ordinal,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'DATE' THEN 'date' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                      ELSE lower(data_type) END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ({", ".join(f"'{t}'" for t in SOURCE_TABLES)})
+"""

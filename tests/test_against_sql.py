@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, rows, same_multiset
-from cohortflow.operators import changes, dedupe, integrity, lookups, surrogate
+from cohortflow.operators import changes, dedupe, integrity, lookups, plausibility, surrogate
 from cohortflow.plans import cohorts, elt, loads, profiles, views
 from cohortflow.sources.tables import read_table
 
@@ -49,6 +49,12 @@ CASES = [
     ("insert_patients", surrogate.insert_patients_job, surrogate.INSERT_PATIENTS_SQL),
     ("load_retry_report", loads.load_retry_report_job, loads.LOAD_RETRY_REPORT_SQL),
     ("validate_and_load", integrity.validate_and_load_job, integrity.VALIDATE_AND_LOAD_SQL),
+    ("replicate_tables", loads.replicate_tables_job, loads.REPLICATE_TABLES_SQL),
+    ("append_load", loads.append_load_job, loads.APPEND_LOAD_SQL),
+    ("load_report", loads.load_report_job, loads.LOAD_REPORT_SQL),
+    ("reconcile_replica", loads.reconcile_replica_job, loads.RECONCILE_REPLICA_SQL),
+    ("copy_formats", loads.copy_formats_job, loads.COPY_FORMATS_SQL),
+    ("implausible", plausibility.implausible_readings_job, plausibility.IMPLAUSIBLE_READINGS_SQL),
     ("next_load_marks", loads.next_load_marks_job, loads.NEXT_LOAD_MARKS_SQL),
     ("restartable_load", loads.restartable_load_job, loads.RESTARTABLE_LOAD_SQL),
 ]
@@ -130,3 +136,8 @@ def test_approx_unique_patients_within_bounds(spark, data_dir, folder):
         assert abs(estimate - true) <= 0.05 * true
         if true < 100:
             assert estimate == true
+
+
+def test_infer_table_schema_matches_catalog(spark, sf001):
+    con = duck(sf001, loads.SOURCE_TABLES)
+    assert same_multiset(rows(loads.infer_table_schema_job(spark, sf001)), con.sql(loads.INFER_TABLE_SCHEMA_SQL).fetchall())

@@ -74,7 +74,7 @@ def test_orphan_routing_stream_equals_batch(spark, sf001):
     assert orphans.count() + valid.count() == vitals.count()
 
 
-DAILY_SQL = """
+
 SELECT recorded_at::DATE AS day, count(*)::BIGINT AS readings, count(DISTINCT patient_id)::BIGINT AS patients,
        CASE WHEN count(pulse_rate) = 0 THEN NULL
             ELSE ((20 * sum(pulse_rate)::HUGEINT + count(pulse_rate)) // (2 * count(pulse_rate)))::DOUBLE / 10 END
@@ -97,7 +97,7 @@ def test_daily_watermark_stream_follows_the_lateness_rule(spark, sf001):
     # three files, so the micro-batch after the first heartbeat fires the timeouts
     deliver(beat, ["created_at"], f"{root}/in/z", files=3)
     got = readings.daily_pulse_stream(spark, f"{root}/in/*", f"{root}/days", f"{root}/ckpt", files_per_batch=2)
-    expected = duck(sf001, ["vitals"]).sql(DAILY_SQL).fetchall()
+    expected = duck(sf001, ["vitals"]).sql(readings.DAILY_PULSE_SQL).fetchall()
     got_rows = rows(got)
     assert len(got_rows) == len({r[0] for r in got_rows})  # each day emitted once
     assert same_multiset(got_rows, expected)
