@@ -142,11 +142,17 @@ def vital_files_stream(
     seen_log = EpochLog(spark, f"{out_root}/delivered_files")
 
     def apply(batch: DataFrame, epoch: int) -> None:
+        if parsed_log.committed(epoch) is not None and seen_log.committed(epoch) is not None:
+            return
         seen = seen_log.read(DELIVERED, before=epoch).select("file_name")
-        fresh = batch.join(seen, "file_name", "left_anti")
-        parsed_log.write(epoch, parse_landed(fresh))
-        first = fresh.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-        seen_log.write(epoch, first)
+        # both outputs read the batch: keep it for the two writes
+        fresh = batch.join(seen, "file_name", "left_anti").persist()
+        try:
+            parsed_log.write(epoch, parse_landed(fresh))
+            first = fresh.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+            seen_log.write(epoch, first)
+        finally:
+            fresh.unpersist()
 
     stream = read_arrivals(spark, arrivals, SCHEMAS["vitals_drops"], files_per_batch)
     run_until_caught_up(stream.writeStream.foreachBatch(apply), checkpoint)
