@@ -241,3 +241,24 @@ def schema_drift_report(drops: DataFrame) -> DataFrame:
         "first_received",
         "last_received",
     )
+
+
+# DuckDB statement of the drift report, over view ``vitals_drops``.
+SCHEMA_DRIFT_REPORT_SQL = """
+WITH lines AS (
+  SELECT file_name, received_at, line_no, regexp_replace(line, '\\r$', '') AS text FROM vitals_drops
+), cols AS (
+  SELECT DISTINCT file_name, trim(unnest(string_split(regexp_replace(text, '^\\x{FEFF}', ''), ',')), ' ') AS column_name
+  FROM lines WHERE file_name LIKE '%.csv' AND line_no = 1
+  UNION
+  SELECT DISTINCT file_name, unnest(json_keys(text)) AS column_name
+  FROM lines WHERE file_name LIKE '%.jsonl' AND json_valid(text) AND json_type(text) = 'OBJECT'
+), files AS (
+  SELECT file_name, min(received_at) AS first_at, max(received_at) AS last_at FROM vitals_drops GROUP BY file_name
+)
+SELECT column_name, count(*)::BIGINT AS files_with,
+       ((SELECT count(*) FROM files) - count(*))::BIGINT AS files_without,
+       min(first_at) AS first_received, max(last_at) AS last_received
+FROM cols JOIN files USING (file_name)
+GROUP BY column_name
+"""

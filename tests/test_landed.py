@@ -135,3 +135,13 @@ def test_drift_report_counts_files(spark, sf001):
     files = drops.select("file_name").distinct().count()
     assert all(r[1] + r[2] == files for r in report.values())
     assert report["id"][2] == 0 and "device_id" in report and "bmi" in report
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_drift_report_matches_sql(spark, data_dir, folder):
+    from conftest import duck
+    from cohortflow.sources.landed import SCHEMA_DRIFT_REPORT_SQL
+
+    source = f"{data_dir}/{folder}"
+    got = rows(schema_drift_report(read_table(spark, source, "vitals_drops")))
+    assert same_multiset(got, duck(source, ["vitals_drops"]).sql(SCHEMA_DRIFT_REPORT_SQL).fetchall())
