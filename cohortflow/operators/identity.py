@@ -110,3 +110,19 @@ def possible_duplicate_patients_job(spark: SparkSession, source: str) -> DataFra
 
 def patient_identity_clusters_job(spark: SparkSession, source: str) -> DataFrame:
     return patient_identity_clusters(read_table(spark, source, "patients"))
+
+
+# DuckDB statement of the duplicate groups, over view ``patients``.
+POSSIBLE_DUPLICATE_PATIENTS_SQL = """
+WITH n AS (
+  SELECT lower(regexp_replace(trim(nfc_normalize(last_name), ' '), '\\s+', ' ', 'g')) AS last_norm,
+         lower(regexp_replace(trim(nfc_normalize(first_name), ' '), '\\s+', ' ', 'g')) AS first_norm,
+         date_of_birth, patient_id
+  FROM patients
+  WHERE last_name IS NOT NULL AND first_name IS NOT NULL AND date_of_birth IS NOT NULL AND patient_id IS NOT NULL
+)
+SELECT last_norm, first_norm, date_of_birth, list_sort(list(DISTINCT patient_id)) AS patient_ids,
+       count(DISTINCT patient_id)::BIGINT AS n
+FROM n GROUP BY last_norm, first_norm, date_of_birth
+HAVING count(DISTINCT patient_id) >= 2
+"""

@@ -87,3 +87,14 @@ def test_dataset_versions_appends_and_drops(spark, tmp_path):
     assert not ds.exists("t")
     ds.append("t", spark.range(1))
     assert ds.read("t").count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_possible_duplicates_match_sql(spark, data_dir, folder):
+    from conftest import duck, same_multiset
+    from cohortflow.operators.identity import POSSIBLE_DUPLICATE_PATIENTS_SQL
+
+    source = f"{data_dir}/{folder}"
+    got = rows(possible_duplicate_patients(read_table(spark, source, "patients")))
+    expected = duck(source, ["patients"]).sql(POSSIBLE_DUPLICATE_PATIENTS_SQL).fetchall()
+    assert same_multiset(got, expected)
