@@ -126,3 +126,24 @@ SELECT last_norm, first_norm, date_of_birth, list_sort(list(DISTINCT patient_id)
 FROM n GROUP BY last_norm, first_norm, date_of_birth
 HAVING count(DISTINCT patient_id) >= 2
 """
+
+# DuckDB statement of the clusters, over view ``patients``: every id reachable
+# through shared keys, then the smallest one (a reference, not a scalable plan).
+PATIENT_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE n AS (
+  SELECT id, patient_id, date_of_birth,
+         lower(regexp_replace(trim(nfc_normalize(last_name), ' '), '\\s+', ' ', 'g')) AS l,
+         lower(regexp_replace(trim(nfc_normalize(first_name), ' '), '\\s+', ' ', 'g')) AS f
+  FROM patients
+), links AS (
+  SELECT DISTINCT id, 'p:' || patient_id AS key FROM n WHERE patient_id IS NOT NULL
+  UNION
+  SELECT DISTINCT id, 'n:' || l || '|' || f || '|' || date_of_birth::VARCHAR FROM n
+  WHERE l IS NOT NULL AND f IS NOT NULL AND date_of_birth IS NOT NULL
+), reach(id, other) AS (
+  SELECT DISTINCT id, id FROM patients
+  UNION
+  SELECT r.id, b.id FROM reach r JOIN links a ON a.id = r.other JOIN links b ON b.key = a.key
+), cluster AS (SELECT id, min(other) AS cluster_id FROM reach GROUP BY id)
+SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id)::BIGINT AS cluster_size FROM cluster
+"""

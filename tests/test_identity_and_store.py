@@ -98,3 +98,12 @@ def test_possible_duplicates_match_sql(spark, data_dir, folder):
     got = rows(possible_duplicate_patients(read_table(spark, source, "patients")))
     expected = duck(source, ["patients"]).sql(POSSIBLE_DUPLICATE_PATIENTS_SQL).fetchall()
     assert same_multiset(got, expected)
+
+
+def test_clusters_match_sql(spark, sf001):
+    from conftest import duck, same_multiset
+    from cohortflow.operators.identity import PATIENT_IDENTITY_CLUSTERS_SQL
+
+    got = rows(patient_identity_clusters(read_table(spark, sf001, "patients")))
+    expected = duck(sf001, ["patients"]).sql(PATIENT_IDENTITY_CLUSTERS_SQL).fetchall()
+    assert same_multiset(got, expected)
