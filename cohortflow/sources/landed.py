@@ -262,3 +262,77 @@ SELECT column_name, count(*)::BIGINT AS files_with,
 FROM cols JOIN files USING (file_name)
 GROUP BY column_name
 """
+
+
+def _parsed_lines_sql() -> str:
+    """DuckDB statement of every counted, non-blank, non-header line, parsed."""
+    raw = {}
+    for name in TEXT_FIELDS:
+        pos = f"list_position(names, '{name}')"
+        from_csv = f"CASE WHEN {pos} > 0 THEN nullif(fields[{pos}], '') END"
+        from_json = f"CASE WHEN kind = 'jsonl' AND shape_ok THEN json_extract_string(text, '$.{name}') END"
+        raw[name] = f"CASE WHEN kind = 'csv' THEN {from_csv} ELSE {from_json} END"
+    ints = [n for n, t in MEASURE_FIELDS if isinstance(t, T.IntegerType)]
+    values = {
+        "id": f"TRY_CAST({raw['id']} AS BIGINT)",
+        "patient_id": raw["patient_id"],
+        "recorded_at": (
+            f"CASE WHEN regexp_full_match({raw['recorded_at']}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?') "
+            f"THEN TRY_CAST(replace({raw['recorded_at']}, 'T', ' ') AS TIMESTAMP) END"
+        ),
+        "device_id": raw["device_id"],
+    }
+    for name, _ in MEASURE_FIELDS:
+        if name in ints:
+            values[name] = f"CASE WHEN regexp_full_match({raw[name]}, '[+-]?\\d+') THEN TRY_CAST({raw[name]} AS INTEGER) END"
+        else:
+            values[name] = f"TRY_CAST(round(TRY_CAST({raw[name]} AS DECIMAL(38,18)), 2) AS DECIMAL(5,2))"
+    ok = [
+        "shape_ok",
+        f"{raw['id']} IS NOT NULL AND {values['id']} IS NOT NULL",
+        f"{raw['patient_id']} IS NOT NULL AND length({raw['patient_id']}) <= {_MAX_PATIENT_ID}",
+        f"{values['recorded_at']} IS NOT NULL",
+    ] + [f"({raw[n]} IS NULL OR {values[n]} IS NOT NULL)" for n, _ in MEASURE_FIELDS]
+    selected = ", ".join(f"{values[n]} AS {n}" for n in TEXT_FIELDS)
+    return f"""
+WITH first AS (
+  SELECT file_name, min(received_at) AS first_at, arg_min(line, (received_at, line_no)) AS first_line
+  FROM vitals_drops GROUP BY file_name
+), lines AS (
+  SELECT d.line_id, d.file_name, d.line_no, d.line, d.received_at,
+         regexp_replace(d.line, '\\r$', '') AS text,
+         CASE WHEN d.file_name LIKE '%.csv' THEN 'csv' WHEN d.file_name LIKE '%.jsonl' THEN 'jsonl' ELSE 'other' END AS kind,
+         list_transform(string_split(regexp_replace(regexp_replace(f.first_line, '\\r$', ''), '^\\x{{FEFF}}', ''), ','),
+                        lambda x: trim(x, ' ')) AS names
+  FROM vitals_drops d JOIN first f ON d.file_name = f.file_name AND d.received_at = f.first_at
+), shaped AS (
+  SELECT *, string_split(text, ',') AS fields,
+         CASE WHEN kind = 'csv' THEN len(string_split(text, ',')) = len(names)
+              WHEN kind = 'jsonl' THEN CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END
+              ELSE false END AS shape_ok
+  FROM lines
+  WHERE trim(text) <> '' AND NOT (kind = 'csv' AND line_no = 1)
+)
+SELECT line_id, file_name, line_no, line, received_at, {selected},
+       ({" AND ".join(f"coalesce({c}, false)" for c in ok)}) AS accepted
+FROM shaped
+"""
+
+
+# DuckDB statements of the accepted readings and the rejected lines, over
+# view ``vitals_drops``.
+_PARSED_LINES_SQL = _parsed_lines_sql()
+INGEST_VITAL_FILES_SQL = (
+    f"SELECT {', '.join(ACCEPTED_COLUMNS)} FROM ({_PARSED_LINES_SQL}) WHERE accepted"
+)
+REJECTED_LINE_IDS_SQL = f"SELECT line_id, file_name, line_no, line FROM ({_PARSED_LINES_SQL}) WHERE NOT accepted"
+
+# DuckDB statement of the readings table after appending the accepted landed
+# readings with the widened schema, over views ``vitals`` and ``vitals_drops``.
+EVOLVE_VITALS_SCHEMA_SQL = f"""
+SELECT *, NULL::VARCHAR AS device_id FROM vitals
+UNION ALL
+SELECT id, patient_id, recorded_at, {", ".join(n for n, _ in MEASURE_FIELDS)},
+       received_at AS created_at, NULL::TIMESTAMP AS modified_at, device_id
+FROM ({_PARSED_LINES_SQL}) WHERE accepted
+"""

@@ -145,3 +145,26 @@ def test_drift_report_matches_sql(spark, data_dir, folder):
     source = f"{data_dir}/{folder}"
     got = rows(schema_drift_report(read_table(spark, source, "vitals_drops")))
     assert same_multiset(got, duck(source, ["vitals_drops"]).sql(SCHEMA_DRIFT_REPORT_SQL).fetchall())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parse_matches_sql(spark, data_dir, folder):
+    from conftest import duck
+    from cohortflow.sources.landed import INGEST_VITAL_FILES_SQL, REJECTED_LINE_IDS_SQL
+
+    source = f"{data_dir}/{folder}"
+    parsed = parse_landed(read_table(spark, source, "vitals_drops")).cache()
+    con = duck(source, ["vitals_drops"])
+    assert same_multiset(rows(accepted_readings(parsed)), con.sql(INGEST_VITAL_FILES_SQL).fetchall())
+    rejected = [r[:4] for r in rows(rejected_lines(parsed))]
+    assert same_multiset(rejected, con.sql(REJECTED_LINE_IDS_SQL).fetchall())
+
+
+def test_evolved_table_matches_sql(spark, sf001):
+    from conftest import duck
+    from cohortflow.plans.ingest import evolve_vitals_schema_job
+    from cohortflow.sources.landed import EVOLVE_VITALS_SCHEMA_SQL
+
+    got = rows(evolve_vitals_schema_job(spark, sf001))
+    expected = duck(sf001, ["vitals", "vitals_drops"]).sql(EVOLVE_VITALS_SCHEMA_SQL).fetchall()
+    assert same_multiset(got, expected)
