@@ -75,17 +75,6 @@ def test_orphan_routing_stream_equals_batch(spark, sf001):
 
 
 
-SELECT recorded_at::DATE AS day, count(*)::BIGINT AS readings, count(DISTINCT patient_id)::BIGINT AS patients,
-       CASE WHEN count(pulse_rate) = 0 THEN NULL
-            ELSE ((20 * sum(pulse_rate)::HUGEINT + count(pulse_rate)) // (2 * count(pulse_rate)))::DOUBLE / 10 END
-         AS avg_pulse_rate
-FROM vitals
-WHERE created_at IS NOT NULL
-  AND created_at < recorded_at::DATE + INTERVAL 2 DAY
-GROUP BY 1
-"""
-
-
 def test_daily_watermark_stream_follows_the_lateness_rule(spark, sf001):
     vitals = read_table(spark, sf001, "vitals")
     root = tempfile.mkdtemp(prefix="daily-")
