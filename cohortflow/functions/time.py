@@ -25,3 +25,15 @@ def ntz(value: dt.datetime | dt.date | str) -> Column:
     """A ``timestamp_ntz`` literal for ``value``."""
     text = as_timestamp(value).isoformat(sep=" ", timespec="microseconds")
     return F.lit(text).cast("timestamp_ntz")
+
+
+def run_clock(as_of: dt.datetime | dt.date | str | None = None) -> tuple[dt.date, dt.datetime]:
+    """The run's date and time, read once on the Spark driver.
+
+    A database evaluates ``CURRENT_DATE`` and ``now()`` per statement; a
+    Spark job reads the clock once and passes the values on as literals, so
+    every task and every stage of the run sees the same instant. ``as_of``
+    pins the clock (for reruns and tests).
+    """
+    now = dt.datetime.now() if as_of is None else as_timestamp(as_of)
+    return now.date(), now

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortflow.functions.time import run_clock
 from cohortflow.plans.loads import CLINICAL_TABLES, replicate_tables, select_tables
 from cohortflow.plans.views import refresh_pulse_view
 from cohortflow.sources.dataset import Dataset, new_run_root
@@ -20,11 +21,15 @@ def run_elt(
 ) -> tuple[dict[str, int], DataFrame]:
     """Extract and load both tables (replace mode), then rebuild the view.
 
-    The view is computed from the new replica, not from the source. Any
+    ``as_of`` is the date ages are taken at; ``"today"`` reads the run clock
+    once, as the source database's ``CURRENT_DATE`` would. The view is
+    computed from the new replica, not from the source. Any
     failure raises before the view step, so readers keep the previous replica
     version and view. Returns the rows loaded per table and the view as read
     back.
     """
+    if as_of == "today":
+        as_of = run_clock()[0]
     loaded = replicate_tables(dataset, select_tables(spark, source, CLINICAL_TABLES))
     view = refresh_pulse_view(dataset, dataset.read("patients"), dataset.read("vitals"), as_of)
     return loaded, view

@@ -104,3 +104,12 @@ def test_rounded_mean_random_against_fractions(spark):
     for g, v in rows:
         expected.setdefault(g, []).append(v)
     assert got == {g: python_round_mean(vs) for g, vs in expected.items()}
+
+
+def test_run_clock_is_read_once_and_can_be_pinned():
+    from cohortflow.functions.time import run_clock
+
+    day, now = run_clock("2025-02-28 10:30:00")
+    assert day == dt.date(2025, 2, 28) and now == dt.datetime(2025, 2, 28, 10, 30)
+    day, now = run_clock()
+    assert day == now.date()
