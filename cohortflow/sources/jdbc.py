@@ -14,6 +14,7 @@ target name, so a failed write never leaves a partly filled target visible.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,14 +87,16 @@ def jdbc_sink(
     keys: Sequence[str] = (),
     batch_size: int = 10000,
 ) -> str:
-    """Create ``<table>_staging`` and fill it from ``df``; returns its name.
+    """Create a new staging table, fill it from ``df`` and return its name.
 
-    Publishing the staging table under the target name is one statement the
-    caller runs in the database (``ALTER TABLE ... RENAME``), after the load
-    has succeeded; until then readers keep the previous target table.
+    Each call stages into a table of its own (``<table>_staging_<run>``), so
+    nothing another run wrote is touched. Publishing the staging table under
+    the target name is one statement the caller runs in the database
+    (``ALTER TABLE ... RENAME``) after the load has succeeded; until then
+    readers keep the previous target table.
     """
-    staging = f"{table}_staging"
-    writer = df.write.mode("overwrite").option("batchsize", batch_size)
+    staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists").option("batchsize", batch_size)
     types = column_types(df.schema, keys)
     if types:
         writer = writer.option("createTableColumnTypes", types)
