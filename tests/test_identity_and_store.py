@@ -107,3 +107,21 @@ def test_clusters_match_sql(spark, sf001):
     got = rows(patient_identity_clusters(read_table(spark, sf001, "patients")))
     expected = duck(sf001, ["patients"]).sql(PATIENT_IDENTITY_CLUSTERS_SQL).fetchall()
     assert same_multiset(got, expected)
+
+
+def test_failed_write_leaves_the_previous_version(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    ds = Dataset(spark, str(tmp_path / "ds"))
+    ds.write("t", spark.range(3))
+    # a job that fails part-way through its tasks
+    failing = spark.range(0, 1000, 1, 8).withColumn(
+        "x", F.when(F.col("id") == 900, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("id"))
+    )
+    with pytest.raises(Exception):
+        ds.write("t", failing)
+    with pytest.raises(Exception):
+        ds.append("t", failing)
+    assert ds.read("t").count() == 3
+    ds.write("t", spark.range(4))
+    assert ds.read("t").count() == 4
