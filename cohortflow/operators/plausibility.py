@@ -141,3 +141,23 @@ def _implausible_sql() -> str:
 
 # DuckDB statement of the broken rules per reading, over view ``vitals``.
 IMPLAUSIBLE_READINGS_SQL = _implausible_sql()
+
+
+def device_reading_quality(landed: DataFrame) -> DataFrame:
+    """Per device of the landed readings: volume, patients, time span and implausible shares.
+
+    ``landed`` holds accepted landed readings (with ``device_id``); readings
+    without a device form one group with a NULL device. Each reading counts
+    once per device however many rules it breaks.
+    """
+    bad = F.lit(False)
+    for _, _, cond in plausibility_rules():
+        bad = bad | F.coalesce(cond, F.lit(False))
+    return landed.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct("patient_id").alias("patients"),
+        F.min("recorded_at").alias("first_recorded"),
+        F.max("recorded_at").alias("last_recorded"),
+        F.count_if(bad).alias("implausible_readings"),
+        F.count_if(F.col("pulse_rate").isNull()).alias("missing_pulse"),
+    )

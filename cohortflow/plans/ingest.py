@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortflow.operators.plausibility import device_reading_quality
 from cohortflow.sources.dataset import Dataset, new_run_root
 from cohortflow.sources.landed import (
     accepted_readings,
@@ -124,3 +125,8 @@ def evolve_vitals_schema_job(spark: SparkSession, source: str) -> DataFrame:
     ingest(dataset, read_table(spark, source, "vitals_drops"))
     append_evolving(dataset, "vitals", landed_as_readings(dataset.read("landed_lines")))
     return dataset.read("vitals")
+
+
+def device_reading_quality_job(spark: SparkSession, source: str) -> DataFrame:
+    """Reading quality per device over the parsed landed files."""
+    return device_reading_quality(accepted_readings(parse_landed(read_table(spark, source, "vitals_drops"))))

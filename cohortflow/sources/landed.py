@@ -336,3 +336,12 @@ SELECT id, patient_id, recorded_at, {", ".join(n for n, _ in MEASURE_FIELDS)},
        received_at AS created_at, NULL::TIMESTAMP AS modified_at, device_id
 FROM ({_PARSED_LINES_SQL}) WHERE accepted
 """
+
+# DuckDB statement of the readings per device, over view ``vitals_drops``
+# (the implausibility rule count is left to the tests of the rules).
+DEVICE_READINGS_SQL = f"""
+SELECT device_id, count(*)::BIGINT AS readings, count(DISTINCT patient_id)::BIGINT AS patients,
+       min(recorded_at) AS first_recorded, max(recorded_at) AS last_recorded,
+       count_if(pulse_rate IS NULL)::BIGINT AS missing_pulse
+FROM ({_PARSED_LINES_SQL}) WHERE accepted GROUP BY device_id
+"""

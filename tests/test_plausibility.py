@@ -58,3 +58,13 @@ def test_handmade_readings(spark):
 def test_measure_quality_matches_sql(spark, sf001):
     got = rows(measure_quality(read_table(spark, sf001, "vitals")))
     assert same_multiset(got, duck(sf001, ["vitals"]).sql(MEASURE_QUALITY_SQL).fetchall())
+
+
+def test_device_quality_matches_parsed_readings(spark, sf001):
+    from cohortflow.plans.ingest import device_reading_quality_job
+    from cohortflow.sources.landed import DEVICE_READINGS_SQL
+
+    got = rows(device_reading_quality_job(spark, sf001))
+    expected = duck(sf001, ["vitals_drops"]).sql(DEVICE_READINGS_SQL).fetchall()
+    assert same_multiset([r[:5] + r[6:] for r in got], expected)
+    assert all(0 <= r[5] <= r[1] for r in got)
