@@ -12,14 +12,14 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.functions.means import rounded_mean
 from cohortflow.operators.changes import PATIENT_COLUMNS, latest_per_key
 from cohortflow.sources.dataset import Dataset, new_run_root
-from cohortflow.sources.tables import SCHEMAS, read_table
+from cohortflow.sources.tables import read_table
 
 CLINICAL_TABLES = ("patients", "vitals")
 

@@ -12,7 +12,6 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortflow.functions.age import group_rank
 from cohortflow.plans.cohorts import pulse_rate_by_age_group, vitals_by_age, vitals_by_age_group
