@@ -141,3 +141,20 @@ def test_approx_unique_patients_within_bounds(spark, data_dir, folder):
 def test_infer_table_schema_matches_catalog(spark, sf001):
     con = duck(sf001, loads.SOURCE_TABLES)
     assert same_multiset(rows(loads.infer_table_schema_job(spark, sf001)), con.sql(loads.INFER_TABLE_SCHEMA_SQL).fetchall())
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    con = duck(sf001, ALL_TABLES)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for job, sql in [
+            (profiles.late_readings_job, profiles.LATE_READINGS_SQL),
+            (lookups.vitals_in_time_range_job, lookups.VITALS_IN_TIME_RANGE_SQL),
+            (lookups.patients_modified_between_job, lookups.PATIENTS_MODIFIED_BETWEEN_SQL),
+            (loads.load_retry_report_job, loads.LOAD_RETRY_REPORT_SQL),
+            (cohorts.daily_readings_by_age_group_job, cohorts.DAILY_READINGS_BY_AGE_GROUP_SQL),
+        ]:
+            assert same_multiset(rows(job(spark, sf001)), con.sql(sql).fetchall()), job.__name__
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
