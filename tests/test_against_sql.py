@@ -158,3 +158,15 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
             assert same_multiset(rows(job(spark, sf001)), con.sql(sql).fetchall()), job.__name__
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_group_counts_sum_to_the_join(spark, data_dir, folder):
+    source = f"{data_dir}/{folder}"
+    patients = read_table(spark, source, "patients")
+    vitals = read_table(spark, source, "vitals")
+    pairs = patients.join(vitals, "patient_id").count()
+    for build in (cohorts.pulse_rate_by_age_group, cohorts.vitals_by_state, cohorts.vitals_by_gender_and_age_group):
+        summary = build(patients, vitals)
+        assert summary.agg({"total_readings": "sum"}).first()[0] == pairs
+    assert cohorts.vitals_by_age(patients, vitals).count() == pairs

@@ -62,3 +62,25 @@ def test_replay_follows_batch_order_and_resumes(spark, sf001, tmp_path):
     )
     assert same_multiset(rows(final), rows(by_batch))
     assert same_multiset(rows(again), rows(by_batch))
+
+
+def test_applying_the_feed_twice_changes_nothing(spark, source):
+    patients, feed = changes._patients(spark, source)
+    once = changes.merge_patient_changes(patients, feed).cache()
+    twice = changes.merge_patient_changes(once, feed)
+    assert same_multiset(rows(once), rows(twice))
+
+
+def test_loading_the_same_mark_twice_gives_the_same_table(spark, source):
+    patients, feed = changes._patients(spark, source)
+    first, _ = changes.incremental_patient_load(patients, feed, changes.DEFAULT_MARK)
+    first = first.cache()
+    second, _ = changes.incremental_patient_load(first, feed, changes.DEFAULT_MARK)
+    assert same_multiset(rows(first), rows(second))
+
+
+def test_vital_corrections_are_idempotent(spark, source):
+    vitals = read_table(spark, source, "vitals")
+    feed = read_table(spark, source, "vital_changes")
+    once = changes.merge_vital_changes(vitals, feed).cache()
+    assert same_multiset(rows(once), rows(changes.merge_vital_changes(once, feed)))
