@@ -69,6 +69,7 @@ def test_applying_the_feed_twice_changes_nothing(spark, source):
     once = changes.merge_patient_changes(patients, feed).cache()
     twice = changes.merge_patient_changes(once, feed)
     assert same_multiset(rows(once), rows(twice))
+    once.unpersist()
 
 
 def test_loading_the_same_mark_twice_gives_the_same_table(spark, source):
@@ -77,6 +78,7 @@ def test_loading_the_same_mark_twice_gives_the_same_table(spark, source):
     first = first.cache()
     second, _ = changes.incremental_patient_load(first, feed, changes.DEFAULT_MARK)
     assert same_multiset(rows(first), rows(second))
+    first.unpersist()
 
 
 def test_vital_corrections_are_idempotent(spark, source):
@@ -84,3 +86,4 @@ def test_vital_corrections_are_idempotent(spark, source):
     feed = read_table(spark, source, "vital_changes")
     once = changes.merge_vital_changes(vitals, feed).cache()
     assert same_multiset(rows(once), rows(changes.merge_vital_changes(once, feed)))
+    once.unpersist()

@@ -47,3 +47,5 @@ def test_clean_batch_is_published_and_planted_rows_block_it(spark, sf001, tmp_pa
     # the previous copies stay in place
     assert ds.read("vitals").count() == vitals.count()
     assert ds.read("quarantine_vitals").count() == 1
+    patients.unpersist()
+    vitals.unpersist()

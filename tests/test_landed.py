@@ -127,6 +127,7 @@ def test_parse_matches_python(spark, data_dir, folder):
     expected_ok, expected_bad = python_parse(pq.read_table(f"{source}/vitals_drops.parquet"))
     assert same_multiset(rows(accepted_readings(parsed)), expected_ok)
     assert {r[0] for r in rows(rejected_lines(parsed))} == expected_bad
+    parsed.unpersist()
 
 
 def test_drift_report_counts_files(spark, sf001):
@@ -158,6 +159,7 @@ def test_parse_matches_sql(spark, data_dir, folder):
     assert same_multiset(rows(accepted_readings(parsed)), con.sql(INGEST_VITAL_FILES_SQL).fetchall())
     rejected = [r[:4] for r in rows(rejected_lines(parsed))]
     assert same_multiset(rejected, con.sql(REJECTED_LINE_IDS_SQL).fetchall())
+    parsed.unpersist()
 
 
 def test_evolved_table_matches_sql(spark, sf001):
