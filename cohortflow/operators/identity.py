@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.text import normalized_name
+from cohortflow.sources.dataset import work_root
 from cohortflow.sources.tables import read_table
 
 
@@ -75,6 +76,7 @@ def connected_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     group. Each round moves labels two steps (id to key to id) with two
     joins and two aggregations, and stops when no label went down.
     """
+    work_root(links.sparkSession)  # checkpoints need a checkpoint folder
     # the links are read by every round: compute them once
     links = links.checkpoint()
     labels = links.select("id").distinct().withColumn("label", F.col("id")).checkpoint()

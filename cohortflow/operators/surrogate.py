@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.time import ntz
-from cohortflow.sources.dataset import Dataset, new_run_root
+from cohortflow.sources.dataset import Dataset, new_run_root, work_root
 from cohortflow.sources.tables import PATIENT_COLUMNS, read_table
 
 DEFAULT_LOAD_TIME = dt.datetime(2025, 3, 1)
@@ -39,6 +39,7 @@ def consecutive_numbers(
     """
     spark = df.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work_root(spark)  # checkpoints need a checkpoint folder
     size = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     ranged = (
         df.repartitionByRange(partitions, *order)

@@ -19,6 +19,7 @@ log.
 from __future__ import annotations
 
 import json
+import tempfile
 import uuid
 from functools import reduce
 
@@ -36,15 +37,21 @@ def work_root(spark: SparkSession) -> str:
 
     Jobs that must write but are given no dataset location put their tables
     under this folder, which on a cluster is shared storage every executor
-    can reach.
+    can reach. A session in local mode without one gets a fresh temporary
+    folder (its only machine is also its storage); on a cluster an unset
+    ``spark.checkpoint.dir`` is an error.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="cohortflow-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage or pass a dataset root"
         )
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
