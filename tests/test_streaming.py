@@ -151,3 +151,17 @@ def test_late_older_change_cannot_revive_a_deleted_row(spark, tmp_path):
         spark, f"{root}/in/*", patients, f"{root}/log", f"{root}/ckpt", 1, compact_every=2
     )
     assert [(r.id, r.last_name) for r in got.collect()] == [(1, "New")]
+
+
+def test_epoch_log_writes_each_batch_once(spark, tmp_path):
+    from cohortflow.streaming.common import EpochLog
+
+    log = EpochLog(spark, str(tmp_path / "log"))
+    schema = spark.range(1).schema
+    assert log.write(0, spark.range(3))
+    assert not log.write(0, spark.range(100))  # a replayed batch writes nothing
+    assert log.write(1, spark.range(2))
+    assert log.read(schema).count() == 5
+    assert log.read(schema, before=1).count() == 3
+    assert log.read(schema, after=0).count() == 2
+    assert log.latest_epoch() == 1
