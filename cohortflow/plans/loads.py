@@ -296,6 +296,8 @@ def restartable_load(
             }
         )
         dataset.append(f"{table}_batches", reduced)
+        # one segment per run: fold them now and then so reads stay short
+        dataset.compact(f"{table}_batches", max_segments=20)
     finished = pending.select(
         F.concat("table_name", F.lit("-"), F.col("batch_id").cast("string")).alias("load_id"),
         "batch_id",
@@ -305,6 +307,7 @@ def restartable_load(
         F.col("rows_to_apply").alias("rows_written"),
     )
     dataset.append("load_runs", finished)
+    dataset.compact("load_runs", max_segments=20)
     return pending
 
 

@@ -225,6 +225,19 @@ class Dataset:
         frames = [load(folder) for folder in folders]
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
+    def compact(self, name: str, max_segments: int = 1) -> bool:
+        """Rewrite ``name`` as one full version when it has more segments.
+
+        Appends leave one segment each and readers union them; compaction
+        writes the current rows once more as a full version, so later reads
+        open one folder. The older versions stay where they are.
+        """
+        folders, _ = self.segments(name)
+        if len(folders) <= max_segments:
+            return False
+        self.write(name, self.read(name), schema=self.schema(name))
+        return True
+
     def drop(self, name: str) -> None:
         """Hide ``name`` from readers; no error if it does not exist."""
         if not self.exists(name):

@@ -125,3 +125,16 @@ def test_failed_write_leaves_the_previous_version(spark, tmp_path):
     assert ds.read("t").count() == 3
     ds.write("t", spark.range(4))
     assert ds.read("t").count() == 4
+
+
+def test_compaction_keeps_rows_and_leaves_one_segment(spark, tmp_path):
+    ds = Dataset(spark, str(tmp_path / "ds"))
+    ds.write("t", spark.range(2))
+    for _ in range(3):
+        ds.append("t", spark.range(5))
+    before = sorted(r.id for r in ds.read("t").collect())
+    assert len(ds.segments("t")[0]) == 4
+    assert ds.compact("t")
+    assert len(ds.segments("t")[0]) == 1
+    assert sorted(r.id for r in ds.read("t").collect()) == before
+    assert not ds.compact("t")
