@@ -5,8 +5,9 @@ A change row carries ``op`` (``I``, ``U`` or ``D``), the commit time
 the greatest ``(changed_at, change_seq)`` decides, whatever the arrival order.
 That choice is a ``max_by`` aggregate, which Spark combines map-side before
 the shuffle, so a key with many changes never becomes a hot partition and no
-window has to hold a key's history. The merge itself is one full outer join
-on the key between the de-duplicated stored rows and the winning changes.
+window has to hold a key's history. A merge unions the stored rows with the
+changes and groups them on the key once: the winning change, if any, and the
+stored row come out of the same aggregation, with no join.
 """
 
 from __future__ import annotations
