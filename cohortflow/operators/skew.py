@@ -2,9 +2,9 @@
 
 A hash join sends every row of a key to one task, so a key holding a third
 of the readings makes one task do a third of the work. Here the hot keys are
-found first: a map-side count per key keeps only keys above ``share`` of
-all rows, and at most ``1 / share`` keys can be above it, so the list taken
-to the Spark driver is bounded. Rows of hot keys on the large side are spread
+found first, in one frequent-items pass over the key column that keeps at
+most ``1 / share`` candidates, so the list taken to the Spark driver is
+bounded. Rows of hot keys on the large side are spread
 over ``salts`` buckets by a hash of the row; the matching rows of the small
 side are repeated once per bucket. Every large-side row still meets each of
 its partners exactly once, so the result equals the plain join.
@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.001) -> list:
-    """Keys holding more than ``share`` of the rows of ``df`` (at most 1/share)."""
-    total = df.count()
-    if total == 0:
-        return []
-    threshold = max(1, int(total * share))
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[0] for r in counts.where(F.col("_n") > threshold).select(key).collect()]
+    """Keys that may hold more than ``share`` of the rows of ``df``.
+
+    Spark's frequent-items pass finds, in one scan of the key column, every
+    key above the share plus possibly a few others; it keeps at most
+    ``1 / share`` candidates. An extra key only gets salted needlessly, which
+    costs a little duplication of its few register rows.
+    """
+    found = df.select(key).stat.freqItems([key], share).first()
+    return [k for k in (found[0] if found else []) if k is not None]
 
 
 def salted_join(
