@@ -51,7 +51,9 @@ def sql_transforms(dataset: Dataset, statements: Sequence[str], tables: Sequence
     return result
 
 
-# The flagship written as Spark SQL, as a user would hand it to sql_transforms.
+# The flagship written as Spark SQL, as a user would hand it to
+# sql_transforms: age groups, then counts and the mean pulse rounded half away
+# from zero with integer arithmetic.
 PULSE_BY_AGE_GROUP_STATEMENTS = (
     """
     CREATE OR REPLACE TEMPORARY VIEW patient_age_group AS
@@ -64,14 +66,21 @@ PULSE_BY_AGE_GROUP_STATEMENTS = (
           FROM patients WHERE patient_id IS NOT NULL)
     """,
     """
+    CREATE OR REPLACE TEMPORARY VIEW pulse_totals AS
     SELECT g.age_group,
            count(*) AS total_readings,
            count(DISTINCT g.patient_id) AS unique_patients,
-           count(v.pulse_rate) AS pulse_values,
-           sum(v.pulse_rate) AS pulse_sum
+           count(v.pulse_rate) AS n,
+           CAST(sum(v.pulse_rate) AS DECIMAL(38, 0)) AS s
     FROM patient_age_group g JOIN vitals v ON g.patient_id = v.patient_id
     GROUP BY g.age_group
-    ORDER BY array_position(array('0-17', '18-34', '35-49', '50-64', '65+'), g.age_group)
+    """,
+    """
+    SELECT age_group, total_readings, unique_patients,
+           CASE WHEN n = 0 THEN NULL
+                ELSE sign(s) * CAST((abs(s) * 20 + n) DIV (n * 2) AS DOUBLE) / 10 END AS avg_pulse_rate
+    FROM pulse_totals
+    ORDER BY array_position(array('0-17', '18-34', '35-49', '50-64', '65+'), age_group)
     """,
 )
 

@@ -71,5 +71,4 @@ def test_sql_transforms_agree_with_the_dataframe_plan(spark, odd, tmp_path):
     ds = Dataset(spark, str(tmp_path / "ds"))
     loads.replicate_tables(ds, loads.select_tables(spark, odd, loads.CLINICAL_TABLES))
     got = rows(elt.sql_transforms(ds, elt.PULSE_BY_AGE_GROUP_STATEMENTS))
-    view = rows(pulse_rate_by_age_group(ds.read("patients"), ds.read("vitals")))
-    assert [r[:3] for r in got] == [r[:3] for r in view]
+    assert got == rows(pulse_rate_by_age_group(ds.read("patients"), ds.read("vitals")))
