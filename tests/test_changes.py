@@ -87,3 +87,17 @@ def test_vital_corrections_are_idempotent(spark, source):
     once = changes.merge_vital_changes(vitals, feed).cache()
     assert same_multiset(rows(once), rows(changes.merge_vital_changes(once, feed)))
     once.unpersist()
+
+
+def test_incremental_from_the_beginning_equals_a_full_load(spark, source):
+    patients, feed = changes._patients(spark, source)
+    no_deletes = feed.where("op <> 'D'")
+    incremental, _ = changes.incremental_patient_load(patients, no_deletes, "1900-01-01 00:00:00")
+    full = changes.merge_patient_changes(patients, no_deletes)
+    assert same_multiset(rows(incremental), rows(full))
+    vitals = read_table(spark, source, "vitals")
+    vfeed = read_table(spark, source, "vital_changes").where("op <> 'D'")
+    inc_v = changes.merge_vital_changes(
+        vitals, changes.incremental_vital_rows(vfeed, "1900-01-01 00:00:00"), deletes=False
+    )
+    assert same_multiset(rows(inc_v), rows(changes.merge_vital_changes(vitals, vfeed)))
