@@ -3,8 +3,9 @@
 The library replicates a patient register and its vital-sign readings into an
 analytics dataset, checks keys, types and references, applies change feeds,
 parses landed reading files, and keeps refreshable summary views such as the
-readings and mean pulse per age group. Every job is a DataFrame plan; the
-package never pulls table data through the Spark driver.
+readings and mean pulse per age group. Every job is a DataFrame plan; only
+bounded summaries (counts, per-group rows, capped key lists) reach the Spark
+driver.
 
 Subpackages:
 
