@@ -248,8 +248,8 @@ def replay_change_batches(dataset: Dataset, patients: DataFrame, changes: DataFr
     """Catch the register up batch by batch, resuming after a stop.
 
     The dataset keeps the starting register (``register_base``) and a log of
-    applied batches (``register_batches``, one partition per ``batch_id``,
-    each reduced to the winning change per id within the batch). The state
+    applied batches (``register_batches``, the winning change per id within
+    each batch, with its ``batch_id``). The state
     after batch ``b`` is the base overridden by the log up to ``b``, later
     batches winning whatever their commit times. A run applies only the
     batches missing from the log, all in one atomic append, so a rerun after
@@ -263,7 +263,9 @@ def replay_change_batches(dataset: Dataset, patients: DataFrame, changes: DataFr
         pending = changes.join(done, "batch_id", "left_anti")
     reduced = latest_per_key(pending, PATIENT_COLUMNS, keys=["batch_id"])
     if pending.limit(1).count() > 0:
-        dataset.append("register_batches", reduced, partition_by=["batch_id"])
+        dataset.append("register_batches", reduced)
+        # one segment per run: fold them now and then so reads stay short
+        dataset.compact("register_batches", max_segments=20)
     log = dataset.read("register_batches")
     state = apply_changes(
         dataset.read("register_base"), log, PATIENT_COLUMNS, order=("batch_id", *CHANGE_ORDER)
