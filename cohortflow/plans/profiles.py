@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortflow.functions.means import round_half_away
 from cohortflow.sources.tables import read_table
 
 
@@ -116,3 +117,52 @@ SELECT DISTINCT id, patient_id, recorded_at, created_at,
 FROM vitals
 WHERE created_at IS NOT NULL AND epoch_us(created_at - recorded_at) > 86400000000::BIGINT
 """
+
+
+def pulse_trend_per_patient(vitals: DataFrame) -> DataFrame:
+    """Mean pulse per patient key and month, with its change from the previous month.
+
+    Readings are first reduced to one row per (patient, month), so a patient
+    with many readings is one row per month; the lag then runs per patient
+    over at most one row per month. Means and changes are exact tenths
+    (rounded half away from zero); a month without a pulse, or the first
+    month, has no change.
+    """
+    month = F.date_format("recorded_at", "yyyy-MM")
+    per_month = vitals.groupBy("patient_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count("pulse_rate").alias("_n"),
+        F.sum("pulse_rate").alias("_s"),
+    )
+    tenths = F.when(F.col("_n") > 0, round_half_away(F.col("_s") * 10, F.col("_n")))
+    per_month = per_month.withColumn("_t", tenths)
+    previous = F.lag("_t").over(Window.partitionBy("patient_id").orderBy("month"))
+    return per_month.select(
+        "patient_id",
+        "month",
+        "readings",
+        (F.col("_t").cast("double") / 10).alias("avg_pulse_rate"),
+        ((F.col("_t") - previous).cast("double") / 10).alias("pulse_change"),
+    )
+
+
+def pulse_trend_per_patient_job(spark: SparkSession, source: str) -> DataFrame:
+    return pulse_trend_per_patient(read_table(spark, source, "vitals"))
+
+
+# DuckDB statement of the monthly pulse trend, over view ``vitals``.
+PULSE_TREND_PER_PATIENT_SQL = """
+WITH m AS (
+  SELECT patient_id, strftime(recorded_at, '%Y-%m') AS month, count(*)::BIGINT AS readings,
+         count(pulse_rate) AS n, sum(pulse_rate)::HUGEINT AS s
+  FROM vitals GROUP BY ALL
+), t AS (
+  SELECT *, CASE WHEN n = 0 THEN NULL
+                 WHEN s >= 0 THEN (20 * s + n) // (2 * n)
+                 ELSE -((20 * (-s) + n) // (2 * n)) END AS tenths
+  FROM m
+)
+SELECT patient_id, month, readings, tenths::DOUBLE / 10 AS avg_pulse_rate,
+       (tenths - lag(tenths) OVER (PARTITION BY patient_id ORDER BY month))::DOUBLE / 10 AS pulse_change
+FROM t
+"""

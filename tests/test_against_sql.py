@@ -23,6 +23,7 @@ CASES = [
     ("top_patients", profiles.top_patients_by_readings_job, profiles.TOP_PATIENTS_BY_READINGS_SQL),
     ("latest_vitals", profiles.latest_vitals_per_patient_job, profiles.LATEST_VITALS_PER_PATIENT_SQL),
     ("late_readings", profiles.late_readings_job, profiles.LATE_READINGS_SQL),
+    ("pulse_trend", profiles.pulse_trend_per_patient_job, profiles.PULSE_TREND_PER_PATIENT_SQL),
     ("orphans", integrity.orphan_readings_job, integrity.ORPHAN_READINGS_SQL),
     ("without_readings", integrity.patients_without_readings_job, integrity.PATIENTS_WITHOUT_READINGS_SQL),
     ("dedupe", dedupe.dedupe_vitals_job, dedupe.DEDUPE_VITALS_SQL),
