@@ -29,7 +29,7 @@ BUCKET_KEYS = 3_000_000
 
 BLOCK_SCHEMA = "block long, size long, ids array<long>, lengths array<long>, text binary"
 KEY_SCHEMA = "kind string, bucket long, block long, n long, keys binary, repeated binary"
-BIT_SCHEMA = "kind string, bucket long, block long, n long, shared binary, owned binary"
+BIT_SCHEMA = "kind string, bucket long, block long, n long, shared binary, owned binary, spread binary"
 _BLOCKS = pa.schema(
     [("block", pa.int64()), ("size", pa.int64()), ("ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("text", pa.binary())]
 )
@@ -37,7 +37,7 @@ _KEYS = pa.schema(
     [("kind", pa.string()), ("bucket", pa.int64()), ("block", pa.int64()), ("n", pa.int64()), ("keys", pa.binary()), ("repeated", pa.binary())]
 )
 _BITS = pa.schema(
-    [("kind", pa.string()), ("bucket", pa.int64()), ("block", pa.int64()), ("n", pa.int64()), ("shared", pa.binary()), ("owned", pa.binary())]
+    [("kind", pa.string()), ("bucket", pa.int64()), ("block", pa.int64()), ("n", pa.int64()), ("shared", pa.binary()), ("owned", pa.binary()), ("spread", pa.binary())]
 )
 
 
@@ -124,20 +124,30 @@ def _compare(table: pa.Table) -> pa.Table:
     many = np.zeros(group[-1] + 1, bool)
     many[group[more[order]]] = True
     shared[order] |= many[group]
+    spread = np.empty(len(keys), np.uint8)
+    spread[order] = np.log2(np.bincount(group))[group]
     ends = np.cumsum(sizes)
     bits = [[np.packbits(x[e - n : e]).tobytes() for e, n in zip(ends, sizes, strict=True)] for x in (shared, owned)]
-    columns = [table["kind"], table["bucket"], table["block"], table["n"], pa.array(bits[0], pa.binary()), pa.array(bits[1], pa.binary())]
+    bits.append([spread[e - n : e].tobytes() if spread[e - n : e].any() else b"" for e, n in zip(ends, sizes, strict=True)])
+    columns = [table["kind"], table["bucket"], table["block"], table["n"], *(pa.array(x, pa.binary()) for x in bits)]
     return pa.table(columns, schema=_BITS)
 
 
 def compare_keys(keys: DataFrame) -> DataFrame:
-    """For each key sent by `key_rows`: is it shared, and does this block own it?
+    """For each key sent by `key_rows`: is it shared, does this block own it, how many blocks hold it?
 
     A key is shared if it occurs twice or more in all; one block owns each key.
+    spread is the whole part of the binary logarithm of the number of blocks.
     """
     return keys.groupBy("kind", "bucket").applyInArrow(_compare, BIT_SCHEMA)
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and which of them occur more than once."""
+    found, counts = np.unique(keys, return_counts=True)
+    return found, counts > 1
+
+
 @dataclass
 class Answers:
     """The bits that came back to a block, in the order in which its keys were sent."""
@@ -145,12 +155,16 @@ class Answers:
     table: pa.Table
 
     def __post_init__(self):
-        self.rows = sorted(self.table.to_pylist(), key=lambda r: r["bucket"])
+        self.rows = sorted(self.table.to_pylist(), key=lambda r: r["bucket"]) if "bucket" in self.table.column_names else []
 
     def get(self, kind: str, what: str = "shared") -> np.ndarray:
         parts = [np.unpackbits(np.frombuffer(r[what], np.uint8), count=r["n"]) for r in self.rows if r["kind"] == kind]
         return np.concatenate([np.zeros(0, np.uint8), *parts]).astype(bool)
 
+    def spread(self, kind: str) -> np.ndarray:
+        parts = [np.frombuffer(r["spread"] or bytes(r["n"]), np.uint8) for r in self.rows if r["kind"] == kind]
+        return np.concatenate([np.zeros(0, np.uint8), *parts])
+
 
 def with_answers(blocks: DataFrame, answers: DataFrame, f: Callable[[Block, Answers], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Hand each block its answers; f yields the rows that result."""

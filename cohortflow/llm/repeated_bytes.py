@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.llm.blocks import KEY_SCHEMA, Answers, Block, blocks_of, bucket_count, compare_keys, key_rows, to_blocks, with_answers
+from cohortflow.llm.blocks import KEY_SCHEMA, Answers, Block, blocks_of, bucket_count, compare_keys, distinct, key_rows, to_blocks, with_answers
 from cohortflow.llm.hashing import room, running_hash, span_hash
 from cohortflow.llm.storage import read_table, stored
 
@@ -65,11 +65,6 @@ def _samples(block: Block, running: np.ndarray, length: int) -> tuple[np.ndarray
     return at, span_hash(running, at, at + context)
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, counts = np.unique(keys, return_counts=True)
-    return found, counts > 1
-
-
 def _text_keys(block: Block, running: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Documents of at least the length, and the fingerprints of their whole texts."""
     long = np.flatnonzero(block.lengths >= length)
@@ -108,8 +103,8 @@ def _first_keys(batches: Iterator[pa.RecordBatch], length: int, buckets: int) ->
     for batch in batches:
         for block in blocks_of(batch):
             running = running_hash(block.data)
-            yield from key_rows(block.number, "context", *_distinct(_samples(block, running, length)[1]), buckets, width=5)
-            yield from key_rows(block.number, "text", *_distinct(_text_keys(block, running, length)[1]), buckets)
+            yield from key_rows(block.number, "context", *distinct(_samples(block, running, length)[1]), buckets, width=5)
+            yield from key_rows(block.number, "text", *distinct(_text_keys(block, running, length)[1]), buckets)
 
 
 def _suffix_keys(block: Block, answers: Answers, length: int, buckets: int) -> Iterator[pa.RecordBatch]:
