@@ -55,25 +55,34 @@ class Block:
         return np.diff(self.bounds)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """Cut rows of (id, text) into blocks on the way; a null text becomes an empty one."""
     number = TaskContext.get().partitionId() << 32
-    pack = zstandard.ZstdCompressor(level=5).compress
     for batch in batches:
         text = pc.fill_null(batch.column(1), "").cast(pa.large_binary())
-        lengths = pc.binary_length(text).to_numpy(zero_copy_only=False)
+        lengths = pc.binary_length(text).to_numpy(zero_copy_only=False).astype(np.int64)
         group = (np.cumsum(lengths) - lengths) // BLOCK_BYTES
         cuts = [*np.flatnonzero(np.diff(group, prepend=-1)), len(lengths)] if len(lengths) else []
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            data = b"".join(text[a:b].to_pylist())
-            row = [[number], [len(data)], [batch.column(0)[a:b].to_pylist()], [lengths[a:b].tolist()], [pack(data)]]
-            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(row, _BLOCKS, strict=True)], schema=_BLOCKS)
+            data = np.frombuffer(b"".join(text[a:b].to_pylist()), np.uint8)
+            yield Block(number, batch.column(0)[a:b].to_pylist(), data, np.concatenate([[0], np.cumsum(lengths[a:b])]))
             number += 1
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pack = zstandard.ZstdCompressor(level=5).compress
+    for block in read_blocks(batches):
+        row = [[block.number], [len(block.data)], [block.ids], [block.lengths.tolist()], [pack(block.data)]]
+        yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(row, _BLOCKS, strict=True)], schema=_BLOCKS)
+
+
+def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    return docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
+
+
 def to_blocks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Store documents as a table of blocks; a null text becomes an empty one."""
-    pairs = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
-    return stored(pairs.mapInArrow(_cut, BLOCK_SCHEMA))
+    return stored(id_and_text(docs, id_column, text_column).mapInArrow(_cut, BLOCK_SCHEMA))
 
 
 def blocks_of(table: pa.Table | pa.RecordBatch) -> Iterator[Block]:

@@ -61,14 +61,15 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def find_words(data: np.ndarray, bounds: np.ndarray, of: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word, and the number of words before each document.
 
-    A word is a run of bytes other than `SEPARATORS` within one document;
-    bounds are the documents' first bytes, then the end.
+    A word is a run of bytes other than `SEPARATORS` within one document, or of
+    those that the 256 flags `of` select; bounds are the documents' first bytes,
+    then the end.
     """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = of[data]
     first = np.zeros(len(data) + 1, bool)
     first[bounds] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | first))
