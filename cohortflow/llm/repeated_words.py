@@ -50,7 +50,7 @@ class _Passages:
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
         self.begin = at[first]
         self.end = at[np.concatenate([first[1:], [len(at)]]) - 1] if len(first) else at
-        self.keys = grams[anchor[first]] if len(first) else np.zeros(0, np.uint64)
+        self.keys = mix(grams[anchor[first]]) if len(first) else np.zeros(0, np.uint64)
         self.long = np.flatnonzero(self.lengths >= window)
         self.texts = span_hash(self.running, self.bounds[self.long], self.bounds[self.long + 1]) ^ self.lengths[self.long].astype(np.uint64)
 
@@ -196,7 +196,7 @@ def _kept(block: Block, answers: Answers, window: int, shards: int, digest: bool
 
 def _apply(docs: DataFrame, window: int, digest: bool, schema: str) -> DataFrame:
     blocks = to_blocks(docs)
-    buckets, shards = bucket_count(blocks, 0.02), bucket_count(blocks, 0.25)
+    buckets, shards = bucket_count(blocks, 0.02), bucket_count(blocks, 1.0)
     first = stored(compare_keys(blocks.mapInArrow(lambda batches: _first_keys(batches, window, buckets), KEY_SCHEMA)))
     passages = with_answers(blocks, first, lambda b, a: _send(b, a, window, shards), PASSAGE_SCHEMA)
     found = passages.groupBy("bucket").applyInArrow(lambda table: _search(table, window), BIT_SCHEMA)
