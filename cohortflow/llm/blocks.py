@@ -69,6 +69,20 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             number += 1
 
 
+def keep_documents(docs: DataFrame, keep: Callable[[Block], np.ndarray]) -> DataFrame:
+    """The rows of docs whose column text passes; keep gets blocks with the rows' numbers as ids."""
+    text = docs.columns.index("text")
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.RecordBatch.from_arrays([pa.array(np.arange(len(batch))), batch.column(text)], names=["row", "text"])
+            passed = [keep(block) for block in read_blocks(iter([rows]))]
+            if passed:
+                yield batch.filter(pa.array(np.concatenate(passed)))
+
+    return docs.mapInArrow(each, docs.schema)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pack = zstandard.ZstdCompressor(level=5).compress
     for block in read_blocks(batches):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm.blocks import Block, id_and_text, read_blocks
+from cohortflow.llm.blocks import Block, id_and_text, keep_documents, read_blocks
 from cohortflow.llm.hashing import find_words, lower_ascii, mix, running_hash, span_hash, word_hashes
 from cohortflow.llm.storage import read_table
 
@@ -76,25 +76,55 @@ def partitions(items: Block, words: int, percent: int) -> list[Partition]:
     return [Partition(n, group, percent) for (n, _), group in sorted(groups.items())]
 
 
+def _found(block: Block, sought: list[Partition], percent: int) -> Iterator[tuple]:
+    """Each document's number in the block, with an item it contains and how much of it."""
+    shingles, kept = _Shingles(block), {}
+    for part in sought:
+        if part.words not in kept:
+            kept[part.words] = shingles.of(part.words)
+        hashes, document = kept[part.words]
+        for i, j in part.candidates(hashes, document).tolist():
+            item_id, own = part.items[j]
+            theirs = hashes[np.searchsorted(document, i) : np.searchsorted(document, i, side="right")]
+            shared = int(np.isin(own, theirs).sum())
+            if 100 * shared >= percent * len(own):
+                yield i, item_id, len(own), shared, shared / len(own)
+
+
 def _search(batches: Iterator[pa.RecordBatch], sought: list[Partition], percent: int) -> Iterator[pa.RecordBatch]:
     for block in read_blocks(batches):
-        shingles, rows, kept = _Shingles(block), [], {}
-        for part in sought:
-            if part.words not in kept:
-                kept[part.words] = shingles.of(part.words)
-            hashes, document = kept[part.words]
-            for i, j in part.candidates(hashes, document).tolist():
-                item_id, own = part.items[j]
-                theirs = hashes[np.searchsorted(document, i) : np.searchsorted(document, i, side="right")]
-                shared = int(np.isin(own, theirs).sum())
-                if 100 * shared >= percent * len(own):
-                    rows.append((block.ids[i], item_id, len(own), shared, shared / len(own)))
+        rows = [(block.ids[i], *found) for i, *found in _found(block, sought, percent)]
         if rows:
             types = [pa.int64()] * 4 + [pa.float64()]
             names = ["doc_id", "item_id", "item_shingles", "shared_shingles", "containment"]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
 
+def _passes(items: DataFrame, words: int, percent: int) -> Iterator[list[Partition]]:
+    items = id_and_text(items, "item_id").toDF("item_id", "text").where("text is not null")
+    size = items.agg(F.sum(F.length(F.encode("text", "UTF-8")))).first()[0] or 0
+    passes = 1 + 2 * size // PASS_BYTES if size > PASS_BYTES else 1
+    for i in range(passes):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect()
+        texts = [r.text.encode() for r in rows]
+        bounds = np.concatenate([[0], np.cumsum([len(x) for x in texts], dtype=np.int64)])
+        yield partitions(Block(0, [r.item_id for r in rows], np.frombuffer(b"".join(texts), np.uint8), bounds), words, percent)
+
+
+def without_items(docs: DataFrame, items: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """The documents that contain none of the items, with all their columns; see `contained_items`."""
+    for sought in _passes(items, words, percent):
+        sent = docs.sparkSession.sparkContext.broadcast(sought)
+
+        def keep(block: Block, sent=sent) -> np.ndarray:
+            clean = np.ones(len(block.ids), bool)
+            clean[[i for i, *_ in _found(block, sent.value, percent)]] = False
+            return clean
+
+        docs = keep_documents(docs, keep)
+    return docs
+
+
 def contained_items(docs: DataFrame, items: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Find each document that has at least `percent` in a hundred of a test item's shingles.
 
@@ -107,14 +137,8 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = SHINGLE_WORD
     `PASS_BYTES` holds are sent to all executors at a time, and each pass reads
     the documents once.
     """
-    items = id_and_text(items, "item_id").toDF("item_id", "text").where("text is not null")
-    size = items.agg(F.sum(F.length(F.encode("text", "UTF-8")))).first()[0] or 0
-    passes, found = 1 + 2 * size // PASS_BYTES if size > PASS_BYTES else 1, []
-    for i in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect()
-        texts = [r.text.encode() for r in rows]
-        bounds = np.concatenate([[0], np.cumsum([len(x) for x in texts], dtype=np.int64)])
-        sought = partitions(Block(0, [r.item_id for r in rows], np.frombuffer(b"".join(texts), np.uint8), bounds), words, percent)
+    found = []
+    for sought in _passes(items, words, percent):
         sent = docs.sparkSession.sparkContext.broadcast(sought)
         found.append(id_and_text(docs).mapInArrow(lambda batches, sent=sent: _search(batches, sent.value, percent), RESULT_SCHEMA))
     out = found[0]
