@@ -1,12 +1,13 @@
 """Personal data: strict spans equal the patterns as written, and trees add likely ones. All data here are made up."""
 
+import hashlib
 import re
 
 import numpy as np
 import pytest
 
 from cohortflow.llm.boosting import BoostedTrees
-from cohortflow.llm.personal_data import find_personal_data, learn_personal_data, luhn, redact_personal_data, strict_spans
+from cohortflow.llm.personal_data import find_personal_data, learn_personal_data, luhn, personal_data_job, redact_personal_data, strict_spans
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -62,3 +63,13 @@ def test_trees_learn_what_one_cut_cannot():
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
     scores = BoostedTrees(trees=60).fit(x, y).score(x)
     assert ((scores > 0.5) == y).mean() > 0.9
+
+
+def test_corpus_counts(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    for r in personal_data_job(spark, folder).collect():
+        want = by_patterns(texts[r.doc_id])
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == kind for *_, k in want) for kind in PATTERNS]
+        joined = [f"{k}:{a}:{b}" for a, b, k in want]
+        assert r.base_sha256 == hashlib.sha256(",".join(joined).encode()).hexdigest() and set(joined) <= {*r.spans.split(","), ""}
