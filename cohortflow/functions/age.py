@@ -36,16 +36,15 @@ def age_years(birth: Column | str, as_of: dt.date | str | None = None) -> Column
 
     The calendar dates are compared as ``yyyymmdd`` integers: a birthday on
     ``as_of`` counts as completed, and a 29 February birth completes its year
-    on 1 March in common years. The difference is truncated toward zero, so a
-    birth less than a year in the future gives 0 and later ones are negative.
-    NULL births give NULL.
+    on 1 March in common years. The difference is rounded down, so every birth
+    in the future gives a negative age. NULL births give NULL.
     """
     day = as_date(as_of)
     birth = F.col(birth) if isinstance(birth, str) else birth
     diff = F.lit(day.year * 10000 + day.month * 100 + day.day) - _yyyymmdd(birth)
     # diff is an integer well inside 2**53, so the double quotient is exact
-    # enough for the cast (which truncates toward zero) to be right.
-    return (diff / F.lit(10000)).cast("int")
+    # enough for the floor to be right.
+    return F.floor(diff / F.lit(10000)).cast("int")
 
 
 def age_group(age: Column | str) -> Column:

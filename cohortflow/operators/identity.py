@@ -80,14 +80,14 @@ def connected_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     # the links are read by every round: compute them once
     links = links.checkpoint()
     labels = links.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    total = labels.agg(F.sum("label")).first()[0]
+    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     while total is not None:
         per_key = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
         labels = (
             links.join(per_key, "key").groupBy("id").agg(F.min("kl").alias("label")).checkpoint()
         )
         # labels only decrease, so an unchanged sum means nothing moved
-        new_total = labels.agg(F.sum("label")).first()[0]
+        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         if new_total == total:
             break
         total = new_total

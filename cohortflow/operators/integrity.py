@@ -285,8 +285,9 @@ def validate_and_load(
     report = dataset.read("validation_report")
     failed = report.where(F.col("violating_rows") > 0).limit(1).count() > 0
     if not failed:
-        dataset.write("patients", patients)
-        dataset.write("vitals", vitals)
+        with dataset.together():
+            dataset.write("patients", patients)
+            dataset.write("vitals", vitals)
     return report.withColumn("published", F.lit(not failed))
 
 

@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +21,8 @@ from cohortflow.functions.time import ntz
 from cohortflow.sources.dataset import Dataset, new_run_root
 from cohortflow.sources.tables import read_table
 
-# Key batches at most this large are also pushed to the scan as an IN list.
-PUSHED_KEYS_LIMIT = 10_000
+# Key ranges that are pushed to the scan for a batch of keys.
+PUSHED_RANGES = 64
 
 
 def store_by_key(dataset: Dataset, name: str, df: DataFrame, key: str, files: int | None = None) -> None:
@@ -32,18 +35,16 @@ def store_by_key(dataset: Dataset, name: str, df: DataFrame, key: str, files: in
 def rows_for_keys(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """Rows of ``table`` whose ``key`` equals one of ``keys`` exactly.
 
-    The key range (two scalars) is always pushed to the scan; a small batch of
-    keys is pushed as an IN list as well. The semi join keeps the answer exact
-    whatever was pushed, and repeated table rows are all kept.
+    The keys are cut into at most ``PUSHED_RANGES`` ranges, whose bounds are
+    pushed to the scan, so files and row groups between them are skipped. The
+    semi join makes the answer exact, and repeated table rows are all kept.
     """
     keys = keys.where(F.col(key).isNotNull()).select(key).distinct()
-    bounds = keys.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if bounds["n"] == 0:
+    ranges = keys.repartitionByRange(PUSHED_RANGES, key).groupBy(F.spark_partition_id()).agg(F.min(key).alias("lo"), F.max(key).alias("hi")).collect()
+    if not ranges:
         return table.limit(0)
-    pushed = table.where(F.col(key).between(bounds["lo"], bounds["hi"]))
-    if bounds["n"] <= PUSHED_KEYS_LIMIT:
-        values = [r[0] for r in keys.collect()]
-        pushed = pushed.where(F.col(key).isin(values))
+    pushed = table.where(F.col(key).between(min(r["lo"] for r in ranges), max(r["hi"] for r in ranges)))
+    pushed = pushed.where(reduce(or_, [F.col(key).between(r["lo"], r["hi"]) for r in ranges]))
     return pushed.join(keys, key, "left_semi").select(*table.columns)
 
 

@@ -187,45 +187,24 @@ def vitals_by_state(patients: DataFrame, vitals: DataFrame) -> DataFrame:
 
 
 def approx_unique_patients_by_age_group(
-    patients: DataFrame,
-    vitals: DataFrame,
-    as_of: dt.date | str | None = None,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
+    patients: DataFrame, vitals: DataFrame, as_of: dt.date | str | None = None
 ) -> DataFrame:
     """Exact readings and an approximate distinct-patient count per age group.
 
-    Distinct patients are estimated with HyperLogLog++ sketches, which merge
+    Distinct patients are estimated with HyperLogLog sketches, which merge
     map-side and never grow with the data, so no shuffle of (group, patient)
-    pairs is needed. The per-group result (one row per age group, at most
-    five) is taken to the Spark driver; groups whose estimate is below
-    ``exact_below`` are then recounted exactly in a second job over those
-    groups only, which is skipped when every group is large.
+    pairs is needed. The sketches count small groups exactly; large ones are
+    within about 1%.
     """
-    spark = vitals.sparkSession
     per_key = vitals.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_readings"))
     register = patients.where(F.col("patient_id").isNotNull()).select(
         "patient_id", age_group(age_years("date_of_birth", as_of)).alias("age_group")
     )
-    pairs = register.join(per_key, "patient_id", "inner")
-    approx = pairs.groupBy("age_group").agg(
+    per_group = register.join(per_key, "patient_id", "inner").groupBy("age_group").agg(
         F.sum("_readings").alias("total_readings"),
-        F.approx_count_distinct("patient_id", rsd).alias("_estimate"),
-    ).collect()
-    small = [r["age_group"] for r in approx if r["_estimate"] < exact_below]
-    exact = {}
-    if small:
-        recount = (
-            pairs.where(F.col("age_group").isin(small))
-            .groupBy("age_group")
-            .agg(F.count_distinct("patient_id").alias("n"))
-        )
-        exact = {r["age_group"]: r["n"] for r in recount.collect()}
-    result = [
-        (r["age_group"], r["total_readings"], exact.get(r["age_group"], r["_estimate"])) for r in approx
-    ]
-    schema = "age_group string, total_readings bigint, approx_unique_patients bigint"
-    return spark.createDataFrame(result, schema).orderBy(group_rank("age_group"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", 14)).alias("approx_unique_patients"),
+    )
+    return per_group.orderBy(group_rank("age_group"))
 
 
 def pulse_quantiles_by_age_group(
@@ -368,8 +347,8 @@ WITH p AS (
          CASE WHEN age < 18 THEN '0-17' WHEN age < 35 THEN '18-34'
               WHEN age < 50 THEN '35-49' WHEN age < 65 THEN '50-64' ELSE '65+' END AS age_group
   FROM (SELECT patient_id,
-               (20250228 - (year(date_of_birth) * 10000 + month(date_of_birth) * 100
-                            + day(date_of_birth))) // 10000 AS age
+               floor((20250228 - (year(date_of_birth) * 10000 + month(date_of_birth) * 100
+                            + day(date_of_birth))) / 10000)::INT AS age
         FROM patients WHERE patient_id IS NOT NULL)
 ), j AS (
   SELECT p.age_group, p.patient_id, v.pulse_rate FROM p JOIN vitals v ON p.patient_id = v.patient_id
@@ -398,8 +377,8 @@ def _duck_age_groups(extra: str = "") -> str:
       SELECT patient_id{extra},
              CASE WHEN age < 18 THEN '0-17' WHEN age < 35 THEN '18-34'
                   WHEN age < 50 THEN '35-49' WHEN age < 65 THEN '50-64' ELSE '65+' END AS age_group
-      FROM (SELECT *, (20250228 - (year(date_of_birth) * 10000 + month(date_of_birth) * 100
-                                    + day(date_of_birth))) // 10000 AS age
+      FROM (SELECT *, floor((20250228 - (year(date_of_birth) * 10000 + month(date_of_birth) * 100
+                                    + day(date_of_birth))) / 10000)::INT AS age
             FROM patients WHERE patient_id IS NOT NULL)
     )"""
 
@@ -468,13 +447,13 @@ SELECT age_group, count(DISTINCT id)::BIGINT AS patients,
 FROM (SELECT id, patient_id,
              CASE WHEN age < 18 THEN '0-17' WHEN age < 35 THEN '18-34'
                   WHEN age < 50 THEN '35-49' WHEN age < 65 THEN '50-64' ELSE '65+' END AS age_group
-      FROM (SELECT *, (20250228 - (year(date_of_birth) * 10000 + month(date_of_birth) * 100
-                                    + day(date_of_birth))) // 10000 AS age FROM patients))
+      FROM (SELECT *, floor((20250228 - (year(date_of_birth) * 10000 + month(date_of_birth) * 100
+                                    + day(date_of_birth))) / 10000)::INT AS age FROM patients))
 GROUP BY 1
 """
 
 _DUCK_AGE = (
-    "(20250228 - (year(date_of_birth) * 10000 + month(date_of_birth) * 100 + day(date_of_birth))) // 10000"
+    "floor((20250228 - (year(date_of_birth) * 10000 + month(date_of_birth) * 100 + day(date_of_birth))) / 10000)::INT"
 )
 _DUCK_GROUP = (
     "CASE WHEN age < 18 THEN '0-17' WHEN age < 35 THEN '18-34' WHEN age < 50 THEN '35-49' "

@@ -23,15 +23,16 @@ def run_elt(
 
     ``as_of`` is the date ages are taken at; ``"today"`` reads the run clock
     once, as the source database's ``CURRENT_DATE`` would. The view is
-    computed from the new replica, not from the source. Any
-    failure raises before the view step, so readers keep the previous replica
-    version and view. Returns the rows loaded per table and the view as read
+    computed from the new replica, not from the source. Tables
+    and view become visible together: after a failure at any point, readers keep
+    the previous replica and view. Returns the rows loaded per table and the view as read
     back.
     """
     if as_of == "today":
         as_of = run_clock()[0]
-    loaded = replicate_tables(dataset, select_tables(spark, source, CLINICAL_TABLES))
-    view = refresh_pulse_view(dataset, dataset.read("patients"), dataset.read("vitals"), as_of)
+    with dataset.together():
+        loaded = replicate_tables(dataset, select_tables(spark, source, CLINICAL_TABLES))
+        view = refresh_pulse_view(dataset, dataset.read("patients"), dataset.read("vitals"), as_of)
     return loaded, view
 
 
@@ -61,8 +62,8 @@ PULSE_BY_AGE_GROUP_STATEMENTS = (
            CASE WHEN age < 18 THEN '0-17' WHEN age < 35 THEN '18-34'
                 WHEN age < 50 THEN '35-49' WHEN age < 65 THEN '50-64' ELSE '65+' END AS age_group
     FROM (SELECT patient_id,
-                 CAST((20250228 - (year(date_of_birth) * 10000 + month(date_of_birth) * 100
-                                   + day(date_of_birth))) DIV 10000 AS INT) AS age
+                 CAST(floor((20250228 - (year(date_of_birth) * 10000 + month(date_of_birth) * 100
+                                   + day(date_of_birth))) / 10000) AS INT) AS age
           FROM patients WHERE patient_id IS NOT NULL)
     """,
     """

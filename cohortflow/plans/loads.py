@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.functions.means import rounded_mean
+from cohortflow.functions.time import micros
 from cohortflow.operators.changes import PATIENT_COLUMNS, latest_per_key
 from cohortflow.sources.dataset import Dataset, new_run_root
 from cohortflow.sources.tables import read_table
@@ -47,10 +48,12 @@ def replicate_tables(
     """Copy each table unchanged into the dataset under its own name.
 
     ``replace`` (the default) makes each copy equal the source, so a rerun
-    never doubles rows; ``append`` adds the source rows to the copy. Returns
-    the rows written per table, counted on the write.
+    never doubles rows; ``append`` adds the source rows to the copy. The copies
+    become visible together, or none does. Returns the rows written per table,
+    counted on the write.
     """
-    return {name: _observed_write(dataset, name, df, mode) for name, df in tables.items()}
+    with dataset.together():
+        return {name: _observed_write(dataset, name, df, mode) for name, df in tables.items()}
 
 
 def rows_report(spark: SparkSession, counts: Mapping[str, int], column: str) -> DataFrame:
@@ -96,11 +99,12 @@ def reconcile(source: DataFrame, copy: DataFrame, table_name: str) -> DataFrame:
         copy.select(*cols, F.lit(0).alias("_s"), F.lit(1).alias("_c"))
     )
     per_row = tagged.groupBy(*cols).agg(F.sum("_s").alias("s"), F.sum("_c").alias("c"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
     return per_row.agg(
-        F.sum("s").cast("long").alias("source_rows"),
-        F.sum("c").cast("long").alias("copy_rows"),
-        F.sum(F.greatest(F.col("s") - F.col("c"), F.lit(0))).cast("long").alias("missing_rows"),
-        F.sum(F.greatest(F.col("c") - F.col("s"), F.lit(0))).cast("long").alias("extra_rows"),
+        total("s").alias("source_rows"),
+        total("c").alias("copy_rows"),
+        total(F.greatest(F.col("s") - F.col("c"), F.lit(0))).alias("missing_rows"),
+        total(F.greatest(F.col("c") - F.col("s"), F.lit(0))).alias("extra_rows"),
     ).select(F.lit(table_name).alias("table_name"), "*")
 
 
@@ -186,7 +190,7 @@ def load_retry_report(runs: DataFrame) -> DataFrame:
         F.count_if(F.col("runs") > 1).alias("retried_loads"),
         F.count_if(~F.col("succeeded")).alias("unfinished_loads"),
     )
-    run_us = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ended_at"))
+    run_us = micros(F.col("ended_at")) - micros(F.col("started_at"))
     per_run = runs.groupBy("table_name").agg(
         F.count_if(F.col("status") == "failed").alias("failed_runs"),
         F.sum(F.when(F.col("status") == "succeeded", F.col("rows_written"))).alias("rows_written"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.means import round_half_away
+from cohortflow.functions.time import micros
 from cohortflow.sources.tables import read_table
 
 
@@ -62,7 +63,7 @@ def latest_vitals_per_patient(vitals: DataFrame) -> DataFrame:
 
 def late_readings(vitals: DataFrame, threshold_hours: float = 24) -> DataFrame:
     """Readings that arrived more than ``threshold_hours`` after being recorded."""
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("recorded_at"), F.col("created_at"))
+    lag_us = micros(F.col("created_at")) - micros(F.col("recorded_at"))
     late = vitals.where(
         F.col("created_at").isNotNull() & (lag_us > F.lit(int(threshold_hours * 3_600_000_000)))
     )

@@ -97,19 +97,15 @@ def generate_vitals_job(spark: SparkSession, source: str) -> DataFrame:
     return generate_vitals(read_table(spark, source, "patients"))
 
 
-# Value lists of the synthetic register, as the sample data of the source
-# system draws them: genders, ethnicities, races, cities and states.
-GENDERS = ("Male", "Female", "Non-binary")
-ETHNICITIES = ("Hispanic or Latino", "Not Hispanic or Latino", "Unknown")
-RACES = (
-    "White",
-    "Black or African American",
-    "Asian",
-    "American Indian or Alaska Native",
-    "Native Hawaiian or Other Pacific Islander",
-)
-CITIES = ("Anytown", "Springfield", "Metropolis", "Gotham", "Star City")
-STATES = ("CA", "NY", "TX", "FL", "IL")
+# Invented values of the synthetic register. Places and insurers don't exist.
+GENDERS = ("f", "m", "x")
+ETHNICITIES = ("group A", "group B", "not stated")
+RACES = ("category 1", "category 2", "category 3", "several", "not stated")
+CITIES = ("Alderbrook", "Cinder Falls", "Marlow Point", "Norrin", "Quillhaven", "Tamsin Bay")
+STATES = ("WA", "OR", "MN", "VT", "NM", "GA", "OH")
+FAMILY_NAMES = ("Abbatel", "Brisco", "Dunmarrow", "Ferrand", "Holloway", "Okonwe", "Petrak", "Sandoral", "Thorsby", "Wexley")
+GIVEN_NAMES = ("Ada", "Bruno", "Celia", "Dario", "Edda", "Femi", "Ines", "Jonas", "Mirela", "Tomas")
+INSURERS = ("Harbor Mutual", "Northlight Health", "Juniper Care", "Self-paid")
 
 
 def pick(values: tuple[str, ...], u: Column) -> Column:
@@ -124,7 +120,7 @@ def generate_patients(
     """One synthetic registration per distinct ``id`` of ``ids``.
 
     Keys are ``P`` and at least six digits of the id (never truncated, so
-    ids past a million stay distinct); names follow the id; birth dates lie
+    ids past a million stay distinct); last names end with the id; birth dates lie
     0 to ``max_age_days`` - 1 days before ``as_of``; the audit times are the
     midnight of ``as_of``. Draws hash the seed and the id, so the rows do not
     depend on partitioning.
@@ -137,12 +133,11 @@ def generate_patients(
         F.lit(day.isoformat()).cast("date"), pick_int(uniform(seed, "birth", key), 0, max_age_days - 1)
     )
     zip_code = F.format_string("%05d", pick_int(uniform(seed, "zip", key), 10000, 99999))
-    insurer = F.concat(F.lit("InsuranceCo "), F.char(pick_int(uniform(seed, "insurer", key), 65, 69)))
     return people.select(
         F.col("id").cast("long").alias("id"),
         F.format_string("P%06d", key).alias("patient_id"),
-        F.concat(F.lit("LastName"), key.cast("string")).alias("last_name"),
-        F.concat(F.lit("FirstName"), key.cast("string")).alias("first_name"),
+        F.concat_ws("-", pick(FAMILY_NAMES, uniform(seed, "family", key)), key).alias("last_name"),
+        pick(GIVEN_NAMES, uniform(seed, "given", key)).alias("first_name"),
         pick(GENDERS, uniform(seed, "gender", key)).alias("gender"),
         born.alias("date_of_birth"),
         pick(ETHNICITIES, uniform(seed, "ethnicity", key)).alias("ethnicity"),
@@ -150,7 +145,7 @@ def generate_patients(
         pick(CITIES, uniform(seed, "city", key)).alias("city"),
         pick(STATES, uniform(seed, "state", key)).alias("state"),
         zip_code.alias("zip_code"),
-        insurer.alias("insurance_provider"),
+        pick(INSURERS, uniform(seed, "insurer", key)).alias("insurance_provider"),
         midnight.alias("created_at"),
         midnight.alias("modified_at"),
     )

@@ -69,11 +69,10 @@ def export_json(df: DataFrame, path: str) -> DataFrame:
 
 
 def refresh_pulse_view_job(spark: SparkSession, source: str) -> DataFrame:
-    """Drop the pulse view if present, then store and return a fresh result."""
+    """Store a fresh result of the pulse view and return it; readers keep the old one until then."""
     patients = read_table(spark, source, "patients")
     vitals = read_table(spark, source, "vitals")
     dataset = Dataset(spark, new_run_root(spark, "refresh_pulse_view"))
-    drop_view(dataset, PULSE_VIEW)
     return refresh_pulse_view(dataset, patients, vitals)
 
 

@@ -4,7 +4,8 @@ Every write of a table goes to a new folder ``<root>/<table>/v<NNNNNN>``
 whose rows are in ``data/``. Spark's job commit writes ``data/_SUCCESS``
 last, and readers only consider committed versions, so a reader sees either
 the previous table or the new one, never a mix, and a failed write leaves
-the old table in place. Overwriting a path while reading from it would
+the old table in place. Versions written together carry the mark of their run
+and count once the run's commit file exists. Overwriting a path while reading from it would
 destroy the data; writing a new version never does. An append is a version
 marked ``_APPEND`` whose rows add to the versions before it; a drop is a
 version holding only a ``_DROPPED`` marker; a widened schema is stored as
@@ -21,6 +22,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +33,8 @@ _SUCCESS = "_SUCCESS"
 _DROPPED = "_DROPPED"
 _APPEND = "_APPEND"
 _SCHEMA = "_schema.json"
+_RUN = "_RUN-"
+_RUNS = "_runs"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -121,6 +126,24 @@ class Dataset:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark, self.root)
+        self._run: str | None = None
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Make all tables written in the block visible at once, or none if it fails.
+
+        Within the block, this object already reads the new versions. A block
+        inside another one belongs to it.
+        """
+        if self._run:
+            yield
+            return
+        self._run = uuid.uuid4().hex
+        try:
+            yield
+            self.fs.touch(f"{self.root}/{_RUNS}/{self._run}")
+        finally:
+            self._run = None
 
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -133,6 +156,8 @@ class Dataset:
         last = int(versions[-1][1:]) if versions else 0
         folder = f"{self._table_dir(name)}/v{last + 1:06d}"
         self.fs.mkdirs(folder)
+        if self._run:
+            self.fs.touch(f"{folder}/{_RUN}{self._run}")
         return folder
 
     def segments(self, name: str) -> tuple[list[str], str | None]:
@@ -142,6 +167,9 @@ class Dataset:
         for version in reversed(self._versions(name)):
             folder = f"{self._table_dir(name)}/{version}"
             marks = set(self.fs.children(folder))
+            run = next((m.removeprefix(_RUN) for m in marks if m.startswith(_RUN)), self._run)
+            if run != self._run and not self.fs.exists(f"{self.root}/{_RUNS}/{run}"):
+                continue
             if _DROPPED in marks:
                 break
             if _SUCCESS not in set(self.fs.children(f"{folder}/data")):

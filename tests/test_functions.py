@@ -17,7 +17,7 @@ def python_age(birth: dt.date, as_of: dt.date) -> int:
     diff = (as_of.year * 10000 + as_of.month * 100 + as_of.day) - (
         birth.year * 10000 + birth.month * 100 + birth.day
     )
-    return int(diff / 10000) if diff >= 0 else -int(-diff / 10000)
+    return diff // 10000
 
 
 def test_age_edge_cases(spark):
@@ -26,13 +26,13 @@ def test_age_edge_cases(spark):
         dt.date(1960, 2, 29),  # leap-day birth: 64 until 1 March
         dt.date(2007, 2, 28),  # birthday on the run date counts
         dt.date(2007, 3, 1),
-        dt.date(2025, 5, 1),  # future birth within a year: 0
-        dt.date(2027, 1, 1),  # future birth beyond a year: negative
+        dt.date(2025, 5, 1),  # future births are negative
+        dt.date(2027, 1, 1),
         None,
     ]
     df = spark.createDataFrame([(b,) for b in births], "b date")
     out = df.select(age_years("b", as_of).alias("a"), age_group(age_years("b", as_of)).alias("g")).collect()
-    assert [r.a for r in out] == [64, 18, 17, 0, -1, None]
+    assert [r.a for r in out] == [64, 18, 17, -1, -2, None]
     assert [r.g for r in out] == ["50-64", "18-34", "0-17", "0-17", "0-17", "65+"]
     after = spark.createDataFrame([(dt.date(1960, 2, 29),)], "b date").select(
         age_years("b", dt.date(2025, 3, 1))

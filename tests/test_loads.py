@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import rows
-from cohortflow.plans import elt, loads, views
+from cohortflow.plans import elt, loads, profiles, views
 from cohortflow.plans.cohorts import pulse_rate_by_age_group
 from cohortflow.sources.dataset import Dataset
 from cohortflow.sources.tables import read_table
@@ -72,3 +73,37 @@ def test_sql_transforms_agree_with_the_dataframe_plan(spark, odd, tmp_path):
     loads.replicate_tables(ds, loads.select_tables(spark, odd, loads.CLINICAL_TABLES))
     got = rows(elt.sql_transforms(ds, elt.PULSE_BY_AGE_GROUP_STATEMENTS))
     assert got == rows(pulse_rate_by_age_group(ds.read("patients"), ds.read("vitals")))
+
+
+def test_tables_and_view_are_published_together(spark, sf001, odd, tmp_path, monkeypatch):
+    dataset = Dataset(spark, str(tmp_path))
+    elt.run_elt(spark, odd, dataset)
+    names = ("patients", "vitals", views.PULSE_VIEW)
+    before = [dataset.segments(n) for n in names]
+
+    def fail(*_):
+        raise RuntimeError("made up for the test")
+
+    monkeypatch.setattr(elt, "refresh_pulse_view", fail)
+    with pytest.raises(RuntimeError):
+        elt.run_elt(spark, sf001, dataset)
+    tables = {"patients": read_table(spark, sf001, "patients"), "vitals": read_table(spark, sf001, "vitals").withColumn("id", F.raise_error(F.lit("made up for the test")).cast("long"))}
+    with pytest.raises(Exception, match="made up"):
+        loads.append_load(dataset, tables)
+    assert [dataset.segments(n) for n in names] == before
+
+
+def test_reconcile_counts_empty_tables(spark):
+    empty = spark.createDataFrame([], "id long")
+    assert tuple(loads.reconcile(empty, empty, "t").first()) == ("t", 0, 0, 0, 0)
+
+
+def test_late_readings_ignore_daylight_saving(spark):
+    # 02:30 on that day doesn't exist in New York, and is an ordinary time without a zone
+    vitals = spark.sql("SELECT 1L id, 'P1' patient_id, TIMESTAMP_NTZ'2024-03-10 02:30:00' recorded_at, TIMESTAMP_NTZ'2024-03-11 03:00:00' created_at")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [r.lag_seconds for r in profiles.late_readings(vitals).collect()] == [24 * 3600 + 1800]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -165,3 +165,25 @@ def test_epoch_log_writes_each_batch_once(spark, tmp_path):
     assert log.read(schema, before=1).count() == 3
     assert log.read(schema, after=0).count() == 2
     assert log.latest_epoch() == 1
+
+
+def lose_last_commit(spark, checkpoint):
+    """Leave a checkpoint as a crash does between storing a batch's output and recording the batch."""
+    fs = FileSystem(spark, checkpoint)
+    last = max((n for n in fs.children(f"{checkpoint}/commits") if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        fs._fs.delete(fs.path(f"{checkpoint}/commits/{name}"), False)
+
+
+def test_stateful_streams_restart_after_a_crash(spark, odd):
+    patients, vitals = read_table(spark, odd, "patients"), read_table(spark, odd, "vitals")
+    root = tempfile.mkdtemp(prefix="crash-")
+    deliver(vitals, ["created_at", "id"], f"{root}/in/a")
+    runs = {
+        "pulse": lambda: readings.pulse_view_stream(spark, f"{root}/in/*", patients, f"{root}/state", f"{root}/pulse", files_per_batch=2),
+        "daily": lambda: readings.daily_pulse_stream(spark, f"{root}/in/*", f"{root}/days", f"{root}/daily", files_per_batch=2),
+    }
+    for name, run in runs.items():
+        before = rows(run())
+        lose_last_commit(spark, f"{root}/{name}")
+        assert same_multiset(rows(run()), before)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from conftest import rows
-from cohortflow.plans.synthetic import CITIES, GENDERS, generate_patients, generate_vitals
+from cohortflow.plans.synthetic import CITIES, GENDERS, INSURERS, generate_patients, generate_vitals
 from cohortflow.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ def test_patients_values_and_partitioning(spark, sf001):
         F.min("zip_code"), F.max("zip_code"), F.count_distinct("insurance_provider"),
     ).first()
     assert str(stats[1]) <= "2025-02-28" and str(stats[0]) >= "1943-01-01"
-    assert stats[2] == len(GENDERS) and stats[3] == len(CITIES) and stats[6] == 5
+    assert stats[2] == len(GENDERS) and stats[3] == len(CITIES) and stats[6] == len(INSURERS)
     assert "10000" <= stats[4] and stats[5] <= "99999"
 
 
