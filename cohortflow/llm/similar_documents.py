@@ -4,8 +4,10 @@ Each set is hashed into a row of pieces: every shingle belongs to one piece, and
 a piece is the XOR of its shingles' hashes. A shingle that only one of two sets
 has changes one piece, so the number of differing pieces is at most the size of
 the sets' symmetric difference. That size is bounded by the similarity asked
-for, and with one piece more than the bound, similar sets share a piece. Sets
-are compared in bands of similar size, each with its own number of pieces.
+for, and with one piece more than the bound, similar sets share a piece. There
+are some more pieces, so that one of those shared has a shingle in it: pieces
+that are empty in many sets aren't compared. Sets are compared in bands of
+similar size, each with its own number of pieces.
 
 Sets that share pieces meet in groups, where sketches of single bits (the parity
 of the shingles that fall on each) rule out most pairs in the same way; what is
@@ -31,7 +33,7 @@ PERCENT = 80
 #: Shingles that a group compares at once; a larger group is split, and its parts meet in pairs.
 GROUP_SHINGLES = 1_000_000
 #: Bytes that stand for a shingle within a group.
-SHINGLE_BYTES = 6
+SHINGLE_BYTES = 5
 
 _SUMMARY = "doc_id long, n_shingles long, same_set long, row long, block long, keys array<long>"
 _MEMBER = "leader long, low long, high long, doc_id long, shingles binary"
@@ -86,7 +88,9 @@ def piece_keys(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray]
         docs = np.flatnonzero(fits)
         if not len(docs):
             break
-        pieces = (100 - percent) * 2 * (bands[band[docs] + 1] - 1) // (100 + percent) + 1
+        needed = (100 - percent) * 2 * (bands[band[docs] + 1] - 1) // (100 + percent) + 1
+        spare = np.where(needed > 1, 2 + needed // 10, 0)
+        pieces = needed + spare
         begin = np.zeros(len(sets.sizes), np.int64)
         begin[docs] = np.cumsum(pieces) - pieces
         count = np.zeros(len(sets.sizes), np.int64)
@@ -95,12 +99,17 @@ def piece_keys(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray]
         hashes, document = sets.hashes[inside], sets.document[inside]
         piece = ((hashes >> np.uint64(32)) * count[document].astype(np.uint64) >> np.uint64(32)).astype(np.int64) + begin[document]
         first = np.flatnonzero(np.diff(piece, prepend=-1))
-        values = np.zeros(pieces.sum(), np.uint64)
+        values, filled = np.zeros(pieces.sum(), np.uint64), np.zeros(pieces.sum(), bool)
         values[piece[first]] = np.bitwise_xor.reduceat(mix(hashes + np.uint64(1)), first)
+        filled[piece[first]] = True
         owner = np.repeat(docs, pieces)
         number = np.arange(len(values)) - begin[owner]
-        keys.append(mix(values ^ mix((band[owner].astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64) + np.uint64(1))))
-        owners.append(owner)
+        # two sets that both have more empty pieces than there are spare ones may share nothing else
+        empty = np.add.reduceat(~filled, begin[docs], dtype=np.int64)
+        filled |= np.repeat(empty > spare, pieces)
+        key = mix(values ^ mix((band[owner].astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64) + np.uint64(1)))
+        keys.append(key[filled])
+        owners.append(owner[filled])
     return np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, np.int64), *owners])
 
 
@@ -114,7 +123,7 @@ def _first_keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, buc
             sets = ShingleSets(block, words)
             keys, owner = piece_keys(sets, percent)
             usable = _has_id(block)
-            yield from key_rows(block.number, "piece", *distinct(keys[usable[owner]]), buckets, width=6)
+            yield from key_rows(block.number, "piece", *distinct(keys[usable[owner]]), buckets, width=5)
             yield from key_rows(block.number, "set", *distinct(sets.sets[usable & (sets.sizes > 0)]), buckets)
 
 
@@ -192,10 +201,16 @@ def _link(table: pa.Table, percent: int) -> pa.Table:
 
 
 def _groups(summaries: DataFrame) -> DataFrame:
-    """Which sets have to be compared: those that share a piece meet in the group of the piece's first document."""
+    """Which sets have to be compared: those that share a piece meet in the group of the piece's first document.
+
+    Where that document belongs to the group of an earlier one, both groups become one.
+    """
     pieces = summaries.select("doc_id", "n_shingles", "row", "block", F.explode("keys").alias("key"))
     leaders = pieces.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader != last")
     members = stored(pieces.join(leaders.drop("last"), "key").select("leader", "doc_id", "n_shingles", "row", "block").distinct())
+    earlier = members.groupBy(F.col("doc_id").alias("leader")).agg(F.min("leader").alias("first"))
+    merged = members.join(earlier, "leader", "left").withColumn("leader", F.coalesce("first", "leader")).drop("first")
+    members = stored(merged.distinct())
     parts = members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), "parts")
     return (
