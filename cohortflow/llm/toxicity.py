@@ -10,7 +10,6 @@ quoted one less.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -133,38 +132,42 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.nda
     return np.where(keys[at] == wanted, values[at], 0)
 
 
-def learn(blocks: list[tuple[Block, np.ndarray]]) -> Grammar:
-    """Fit the lexicon and the score to blocks of documents with their labels (0 or 1).
+def _different_documents(blocks: list[tuple[Block, np.ndarray]], label: int) -> Iterator[np.ndarray]:
+    """The distinct keys of each document with the label, of copies only the first's.
 
-    Documents are counted by the least hash of their words' pairs, which copies
-    have in common, so that one text copied many times isn't taken for evidence.
+    Copies are told by the least hash of their words' pairs, which most have in
+    common, so that one text copied many times isn't taken for evidence.
     """
-    seen = (set(), set())
-    counts: tuple[Counter, Counter] = (Counter(), Counter())
+    seen = set()
     for block, labels in blocks:
         words = Words(block)
-        for i, label in enumerate(labels.tolist()):
+        for i in np.flatnonzero((labels == label) & (np.diff(words.bounds) > 1)):
             a, b = words.bounds[i], words.bounds[i + 1]
-            if b - a < 2:
-                continue
             whole = words.keys[0][a:b]
             family = int(mix(whole[1:] ^ mix(whole[:-1])).min())
-            if family in seen[label]:
-                continue
-            seen[label].add(family)
-            counts[label].update(np.unique(np.concatenate([x[a:b] for x in words.keys])).tolist())
-    clean, toxic = len(seen[0]) + 1, len(seen[1]) + 1
-    lexicon = []
-    for key, n in sorted(counts[1].items()):
-        other = counts[0][key]
-        weight = np.log((n + 0.5) / toxic) - np.log((other + 0.5) / clean)
-        share = (n + other) / (toxic + clean)
-        ratio = 2 * (n * np.log(n / toxic / share) + (other and other * np.log(other / clean / share)))
-        if key and weight >= LEAST_WEIGHT and ratio >= LEAST_RATIO:
-            lexicon.append((key, weight))
+            if family not in seen:
+                seen.add(family)
+                yield np.unique(np.concatenate([x[a:b] for x in words.keys]))
+
+
+def learn(blocks: list[tuple[Block, np.ndarray]]) -> Grammar:
+    """Fit the lexicon and the score to blocks of documents with their labels (0 or 1)."""
+    toxic = list(_different_documents(blocks, 1))
+    keys, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *toxic]), return_counts=True)
+    keys, count = keys[(count > 2) & (keys > 0)], count[(count > 2) & (keys > 0)]
+    known = np.ones(len(keys))
+    clean = [x[_look_up(keys, known, x) > 0] for x in _different_documents(blocks, 0)]
+    other = np.zeros(len(keys))
+    found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *clean]), return_counts=True)
+    other[np.searchsorted(keys, found)] = n
+    toxic, clean = len(toxic) + 1, len(clean) + 1
+    weight = np.log((count + 0.5) / toxic) - np.log((other + 0.5) / clean)
+    share = (count + other) / (toxic + clean)
+    ratio = 2 * (count * np.log(count / toxic / share) + other * np.log(np.maximum(other, 1) / clean / share))
+    sure = (weight >= LEAST_WEIGHT) & (ratio >= LEAST_RATIO)
     fixed = sorted((int(k), s) for s, listed in SYMBOLS.items() for k in _word_keys(listed))
     out = Grammar(
-        np.array([k for k, _ in lexicon], np.uint64), np.array([w for _, w in lexicon], float),
+        keys[sure], weight[sure],
         np.array([k for k, _ in fixed], np.uint64), np.array([s for _, s in fixed]), np.array([-3.0, 0, 0]),
     )
     if blocks:
