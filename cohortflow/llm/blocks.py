@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm.storage import stored
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Keys that a bucket holds on average.
 BUCKET_KEYS = 3_000_000
 

@@ -53,8 +53,8 @@ class Tokens:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        for a in range(0, len(new), 20_000):
-            found = self.tokenizer.encode_batch([w.decode() for w in new[a : a + 20_000]], add_special_tokens=False)
+        for a in range(0, len(new), 5_000):
+            found = self.tokenizer.encode_batch([w.decode() for w in new[a : a + 5_000]], add_special_tokens=False)
             self.known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(new[a:], found, strict=False))
         return [self.known[w] for w in words]
 
