@@ -69,7 +69,8 @@ def apply_changes(
     but the key); the others keep their stored value. ``overrides`` are
     expressions over the struct columns ``s`` (the stored row) and ``c`` (the
     winning change). A ``D`` removes the key when ``deletes``. Stored rows
-    equal in the key must be copies.
+    equal in the key must be copies. Where ``columns`` hold the ``order``
+    columns, a stored row knows its last change, and an older one has no effect.
     """
     from_change = list(from_change if from_change is not None else [c for c in columns if c != key])
     overrides = overrides or {}
@@ -95,6 +96,9 @@ def apply_changes(
         F.max("_s").alias("s"),
     )
     has_change = F.col("c").isNotNull()
+    if set(order) <= set(columns):
+        last, new = (F.struct(*[F.col(f"{side}.{o}") for o in order]) for side in "sc")
+        has_change &= F.col(f"s.{order[0]}").isNull() | (new > last)
     out = []
     for col in columns:
         if col == key:
@@ -241,6 +245,59 @@ def incremental_vital_rows(changes: DataFrame, mark: dt.datetime | str) -> DataF
     return changes.where(F.col("op").isin("I", "U") & (F.col("changed_at") >= ntz(mark)))
 
 
+# Stored tables ------------------------------------------------------------------
+
+LAST_CHANGE = ("op", *CHANGE_ORDER)
+
+
+class ChangedTable:
+    """A dataset table that change feeds are merged into, load after load.
+
+    Every stored row keeps the operation and the order of its last change, and a
+    deleted row stays as a mark. So changes may come late, repeatedly or in any
+    order: the newest one per id decides, and applying a batch again changes nothing.
+    """
+
+    def __init__(self, dataset: Dataset, name: str):
+        """``name`` is ``patients`` or ``vitals``."""
+        self.dataset, self.name = dataset, name
+        self.stored_as = f"{name}_with_changes"
+        self.columns = PATIENT_COLUMNS if name == "patients" else VITAL_COLUMNS
+
+    def exists(self) -> bool:
+        return self.dataset.exists(self.stored_as)
+
+    def start(self, rows: DataFrame, changes: DataFrame | None = None) -> None:
+        """Store a first copy, with ``changes`` applied."""
+        first = stored_rows(rows).select(
+            *self.columns,
+            F.lit("I").alias("op"),
+            F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+            F.lit(None).cast("long").alias("change_seq"),
+        )
+        self.dataset.write(self.stored_as, first if changes is None else self._merged(first, changes))
+
+    def apply(self, changes: DataFrame) -> None:
+        """Merge ``changes`` into the stored rows, as a new version of the table."""
+        self.dataset.write(self.stored_as, self._merged(self.dataset.read(self.stored_as), changes))
+
+    def read(self) -> DataFrame:
+        return self.dataset.read(self.stored_as).where("op <> 'D'").select(*self.columns)
+
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        columns = (*self.columns, *LAST_CHANGE)
+        if self.name == "patients":
+            return apply_changes(stored, changes, columns, deletes=False)
+        return apply_changes(
+            stored,
+            changes,
+            columns,
+            from_change=(*READING_VALUES, *LAST_CHANGE),
+            overrides={"modified_at": F.col("c.changed_at")},
+            deletes=False,
+        )
+
+
 # Batch replay ---------------------------------------------------------------------
 
 
@@ -264,8 +321,6 @@ def replay_change_batches(dataset: Dataset, patients: DataFrame, changes: DataFr
     reduced = latest_per_key(pending, PATIENT_COLUMNS, keys=["batch_id"])
     if pending.limit(1).count() > 0:
         dataset.append("register_batches", reduced)
-        # one segment per run: fold them now and then so reads stay short
-        dataset.compact("register_batches", max_segments=20)
     log = dataset.read("register_batches")
     state = apply_changes(
         dataset.read("register_base"), log, PATIENT_COLUMNS, order=("batch_id", *CHANGE_ORDER)
@@ -327,28 +382,47 @@ def update_patients_with_audit_job(spark: SparkSession, source: str) -> DataFram
     return dataset.read("patients")
 
 
-def _store_mark(dataset: Dataset, table: str, next_mark: Column, incoming: DataFrame, old) -> None:
-    """Record where the next load starts; called only after the copy is written."""
-    mark = incoming.agg(F.coalesce(next_mark, ntz(old)).alias("mark"))
-    dataset.append("load_marks", mark.select(F.lit(table).alias("table_name"), "mark"))
+def load_mark(dataset: Dataset, table: str) -> dt.datetime:
+    """Where the next incremental load of ``table`` starts."""
+    if dataset.exists("load_marks"):
+        marks = dataset.read("load_marks", MARK_SCHEMA).where(F.col("table_name") == table)
+        # as text: a Python datetime would pass through the machine's time zone
+        last = marks.agg(F.max("mark").cast("string")).first()[0]
+        if last is not None:
+            return dt.datetime.fromisoformat(last)
+    return DEFAULT_MARK
+
+
+def load_since_mark(dataset: Dataset, table: str, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge what changed since the stored mark into the copy of ``table`` and move the mark.
+
+    ``rows`` are the first copy, used while the dataset has none. Copy and mark
+    become visible together, so a run that fails starts from the same mark again.
+    """
+    mark = load_mark(dataset, table)
+    stored = dataset.read(table) if dataset.exists(table) else rows
+    if table == "patients":
+        merged, incoming = incremental_patient_load(stored, changes, mark)
+        cursor = F.max("modified_at")
+    else:
+        incoming = incremental_vital_rows(changes, mark)
+        merged = merge_vital_changes(stored, incoming, deletes=False)
+        cursor = F.max("changed_at")
+    with dataset.together():
+        dataset.write(table, merged)
+        next_mark = incoming.agg(F.coalesce(cursor, ntz(mark)).alias("mark"))
+        dataset.append("load_marks", next_mark.select(F.lit(table).alias("table_name"), "mark"))
+    return dataset.read(table)
 
 
 def incremental_patient_load_job(spark: SparkSession, source: str) -> DataFrame:
-    patients, changes = _patients(spark, source)
     dataset = Dataset(spark, new_run_root(spark, "incremental_patient_load"))
-    merged, incoming = incremental_patient_load(patients, changes, DEFAULT_MARK)
-    dataset.write("patients", merged)
-    _store_mark(dataset, "patients", F.max("modified_at"), incoming, DEFAULT_MARK)
-    return dataset.read("patients")
+    return load_since_mark(dataset, "patients", *_patients(spark, source))
 
 
 def incremental_vitals_load_job(spark: SparkSession, source: str) -> DataFrame:
-    vitals, changes = _vitals(spark, source)
     dataset = Dataset(spark, new_run_root(spark, "incremental_vitals_load"))
-    incoming = incremental_vital_rows(changes, DEFAULT_MARK)
-    dataset.write("vitals", merge_vital_changes(vitals, incoming, deletes=False))
-    _store_mark(dataset, "vitals", F.max("changed_at"), incoming, DEFAULT_MARK)
-    return dataset.read("vitals")
+    return load_since_mark(dataset, "vitals", *_vitals(spark, source))
 
 
 # DuckDB statements stating what the register operators return, over views

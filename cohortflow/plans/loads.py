@@ -7,7 +7,6 @@ table; they are built from those few counts, never from table rows.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -18,7 +17,7 @@ from pyspark.sql import types as T
 
 from cohortflow.functions.means import rounded_mean
 from cohortflow.functions.time import micros
-from cohortflow.operators.changes import PATIENT_COLUMNS, latest_per_key
+from cohortflow.operators.changes import ChangedTable
 from cohortflow.sources.dataset import Dataset, new_run_root
 from cohortflow.sources.tables import read_table
 
@@ -262,56 +261,53 @@ def unfinished_loads(runs: DataFrame, changes: Mapping[str, DataFrame]) -> DataF
     )
 
 
-def applied_batches(dataset: Dataset, table: str) -> DataFrame:
-    """The applied change rows of ``table``: per load id, its latest attempt only."""
-    log = dataset.read(f"{table}_batches")
-    latest = log.groupBy("load_id").agg(F.max("attempt_stamp").alias("attempt_stamp"))
-    return log.join(latest, ["load_id", "attempt_stamp"], "left_semi")
+def run_log(dataset: Dataset, runs: DataFrame) -> DataFrame:
+    """The given run log with the runs that the dataset recorded itself."""
+    if not dataset.exists("load_runs"):
+        return runs
+    return runs.unionByName(dataset.read("load_runs"), allowMissingColumns=True)
+
+
+def start_from_finished_loads(
+    dataset: Dataset, tables: Mapping[str, DataFrame], runs: DataFrame, changes: Mapping[str, DataFrame]
+) -> None:
+    """Rebuild the stored tables as the finished loads left them: first copies with those loads' changes."""
+    succeeded = run_log(dataset, runs).where(F.col("status") == "succeeded")
+    with dataset.together():
+        for table, feed in changes.items():
+            done = succeeded.where(F.col("table_name") == table).select("batch_id").distinct()
+            ChangedTable(dataset, table).start(tables[table], feed.join(done, "batch_id", "left_semi"))
 
 
 def restartable_load(
     dataset: Dataset, runs: DataFrame, changes: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Rerun every unfinished load once, then record it as succeeded.
-
-    Each table keeps a batch log (``<table>_batches``) holding, per load id,
-    the winning change per key of that batch, stamped with the attempt that
-    wrote it. All pending loads of a table are appended by one job, so they
-    appear together when it commits; readers take the latest attempt of each
-    load id, so rerunning a load replaces what an earlier attempt wrote
-    without adding rows and without deleting anything. A succeeded run per
-    load is then appended to the dataset's run log, so the next restart skips
-    it. Returns the unfinished loads found before the rerun.
+    """Apply every unfinished load to the stored tables and record it as succeeded.
+
+    All pending loads of a table are merged in one pass; per id the newest change
+    decides, so the result is that of applying them one by one, and applying one
+    again changes nothing. Tables and succeeded runs become visible together:
+    after a stop, the next run finds the same loads unfinished. Returns the loads
+    that were unfinished.
     """
-    if dataset.exists("load_runs"):
-        runs = runs.unionByName(dataset.read("load_runs"), allowMissingColumns=True)
-    pending = unfinished_loads(runs, changes)
-    dataset.write("pending_loads", pending)
-    pending = dataset.read("pending_loads")
-    stamp = time.time_ns() // 1000
-    for table, feed in changes.items():
-        todo = pending.where(F.col("table_name") == table).select("batch_id")
-        rows = feed.join(todo, "batch_id", "left_semi")
-        cols = PATIENT_COLUMNS if table == "patients" else [c for c in feed.columns if c not in ("op",)]
-        reduced = latest_per_key(rows, cols, keys=["batch_id"]).withColumns(
-            {
-                "load_id": F.concat(F.lit(f"{table}-"), F.col("batch_id").cast("string")),
-                "attempt_stamp": F.lit(stamp).cast("long"),
-            }
+    with dataset.together():
+        dataset.write("pending_loads", unfinished_loads(run_log(dataset, runs), changes))
+        pending = dataset.read("pending_loads")
+        if pending.isEmpty():
+            return pending
+        for table, feed in changes.items():
+            due = pending.where(F.col("table_name") == table).select("batch_id")
+            if not due.isEmpty():
+                ChangedTable(dataset, table).apply(feed.join(due, "batch_id", "left_semi"))
+        finished = pending.select(
+            F.concat("table_name", F.lit("-"), F.col("batch_id").cast("string")).alias("load_id"),
+            "batch_id",
+            "table_name",
+            F.lit("succeeded").alias("status"),
+            (F.col("attempts") + 1).cast("int").alias("attempt"),
+            F.col("rows_to_apply").alias("rows_written"),
         )
-        dataset.append(f"{table}_batches", reduced)
-        # one segment per run: fold them now and then so reads stay short
-        dataset.compact(f"{table}_batches", max_segments=20)
-    finished = pending.select(
-        F.concat("table_name", F.lit("-"), F.col("batch_id").cast("string")).alias("load_id"),
-        "batch_id",
-        "table_name",
-        F.lit("succeeded").alias("status"),
-        (F.col("attempts") + 1).cast("int").alias("attempt"),
-        F.col("rows_to_apply").alias("rows_written"),
-    )
-    dataset.append("load_runs", finished)
-    dataset.compact("load_runs", max_segments=20)
+        dataset.append("load_runs", finished)
     return pending
 
 
@@ -367,8 +363,10 @@ def next_load_marks_job(spark: SparkSession, source: str) -> DataFrame:
 
 def restartable_load_job(spark: SparkSession, source: str) -> DataFrame:
     dataset = Dataset(spark, new_run_root(spark, "restartable_load"))
+    runs = read_table(spark, source, "load_runs")
     changes = {t: read_table(spark, source, f) for t, f in CHANGE_TABLES.items()}
-    return restartable_load(dataset, read_table(spark, source, "load_runs"), changes)
+    start_from_finished_loads(dataset, select_tables(spark, source, CLINICAL_TABLES), runs, changes)
+    return restartable_load(dataset, runs, changes)
 
 
 # DuckDB statements of the run-log reports, over view ``load_runs`` (and the

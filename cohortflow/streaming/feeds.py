@@ -6,117 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortflow.operators.changes import (
-    READING_VALUES,
-    latest_per_key,
-    merge_patient_changes,
-    merge_vital_changes,
-)
+from cohortflow.operators.changes import ChangedTable
+from cohortflow.sources.dataset import Dataset
 from cohortflow.sources.landed import parse_landed
-from cohortflow.sources.tables import PATIENT_COLUMNS, SCHEMAS
+from cohortflow.sources.tables import SCHEMAS
 from cohortflow.streaming.common import EpochLog, read_arrivals, run_until_caught_up
 
-_HEAD = ("op", "changed_at", "change_seq")
-
-
-def _log_schema(feed: str, columns) -> T.StructType:
-    fields = {f.name: f for f in SCHEMAS[feed].fields}
-    names = dict.fromkeys(["id", *_HEAD, *columns])
-    return T.StructType([fields[n] for n in names])
-
-
-class ChangeLog:
-    """Winning changes per id, logged per micro-batch and compacted now and then.
-
-    Each micro-batch appends its winning change per id (deletes included)
-    under its batch id. Every ``compact_every`` batches the log up to that
-    batch is folded into one compacted entry holding the winning change per
-    id, tombstones kept, so a late older change can never revive a deleted
-    row and reading the current changes touches one compacted entry plus the
-    batches after it.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, columns, compact_every: int | None):
-        self.entries = EpochLog(spark, f"{root}/entries")
-        self.compacted = EpochLog(spark, f"{root}/compacted")
-        self.schema = schema
-        self.columns = [c for c in columns if c != "id"]
-        self.compact_every = compact_every
-
-    def changes(self, upto: int | None = None) -> DataFrame:
-        """Winning-change candidates of all batches up to ``upto`` (inclusive)."""
-        before = None if upto is None else upto + 1
-        base = self.compacted.latest_epoch(before)
-        newer = self.entries.read(self.schema, before=before, after=base)
-        if base is None:
-            return newer
-        return self.compacted.read(self.schema, before=base + 1, after=base - 1).unionByName(newer)
-
-    def add(self, batch: DataFrame, epoch: int) -> None:
-        reduced = latest_per_key(batch, self.columns).select(*self.schema.fieldNames())
-        self.entries.write(epoch, reduced)
-        if self.compact_every and (epoch + 1) % self.compact_every == 0:
-            if self.compacted.committed(epoch) is None:
-                folded = latest_per_key(self.changes(upto=epoch), self.columns)
-                self.compacted.write(epoch, folded.select(*self.schema.fieldNames()))
-
-
-def _change_log_stream(
-    spark: SparkSession,
-    arrivals: str,
-    feed: str,
-    columns,
-    log_root: str,
-    checkpoint: str,
-    files_per_batch,
-    compact_every: int | None = 10,
-) -> ChangeLog:
-    """Log each micro-batch's winning change per id under its batch id."""
-    log = ChangeLog(spark, log_root, _log_schema(feed, columns), columns, compact_every)
+def _upsert_stream(spark, arrivals, feed, table, rows, root, checkpoint, files_per_batch) -> DataFrame:
+    stored = ChangedTable(Dataset(spark, root), table)
+    if not stored.exists():
+        stored.start(rows)
     stream = read_arrivals(spark, arrivals, SCHEMAS[feed], files_per_batch)
-    run_until_caught_up(stream.writeStream.foreachBatch(log.add), checkpoint)
-    return log
+    run_until_caught_up(stream.writeStream.foreachBatch(lambda batch, _: stored.apply(batch)), checkpoint)
+    return stored.read()
 
 
 def patient_changes_upsert_stream(
     spark: SparkSession,
     arrivals: str,
     patients: DataFrame,
-    log_root: str,
+    root: str,
     checkpoint: str,
     files_per_batch: int | None = None,
-    compact_every: int | None = 10,
 ) -> DataFrame:
-    """Apply the register feed as it arrives; return the current register.
-
-    Every micro-batch is merged into the stored table by appending its
-    winning change per id (deletes included, as tombstones) to a change log
-    keyed by batch id and compacted every ``compact_every`` batches; the
-    table is the starting register overridden by the log, the greatest
-    (changed_at, change_seq) per id winning. An older
-    change arriving late, even after a delete, loses to what is logged, and
-    a replayed batch finds its log entry already committed.
+    """Merge the register feed into the dataset at ``root`` as it arrives; return the current register.
+
+    ``patients`` is the first copy, used while the dataset has none. Every
+    micro-batch is merged into the stored table; an older change that arrives
+    late, even after a delete, has no effect, nor has a batch that is replayed
+    after a crash. A micro-batch rewrites the table, so take as many files per
+    batch as the wanted delay allows.
     """
-    log = _change_log_stream(
-        spark, arrivals, "patient_changes", PATIENT_COLUMNS, log_root, checkpoint, files_per_batch, compact_every
-    )
-    return merge_patient_changes(patients, log.changes())
+    return _upsert_stream(spark, arrivals, "patient_changes", "patients", patients, root, checkpoint, files_per_batch)
 
 
 def vital_changes_upsert_stream(
     spark: SparkSession,
     arrivals: str,
     vitals: DataFrame,
-    log_root: str,
+    root: str,
     checkpoint: str,
     files_per_batch: int | None = None,
-    compact_every: int | None = 10,
 ) -> DataFrame:
-    """Apply reading corrections as they arrive; return the current readings."""
-    log = _change_log_stream(
-        spark, arrivals, "vital_changes", ("id", *READING_VALUES), log_root, checkpoint, files_per_batch, compact_every
-    )
-    return merge_vital_changes(vitals, log.changes())
+    """Merge reading corrections as they arrive, like the register feed; return the current readings."""
+    return _upsert_stream(spark, arrivals, "vital_changes", "vitals", vitals, root, checkpoint, files_per_batch)
 
 
 DELIVERED = T.StructType(
@@ -134,29 +67,31 @@ def vital_files_stream(
     """Parse landed lines as they arrive; skip files delivered before.
 
     Each micro-batch drops the lines of file names already delivered in an
-    earlier batch (a table of delivered names, one row per file), keeps
-    each remaining file's earliest delivery, parses it and stores the lines
-    by outcome under the batch id. Returns every stored line with its outcome.
+    earlier batch (a table of delivered names, one row per file), keeps each
+    remaining file's earliest delivery and parses it. Readings go to
+    ``accepted_lines``, bad lines with their reason to ``rejected_lines``, both
+    under the batch id. Returns the lines of both with their outcome.
     """
-    parsed_log = EpochLog(spark, f"{out_root}/landed_lines")
+    logs = {outcome: EpochLog(spark, f"{out_root}/{outcome}_lines") for outcome in ("accepted", "rejected")}
     seen_log = EpochLog(spark, f"{out_root}/delivered_files")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if parsed_log.committed(epoch) is not None and seen_log.committed(epoch) is not None:
+        if all(log.committed(epoch) is not None for log in (*logs.values(), seen_log)):
             return
         seen = seen_log.read(DELIVERED, before=epoch).select("file_name")
-        # both outputs read the batch: keep it for the two writes
-        fresh = batch.join(seen, "file_name", "left_anti").persist()
+        fresh = batch.join(seen, "file_name", "left_anti")
+        # all three outputs read the batch: keep what they need
+        fresh, parsed = fresh.persist(), parse_landed(fresh).persist()
         try:
-            parsed_log.write(epoch, parse_landed(fresh))
+            for outcome, log in logs.items():
+                log.write(epoch, parsed.where(F.col("outcome") == outcome))
             first = fresh.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
             seen_log.write(epoch, first)
         finally:
+            parsed.unpersist()
             fresh.unpersist()
 
     stream = read_arrivals(spark, arrivals, SCHEMAS["vitals_drops"], files_per_batch)
     run_until_caught_up(stream.writeStream.foreachBatch(apply), checkpoint)
-    folders = parsed_log.committed_folders()
-    if not folders:
-        return parse_landed(spark.createDataFrame([], SCHEMAS["vitals_drops"]))
-    return spark.read.parquet(*folders)
+    schema = parse_landed(spark.createDataFrame([], SCHEMAS["vitals_drops"])).schema
+    return logs["accepted"].read(schema).unionByName(logs["rejected"].read(schema))

@@ -98,7 +98,7 @@ def test_change_upserts_stream_equals_batch_merge(spark, odd):
     root = tempfile.mkdtemp(prefix="upsert-")
     deliver(changes, ["change_seq"], f"{root}/in/a")
     got = feeds.patient_changes_upsert_stream(
-        spark, f"{root}/in/*", patients, f"{root}/log", f"{root}/ckpt", 1, compact_every=2
+        spark, f"{root}/in/*", patients, f"{root}/log", f"{root}/ckpt", 1
     )
     assert same_multiset(rows(got), rows(merge_patient_changes(patients, changes)))
     vitals = read_table(spark, odd, "vitals")
@@ -120,7 +120,6 @@ def test_file_ingest_stream_equals_batch_and_skips_redeliveries(spark, sf001):
 
 def test_late_older_change_cannot_revive_a_deleted_row(spark, tmp_path):
     from cohortflow.sources.tables import SCHEMAS
-    from cohortflow.streaming.common import EpochLog
 
     schema = SCHEMAS["patient_changes"]
     cols = schema.fieldNames()
@@ -141,14 +140,13 @@ def test_late_older_change_cannot_revive_a_deleted_row(spark, tmp_path):
     for i, batch in enumerate(batches):
         deliver(spark.createDataFrame(batch, schema), ["change_seq"], f"{root}/in/{i}", files=1)
     got = feeds.patient_changes_upsert_stream(
-        spark, f"{root}/in/*", patients, f"{root}/log", f"{root}/ckpt", 1, compact_every=2
+        spark, f"{root}/in/*", patients, f"{root}/log", f"{root}/ckpt", 1
     )
     assert got.count() == 0
-    assert EpochLog(spark, f"{root}/log/compacted").epochs()
     # a newer insert does bring the id back
     deliver(spark.createDataFrame([change(4, "I", t3, name="New")], schema), ["change_seq"], f"{root}/in/9", files=1)
     got = feeds.patient_changes_upsert_stream(
-        spark, f"{root}/in/*", patients, f"{root}/log", f"{root}/ckpt", 1, compact_every=2
+        spark, f"{root}/in/*", patients, f"{root}/log", f"{root}/ckpt", 1
     )
     assert [(r.id, r.last_name) for r in got.collect()] == [(1, "New")]
 
