@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.operators.skew import salted_join
 from cohortflow.sources.dataset import Dataset, new_run_root
 from cohortflow.sources.tables import read_table
 
@@ -113,33 +112,37 @@ def duplicate_keys(tables: dict[str, DataFrame], specs: Sequence[ColumnSpec]) ->
 # Foreign key ------------------------------------------------------------------
 
 
+def orphan_keys(readings: DataFrame, patients: DataFrame, key: str = "patient_id") -> DataFrame:
+    """Distinct non-NULL keys of readings that name no patient exactly, as a stored table.
+
+    They are few even where readings are many. Since Spark knows a stored table's
+    size, it can join them to the readings without moving those.
+    """
+    used = readings.where(F.col(key).isNotNull()).select(key).distinct()
+    path = new_run_root(readings.sparkSession, "orphan_keys")
+    used.join(patients.select(key), key, "left_anti").write.parquet(path)
+    return readings.sparkSession.read.schema(used.schema).parquet(path)
+
+
 def flag_orphans(
-    readings: DataFrame,
-    patients: DataFrame,
-    key: str = "patient_id",
-    flag: str = "_orphan",
-    salted: bool = False,
+    readings: DataFrame, patients: DataFrame, key: str = "patient_id", flag: str = "_orphan"
 ) -> DataFrame:
     """Readings with a boolean ``flag``: non-NULL key naming no patient exactly.
 
-    The register side is reduced to its distinct keys before the join, so it
-    is as small as it can be; adaptive execution broadcasts it when its
-    measured size allows. With ``salted`` (batch inputs only), reading keys
-    holding a large share of the rows are spread over several tasks.
+    A batch finds the orphan keys first, with a job of its own. A stream can't
+    look ahead, so each of its batches is joined to the register's keys.
     """
-    keys = patients.where(F.col(key).isNotNull()).select(key).distinct()
-    keys = keys.withColumn("_known", F.lit(True))
-    joined = salted_join(readings, keys, key, "left") if salted else readings.join(keys, key, "left")
-    return joined.withColumn(
-        flag, F.col(key).isNotNull() & F.col("_known").isNull()
-    ).drop("_known")
+    if readings.isStreaming:
+        known = patients.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_known", F.lit(True))
+        joined = readings.join(known, key, "left")
+        return joined.withColumn(flag, F.col(key).isNotNull() & F.col("_known").isNull()).drop("_known")
+    orphans = orphan_keys(readings, patients, key).withColumn(flag, F.lit(True))
+    return readings.join(orphans, key, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
 def orphan_readings(readings: DataFrame, patients: DataFrame) -> DataFrame:
     """Readings whose non-NULL patient key names no registered patient."""
-    keys = patients.where(F.col("patient_id").isNotNull()).select("patient_id").distinct()
-    kept = readings.where(F.col("patient_id").isNotNull()).join(keys, "patient_id", "left_anti")
-    return kept.select(*readings.columns)
+    return readings.join(orphan_keys(readings, patients), "patient_id", "left_semi").select(*readings.columns)
 
 
 def patients_without_readings(patients: DataFrame, readings: DataFrame) -> DataFrame:
@@ -235,7 +238,7 @@ def flag_violations(
     fk_cols = [s for s in specs if s.table_name == table_name and s.key_kind == "foreign"]
     fk = F.lit(False)
     if fk_cols and parent is not None:
-        out = flag_orphans(out, parent, fk_cols[0].column_name, "_fk", salted=True)
+        out = flag_orphans(out, parent, fk_cols[0].column_name, "_fk")
         fk = F.col("_fk")
 
     def any_of(conds):
@@ -322,12 +325,11 @@ def patients_without_readings_job(spark: SparkSession, source: str) -> DataFrame
 def orphan_readings_job(spark: SparkSession, source: str) -> DataFrame:
     """Route readings to ``orphan`` or ``valid`` in one write; return the orphans.
 
-    One scan and one join flag every reading; the write partitions by route,
-    so the quarantine and the valid readings are separate folders that
+    The write partitions by route, so the quarantine and the valid readings are separate folders that
     readers prune to.
     """
     t = _tables(spark, source)
-    routed = flag_orphans(t["vitals"].where(F.col("patient_id").isNotNull()), t["patients"], salted=True)
+    routed = flag_orphans(t["vitals"].where(F.col("patient_id").isNotNull()), t["patients"])
     routed = routed.withColumn(
         "route", F.when(F.col("_orphan"), F.lit("orphan")).otherwise(F.lit("valid"))
     ).drop("_orphan")
