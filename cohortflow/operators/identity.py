@@ -14,8 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.text import normalized_name
-from cohortflow.sources.dataset import work_root
-from cohortflow.sources.tables import read_table
+from cohortflow.operators.changes import stored_rows
+from cohortflow.operators.skew import salted_join
+from cohortflow.sources.dataset import Dataset, new_run_root, work_root
+from cohortflow.sources.tables import PATIENT_COLUMNS, VITAL_COLUMNS, read_table
+
+# What a merged register entry takes from the person's registrations.
+PERSON_VALUES = tuple(c for c in PATIENT_COLUMNS if c not in ("id", "created_at", "modified_at"))
 
 
 def with_name_key(patients: DataFrame) -> DataFrame:
@@ -106,6 +111,48 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
     )
 
 
+def merge_duplicate_patients(dataset: Dataset, patients: DataFrame, vitals: DataFrame) -> DataFrame:
+    """One register entry per person, and all readings of the person under its patient key.
+
+    Each value comes from the person's latest registration that has one (greatest
+    modified_at, NULL as the oldest, then greatest id). Repeated rows count once.
+    Writes ``merged_patients``, with the number of registrations and readings, and
+    ``merged_vitals``, where readings of unregistered keys stay as they are.
+    """
+    register = stored_rows(patients)
+    # each later step reads the clusters, and finding them is iterative
+    dataset.write("patient_clusters", patient_identity_clusters(register))
+    clusters = dataset.read("patient_clusters").select("id", F.col("cluster_id").alias("person_id"))
+    registrations = register.join(clusters, "id")
+    latest = F.struct("modified_at", "id")
+    people = registrations.groupBy("person_id").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), latest)).alias(c) for c in PERSON_VALUES],
+        F.count(F.lit(1)).alias("registrations"),
+    )
+    # registrations with one key are one person's, so a key names one person
+    keys = registrations.where("patient_id IS NOT NULL").select("patient_id", "person_id").distinct()
+    readings = stored_rows(vitals)
+    per_person = (
+        readings.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n"))
+        .join(keys, "patient_id").groupBy("person_id").agg(F.sum("n").alias("readings"))
+    )
+    with dataset.together():
+        merged = people.join(per_person, "person_id", "left").select(
+            "person_id", *PERSON_VALUES, "registrations", F.coalesce("readings", F.lit(0)).cast("long").alias("readings")
+        )
+        dataset.write("merged_patients", merged)
+        entry = dataset.read("merged_patients").select("person_id", F.col("patient_id").alias("_entry"))
+        moved = salted_join(readings, keys.join(entry, "person_id").drop("person_id"), "patient_id", "left")
+        moved = moved.withColumn("patient_id", F.coalesce("_entry", "patient_id"))
+        dataset.write("merged_vitals", moved.select(*VITAL_COLUMNS))
+    return dataset.read("merged_patients")
+
+
+def merge_duplicate_patients_job(spark: SparkSession, source: str) -> DataFrame:
+    dataset = Dataset(spark, new_run_root(spark, "merge_duplicate_patients"))
+    return merge_duplicate_patients(dataset, read_table(spark, source, "patients"), read_table(spark, source, "vitals"))
+
+
 def possible_duplicate_patients_job(spark: SparkSession, source: str) -> DataFrame:
     return possible_duplicate_patients(read_table(spark, source, "patients"))
 
@@ -149,3 +196,19 @@ WITH RECURSIVE n AS (
 ), cluster AS (SELECT id, min(other) AS cluster_id FROM reach GROUP BY id)
 SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id)::BIGINT AS cluster_size FROM cluster
 """
+
+# DuckDB statement of the merged register, over views ``patients`` and ``vitals``.
+MERGE_DUPLICATE_PATIENTS_SQL = f"""
+SELECT * FROM (
+  WITH r AS (
+    SELECT p.*, c.cluster_id FROM (SELECT DISTINCT ON (id) * FROM patients ORDER BY id) p
+    JOIN ({PATIENT_IDENTITY_CLUSTERS_SQL}) c ON c.id = p.id
+  ), n AS (
+    SELECT cluster_id, count(DISTINCT v.id)::BIGINT AS readings FROM r JOIN vitals v ON v.patient_id = r.patient_id GROUP BY 1
+  )
+  SELECT r.cluster_id AS person_id,
+         {", ".join(f"first({c} ORDER BY modified_at DESC NULLS LAST, id DESC) FILTER ({c} IS NOT NULL) AS {c}" for c in PERSON_VALUES)},
+         count(*)::BIGINT AS registrations, coalesce(any_value(readings), 0)::BIGINT AS readings
+  FROM r LEFT JOIN n ON n.cluster_id = r.cluster_id GROUP BY r.cluster_id
+)
+"""

@@ -383,7 +383,7 @@ def _duck_age_groups(extra: str = "") -> str:
     )"""
 
 
-def _duck_mean(col: str, scale: int = 0) -> str:
+def duck_mean(col: str, scale: int = 0) -> str:
     num = f"((sum({col}) * {10 ** scale})::HUGEINT * 10)"
     den = f"(count({col}) * {10 ** scale})"
     return (
@@ -397,7 +397,7 @@ VITALS_BY_AGE_GROUP_SQL = f"""
 WITH {_duck_age_groups()}
 SELECT age_group, count(*)::BIGINT AS total_readings,
        count(DISTINCT p.patient_id)::BIGINT AS unique_patients,
-       {", ".join(f"{_duck_mean(m, _SCALE[m])} AS avg_{m}" for m in MEASURES)}
+       {", ".join(f"{duck_mean(m, _SCALE[m])} AS avg_{m}" for m in MEASURES)}
 FROM p JOIN vitals v ON p.patient_id = v.patient_id
 GROUP BY age_group
 """
@@ -405,9 +405,9 @@ GROUP BY age_group
 MONTHLY_VITALS_BY_AGE_GROUP_SQL = f"""
 WITH {_duck_age_groups()}
 SELECT strftime(v.recorded_at, '%Y-%m') AS month, age_group, count(*)::BIGINT AS readings,
-       {_duck_mean("pulse_rate")} AS avg_pulse_rate,
-       {_duck_mean("blood_pressure_systolic")} AS avg_systolic,
-       {_duck_mean("blood_pressure_diastolic")} AS avg_diastolic
+       {duck_mean("pulse_rate")} AS avg_pulse_rate,
+       {duck_mean("blood_pressure_systolic")} AS avg_systolic,
+       {duck_mean("blood_pressure_diastolic")} AS avg_diastolic
 FROM p JOIN vitals v ON p.patient_id = v.patient_id
 GROUP BY 1, 2
 """
@@ -416,7 +416,7 @@ DAILY_READINGS_BY_AGE_GROUP_SQL = f"""
 WITH {_duck_age_groups()}
 SELECT v.recorded_at::DATE AS day, age_group, count(*)::BIGINT AS readings,
        count(DISTINCT p.patient_id)::BIGINT AS patients,
-       {_duck_mean("pulse_rate")} AS avg_pulse_rate
+       {duck_mean("pulse_rate")} AS avg_pulse_rate
 FROM p JOIN vitals v ON p.patient_id = v.patient_id
 GROUP BY 1, 2
 """
@@ -425,7 +425,7 @@ VITALS_BY_GENDER_AND_AGE_GROUP_SQL = f"""
 WITH {_duck_age_groups(", gender")}
 SELECT gender, age_group, count(*)::BIGINT AS total_readings,
        count(DISTINCT p.patient_id)::BIGINT AS unique_patients,
-       {_duck_mean("pulse_rate")} AS avg_pulse_rate
+       {duck_mean("pulse_rate")} AS avg_pulse_rate
 FROM p JOIN vitals v ON p.patient_id = v.patient_id
 GROUP BY 1, 2
 """
@@ -433,8 +433,8 @@ GROUP BY 1, 2
 VITALS_BY_STATE_SQL = f"""
 SELECT upper(trim(p.state, ' ')) AS state_code, count(*)::BIGINT AS total_readings,
        count(DISTINCT p.patient_id)::BIGINT AS unique_patients,
-       {_duck_mean("pulse_rate")} AS avg_pulse_rate,
-       {_duck_mean("oxygen_saturation", 2)} AS avg_oxygen_saturation
+       {duck_mean("pulse_rate")} AS avg_pulse_rate,
+       {duck_mean("oxygen_saturation", 2)} AS avg_oxygen_saturation
 FROM patients p JOIN vitals v ON p.patient_id = v.patient_id
 GROUP BY 1
 """

@@ -8,13 +8,17 @@ from pyspark.sql import types as T
 
 from cohortflow.operators.plausibility import device_reading_quality
 from cohortflow.sources.dataset import Dataset, new_run_root
+from cohortflow.operators.integrity import flag_orphans
+from cohortflow.plans.views import refresh_pulse_view
 from cohortflow.sources.landed import (
+    INGEST_VITAL_FILES_SQL,
+    REJECTED_LINE_IDS_SQL,
     accepted_readings,
     parse_landed,
     rejected_lines,
     schema_drift_report,
 )
-from cohortflow.sources.tables import read_table
+from cohortflow.sources.tables import VITAL_COLUMNS, read_table
 
 # Widening allowed when a batch brings a column with a wider type.
 _INTEGRAL_ORDER = ("tinyint", "smallint", "int", "bigint")
@@ -102,6 +106,52 @@ def ingest(dataset: Dataset, drops: DataFrame) -> None:
     dataset.write("landed_lines", parse_landed(drops), partition_by=["outcome"])
 
 
+def load_landed_files(dataset: Dataset, drops: DataFrame, patients: DataFrame) -> DataFrame:
+    """Add the readings of landed files to the stored ``vitals``; report per file.
+
+    Rejected lines go to ``quarantine_lines`` with their reason, readings of
+    unregistered patients to ``quarantine_readings``. Of the others, the first one
+    per id (by delivery time, file and line) is added, unless ``vitals`` has the id
+    already; so loading a file again adds nothing. The pulse view is rebuilt, and
+    all tables become visible together.
+    """
+    with dataset.together():
+        ingest(dataset, drops)
+        lines = dataset.read("landed_lines")
+        dataset.write("quarantine_lines", rejected_lines(lines))
+        accepted = flag_orphans(lines.where("outcome = 'accepted'"), patients)
+        dataset.write("landed_readings", accepted.withColumnRenamed("_orphan", "orphan"))
+        accepted = dataset.read("landed_readings")
+        dataset.write("quarantine_readings", accepted.where("orphan"))
+        first = accepted.where("NOT orphan").groupBy("id").agg(
+            F.min_by(F.struct(*[c for c in accepted.columns if c != "id"]), F.struct("received_at", "file_name", "line_no")).alias("r")
+        )
+        new = first.select("id", "r.*").join(dataset.read("vitals").select("id"), "id", "left_anti")
+        dataset.write("loaded_readings", new)
+        new = dataset.read("loaded_readings")
+        dataset.append("vitals", landed_as_readings(new).select(*VITAL_COLUMNS))
+        refresh_pulse_view(dataset, patients, dataset.read("vitals"))
+    files = drops.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    counts = {
+        "accepted": accepted,
+        "rejected": dataset.read("quarantine_lines"),
+        "orphans": accepted.where("orphan"),
+        "loaded": new,
+    }
+    for name, rows in counts.items():
+        files = files.join(rows.groupBy("file_name").agg(F.count(F.lit(1)).alias(name)), "file_name", "left")
+    files = files.fillna(0, list(counts))
+    return files.withColumn("repeated", F.expr("accepted - orphans - loaded")).select(
+        "file_name", "received_at", "accepted", "rejected", "orphans", "repeated", "loaded"
+    )
+
+
+def load_landed_files_job(spark: SparkSession, source: str) -> DataFrame:
+    dataset = Dataset(spark, new_run_root(spark, "load_landed_files"))
+    dataset.write("vitals", read_table(spark, source, "vitals"))
+    return load_landed_files(dataset, read_table(spark, source, "vitals_drops"), read_table(spark, source, "patients"))
+
+
 def ingest_vital_files_job(spark: SparkSession, source: str) -> DataFrame:
     dataset = Dataset(spark, new_run_root(spark, "ingest_vital_files"))
     ingest(dataset, read_table(spark, source, "vitals_drops"))
@@ -130,3 +180,25 @@ def evolve_vitals_schema_job(spark: SparkSession, source: str) -> DataFrame:
 def device_reading_quality_job(spark: SparkSession, source: str) -> DataFrame:
     """Reading quality per device over the parsed landed files."""
     return device_reading_quality(accepted_readings(parse_landed(read_table(spark, source, "vitals_drops"))))
+
+
+# DuckDB statement of the report per file, over views ``vitals_drops``, ``patients`` and ``vitals``.
+LOAD_LANDED_FILES_SQL = f"""
+SELECT * FROM (
+  WITH files AS (SELECT file_name, min(received_at) AS received_at FROM vitals_drops GROUP BY 1),
+  bad AS (SELECT file_name, count(*) AS n FROM ({REJECTED_LINE_IDS_SQL}) GROUP BY 1),
+  a AS (
+    SELECT r.*, received_at, r.patient_id NOT IN (SELECT patient_id FROM patients WHERE patient_id IS NOT NULL) AS orphan
+    FROM ({INGEST_VITAL_FILES_SQL}) r JOIN files USING (file_name)
+  ), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY id, orphan ORDER BY received_at, file_name, line_no) = 1
+              AND id NOT IN (SELECT id FROM vitals) AS fresh
+    FROM a
+  )
+  SELECT f.file_name, f.received_at, count(r.id)::BIGINT AS accepted, coalesce(any_value(bad.n), 0)::BIGINT AS rejected,
+         count_if(r.orphan)::BIGINT AS orphans, count_if(NOT r.orphan AND NOT fresh)::BIGINT AS repeated,
+         count_if(NOT r.orphan AND fresh)::BIGINT AS loaded
+  FROM files f LEFT JOIN ranked r ON r.file_name = f.file_name LEFT JOIN bad ON bad.file_name = f.file_name
+  GROUP BY 1, 2
+)
+"""

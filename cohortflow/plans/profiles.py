@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions.means import round_half_away
+from cohortflow.functions.means import round_half_away, rounded_mean
 from cohortflow.functions.time import micros
-from cohortflow.sources.tables import read_table
+from cohortflow.plans.cohorts import duck_mean
+from cohortflow.sources.tables import MEASURE_FIELDS, read_table
 
 
 def readings_per_patient(vitals: DataFrame) -> DataFrame:
@@ -167,3 +168,74 @@ SELECT patient_id, month, readings, tenths::DOUBLE / 10 AS avg_pulse_rate,
        (tenths - lag(tenths) OVER (PARTITION BY patient_id ORDER BY month))::DOUBLE / 10 AS pulse_change
 FROM t
 """
+
+
+# The lowest and the highest monthly mean that raises no alert.
+ALERT_THRESHOLDS = {
+    "temperature": (36.0, 38.5),
+    "pulse_rate": (60.0, 100.0),
+    "respiratory_rate": (12.0, 20.0),
+    "blood_pressure_systolic": (100.0, 140.0),
+    "blood_pressure_diastolic": (60.0, 90.0),
+    "oxygen_saturation": (95.0, 100.0),
+    "height": (150.0, 190.0),
+    "weight": (50.0, 100.0),
+    "bmi": (18.5, 35.0),
+    "pain_scale": (0.0, 10.0),
+}
+_SCALES = {name: getattr(kind, "scale", 0) for name, kind in MEASURE_FIELDS}
+
+
+def vitals_trend_alerts(
+    vitals: DataFrame, thresholds: dict[str, tuple[float, float]] = ALERT_THRESHOLDS
+) -> DataFrame:
+    """Monthly means per patient key and measure that have just moved past a threshold.
+
+    Each mean is held against the one of the patient's latest earlier month with
+    values; a first month, or a further one past the same threshold, raises no
+    alert. Readings are reduced to one row per patient and month first.
+    """
+    per_month = vitals.groupBy("patient_id", F.date_format("recorded_at", "yyyy-MM").alias("month")).agg(
+        *[F.sum(m).alias(f"_s_{m}") for m in thresholds], *[F.count(m).alias(f"_n_{m}") for m in thresholds]
+    )
+    means = [
+        F.struct(
+            F.lit(m).alias("measure"),
+            F.lit(low).alias("low"),
+            F.lit(high).alias("high"),
+            rounded_mean(F.col(f"_s_{m}"), F.col(f"_n_{m}"), _SCALES[m]).alias("mean"),
+        )
+        for m, (low, high) in thresholds.items()
+    ]
+    rows = per_month.select("patient_id", "month", F.inline(F.array(*means))).where("mean IS NOT NULL")
+    earlier = Window.partitionBy("patient_id", "measure").orderBy("month")
+    rows = rows.withColumns(
+        {"previous_month": F.lag("month").over(earlier), "previous_mean": F.lag("mean").over(earlier)}
+    )
+    direction = F.when(F.expr("mean > high AND previous_mean <= high"), "above").when(
+        F.expr("mean < low AND previous_mean >= low"), "below"
+    )
+    return rows.withColumn("direction", direction).where("direction IS NOT NULL").select(
+        "patient_id", "month", "measure", "direction", "mean", "previous_month", "previous_mean"
+    )
+
+
+def vitals_trend_alerts_job(spark: SparkSession, source: str) -> DataFrame:
+    return vitals_trend_alerts(read_table(spark, source, "vitals"))
+
+
+# DuckDB statement of the alerts, over view ``vitals``.
+_MONTHLY_MEANS_SQL = " UNION ALL ".join(
+    f"SELECT patient_id, strftime(recorded_at, '%Y-%m') AS month, '{m}' AS measure, {low} AS low, {high} AS high, "
+    f"{duck_mean(m, _SCALES[m])} AS mean FROM vitals GROUP BY 1, 2 HAVING count({m}) > 0"
+    for m, (low, high) in ALERT_THRESHOLDS.items()
+)
+VITALS_TREND_ALERTS_SQL = f"""
+WITH t AS (
+  SELECT *, lag(month) OVER w AS previous_month, lag(mean) OVER w AS previous_mean
+  FROM ({_MONTHLY_MEANS_SQL}) WINDOW w AS (PARTITION BY patient_id, measure ORDER BY month)
+)
+SELECT patient_id, month, measure, CASE WHEN mean > high THEN 'above' ELSE 'below' END AS direction,
+       mean, previous_month, previous_mean
+FROM t WHERE (mean > high AND previous_mean <= high) OR (mean < low AND previous_mean >= low)
+"""

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, rows, same_multiset
-from cohortflow.operators import changes, dedupe, integrity, lookups, plausibility, surrogate
-from cohortflow.plans import cohorts, elt, loads, profiles, views
+from cohortflow.operators import changes, dedupe, identity, integrity, lookups, plausibility, surrogate
+from cohortflow.plans import cohorts, elt, ingest, loads, profiles, releases, views
 from cohortflow.sources.tables import read_table
 
-ALL_TABLES = ("patients", "vitals", "patient_changes", "vital_changes", "load_runs", "column_specs")
+ALL_TABLES = ("patients", "vitals", "patient_changes", "vital_changes", "load_runs", "column_specs", "vitals_drops")
 
 CASES = [
     ("pulse_rate_by_age_group", cohorts.pulse_rate_by_age_group_job, cohorts.PULSE_RATE_BY_AGE_GROUP_SQL),
@@ -57,6 +57,13 @@ CASES = [
     ("copy_formats", loads.copy_formats_job, loads.COPY_FORMATS_SQL),
     ("implausible", plausibility.implausible_readings_job, plausibility.IMPLAUSIBLE_READINGS_SQL),
     ("next_load_marks", loads.next_load_marks_job, loads.NEXT_LOAD_MARKS_SQL),
+    ("trend_alerts", profiles.vitals_trend_alerts_job, profiles.VITALS_TREND_ALERTS_SQL),
+    ("patient_version", releases.vitals_with_patient_version_job, releases.VITALS_WITH_PATIENT_VERSION_SQL),
+    ("deidentified", lambda *at: releases.deidentified_vitals_job(*at).drop("subject"), releases.DEIDENTIFIED_VITALS_SQL),
+    ("store_sql_results", elt.store_sql_results_job, cohorts.PULSE_RATE_BY_AGE_GROUP_SQL),
+    ("incremental_elt", elt.incremental_elt_job, elt.INCREMENTAL_ELT_SQL),
+    ("merge_duplicates", identity.merge_duplicate_patients_job, identity.MERGE_DUPLICATE_PATIENTS_SQL),
+    ("load_landed_files", ingest.load_landed_files_job, ingest.LOAD_LANDED_FILES_SQL),
     ("restartable_load", loads.restartable_load_job, loads.RESTARTABLE_LOAD_SQL),
 ]
 
@@ -111,20 +118,6 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_restartable_load_reruns_each_load_once(spark, sf001, tmp_path):
-    from cohortflow.sources.dataset import Dataset
-
-    dataset = Dataset(spark, str(tmp_path / "ds"))
-    feeds = {t: read_table(spark, sf001, f) for t, f in loads.CHANGE_TABLES.items()}
-    runs = read_table(spark, sf001, "load_runs")
-    first = loads.restartable_load(dataset, runs, feeds)
-    assert first.count() > 0
-    applied = loads.applied_batches(dataset, "patients").count()
-    # a restart finds nothing left to do and adds no rows
-    assert loads.restartable_load(dataset, runs, feeds).count() == 0
-    assert loads.applied_batches(dataset, "patients").count() == applied
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
 def test_approx_unique_patients_within_bounds(spark, data_dir, folder):
     source = f"{data_dir}/{folder}"

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
-from cohortflow.plans import elt, loads, profiles, views
+from conftest import rows, same_multiset
+from cohortflow.operators import changes
+from cohortflow.plans import elt, ingest, loads, profiles, releases, views
 from cohortflow.plans.cohorts import pulse_rate_by_age_group
 from cohortflow.sources.dataset import Dataset
 from cohortflow.sources.tables import read_table
@@ -107,3 +108,90 @@ def test_late_readings_ignore_daylight_saving(spark):
         assert [r.lag_seconds for r in profiles.late_readings(vitals).collect()] == [24 * 3600 + 1800]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@pytest.fixture
+def feeds(spark, odd):
+    return {t: read_table(spark, odd, f) for t, f in loads.CHANGE_TABLES.items()}
+
+
+def test_unfinished_loads_are_applied_once(spark, odd, tables, feeds, tmp_path):
+    dataset = Dataset(spark, str(tmp_path))
+    runs = read_table(spark, odd, "load_runs")
+    loads.start_from_finished_loads(dataset, tables, runs, feeds)
+    stored = changes.ChangedTable(dataset, "vitals")
+    before = stored.read().count()
+    assert loads.restartable_load(dataset, runs, feeds).count() > 0
+    merged = changes.merge_vital_changes(tables["vitals"], feeds["vitals"])
+    assert same_multiset(rows(stored.read()), rows(merged))
+    assert before > 0
+    register = changes.merge_patient_changes(tables["patients"], feeds["patients"])
+    assert same_multiset(rows(changes.ChangedTable(dataset, "patients").read()), rows(register))
+    versions = dataset.segments(stored.stored_as)
+    assert loads.restartable_load(dataset, runs, feeds).count() == 0
+    assert dataset.segments(stored.stored_as) == versions
+
+
+def test_a_stopped_catch_up_leaves_every_load_open(spark, odd, tables, feeds, tmp_path, monkeypatch):
+    dataset = Dataset(spark, str(tmp_path))
+    runs = read_table(spark, odd, "load_runs")
+    loads.start_from_finished_loads(dataset, tables, runs, feeds)
+    before = dataset.segments("vitals_with_changes")
+
+    def fail(*_):
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(elt, "refresh_view", fail)
+        with pytest.raises(RuntimeError):
+            elt.incremental_elt(dataset, runs, feeds)
+    assert dataset.segments("vitals_with_changes") == before and not dataset.exists("load_runs")
+    first = rows(elt.incremental_elt(dataset, runs, feeds))
+    assert rows(elt.incremental_elt(dataset, runs, feeds)) == first
+
+
+def test_the_next_load_starts_from_the_stored_mark(spark, tables, feeds, tmp_path):
+    dataset = Dataset(spark, str(tmp_path))
+    feed = feeds["vitals"]
+    early = feed.where("changed_at < '2024-11-01'")
+    changes.load_since_mark(dataset, "vitals", tables["vitals"], early)
+    newest = early.where("op <> 'D'").agg(F.max("changed_at")).first()[0]
+    assert changes.load_mark(dataset, "vitals") == newest
+    # changes from before the mark are not read again
+    got = changes.load_since_mark(dataset, "vitals", tables["vitals"], feed.where(F.col("changed_at") >= F.lit(newest).cast("timestamp_ntz")))
+    once = changes.merge_vital_changes(tables["vitals"], changes.incremental_vital_rows(feed, changes.DEFAULT_MARK), deletes=False)
+    assert same_multiset(rows(got), rows(once))
+
+
+def test_a_failing_statement_keeps_all_stored_results(spark, tables, tmp_path):
+    dataset = Dataset(spark, str(tmp_path))
+    loads.replicate_tables(dataset, tables)
+    spark.range(3).createOrReplaceTempView("patients")
+    elt.store_sql_results(dataset, {"n": "SELECT count(*) AS n FROM vitals"})
+    with pytest.raises(Exception):
+        elt.store_sql_results(dataset, {"n": "SELECT 0L AS n", "m": "SELECT no_such_column FROM n"})
+    assert rows(elt.store_sql_results(dataset, {"m": "SELECT n + 1 AS m FROM n"})) == [(tables["vitals"].count() + 1,)]
+    assert spark.table("patients").count() == 3  # the caller's own view
+
+
+def test_landed_files_load_once(spark, odd, tables, tmp_path):
+    dataset = Dataset(spark, str(tmp_path))
+    dataset.write("vitals", tables["vitals"])
+    drops = read_table(spark, odd, "vitals_drops")
+    first = rows(ingest.load_landed_files(dataset, drops, tables["patients"]))
+    loaded = sum(r[-1] for r in first)
+    assert loaded > 0 and dataset.read("vitals").count() == tables["vitals"].count() + loaded
+    again = rows(ingest.load_landed_files(dataset, drops, tables["patients"]))
+    assert sum(r[-1] for r in again) == 0 and [r[:5] for r in sorted(again)] == [r[:5] for r in sorted(first)]
+    assert dataset.read("vitals").count() == tables["vitals"].count() + loaded
+
+
+def test_pseudonyms_follow_the_secret(spark, tables):
+    def subjects(secret):
+        return {r[0] for r in releases.deidentified_vitals(tables["patients"], tables["vitals"], secret).select("subject").distinct().collect()}
+
+    # made-up secrets
+    one = subjects("one")
+    assert one == subjects("one") and not one & subjects("two")
+    known = tables["vitals"].join(tables["patients"], "patient_id", "left_semi")
+    assert len(one) == known.select("patient_id").distinct().count()
