@@ -199,7 +199,7 @@ def type_violations(tables: dict[str, DataFrame], specs: Sequence[ColumnSpec]) -
                 for col, bad in rules
             ]
         )
-        exploded = df.select("id", F.explode(checks).alias("c")).where(F.col("c.bad"))
+        exploded = df.select("id", F.explode(F.filter(checks, lambda c: c["bad"])).alias("c"))
         frames.append(
             exploded.select(
                 F.lit(name).alias("table_name"),

@@ -66,10 +66,9 @@ def implausible_readings(vitals: DataFrame) -> DataFrame:
             for rule, measure, cond in plausibility_rules()
         ]
     )
-    flagged = vitals.select("id", "patient_id", "recorded_at", F.explode(checks).alias("c"))
+    flagged = vitals.select("id", "patient_id", "recorded_at", F.explode(F.filter(checks, lambda c: c["bad"])).alias("c"))
     return (
-        flagged.where(F.col("c.bad"))
-        .select("id", "patient_id", "recorded_at", F.col("c.rule").alias("rule"), F.col("c.value").alias("value"))
+        flagged.select("id", "patient_id", "recorded_at", F.col("c.rule").alias("rule"), F.col("c.value").alias("value"))
         .dropDuplicates(["id", "rule"])
     )
 

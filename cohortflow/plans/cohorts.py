@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.age import age_group, age_years, group_rank
@@ -208,34 +208,30 @@ def approx_unique_patients_by_age_group(
 
 
 def pulse_quantiles_by_age_group(
-    patients: DataFrame,
-    vitals: DataFrame,
-    as_of: dt.date | str | None = None,
-    accuracy: int = 10000,
+    patients: DataFrame, vitals: DataFrame, as_of: dt.date | str | None = None
 ) -> DataFrame:
-    """Approximate 50th, 90th and 99th percentile pulse per age group.
+    """50th, 90th and 99th percentile pulse per age group, each the pulse at that rank.
 
-    ``percentile_approx`` keeps a bounded quantile summary per group and
-    merges summaries map-side, so a hot patient or a large group never has to
-    fit in one task. The join to the register is salted on patient keys
-    holding a large share of the readings. With the default accuracy the
-    rank error is at most 1/10000 of the group's values.
+    Equal pulses are counted, per patient before the join and per age group after
+    it, so the ranks come from one row per group and pulse value.
     """
     register = patients.where(F.col("patient_id").isNotNull()).select(
         "patient_id", age_group(age_years("date_of_birth", as_of)).alias("age_group")
     )
-    pulses = vitals.select("patient_id", "pulse_rate")
-    pairs = salted_join(pulses, register, "patient_id")
-    q = F.percentile_approx("pulse_rate", [0.5, 0.9, 0.99], accuracy)
+    per_patient = vitals.groupBy("patient_id", "pulse_rate").agg(F.count("pulse_rate").alias("n"))
+    counts = per_patient.join(register, "patient_id").groupBy("age_group", "pulse_rate").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy("age_group")
+    ranked = counts.withColumns(
+        {"upto": F.sum("n").over(group.orderBy("pulse_rate")), "total": F.sum("n").over(group)}
+    )
     return (
-        pairs.groupBy("age_group")
-        .agg(F.count("pulse_rate").alias("pulse_values"), q.alias("_q"))
-        .select(
-            "age_group",
-            "pulse_values",
-            F.col("_q")[0].cast("int").alias("p50_pulse"),
-            F.col("_q")[1].cast("int").alias("p90_pulse"),
-            F.col("_q")[2].cast("int").alias("p99_pulse"),
+        ranked.groupBy("age_group")
+        .agg(
+            F.max("total").alias("pulse_values"),
+            *[
+                F.min(F.when(F.col("upto") * 100 >= F.col("total") * p, F.col("pulse_rate"))).alias(f"p{p}_pulse")
+                for p in (50, 90, 99)
+            ],
         )
         .orderBy(group_rank("age_group"))
     )
@@ -439,6 +435,17 @@ FROM patients p JOIN vitals v ON p.patient_id = v.patient_id
 GROUP BY 1
 """
 
+PULSE_QUANTILES_BY_AGE_GROUP_SQL = f"""
+WITH {_duck_age_groups()}, r AS (
+  SELECT age_group, pulse_rate, count(pulse_rate) OVER (PARTITION BY age_group) AS n,
+         row_number() OVER (PARTITION BY age_group ORDER BY pulse_rate NULLS LAST) AS r
+  FROM p JOIN vitals v ON p.patient_id = v.patient_id
+)
+SELECT age_group, any_value(n)::BIGINT AS pulse_values,
+       {", ".join(f"min(CASE WHEN r * 100 >= n * {q} THEN pulse_rate END)::INT AS p{q}_pulse" for q in (50, 90, 99))}
+FROM r GROUP BY age_group
+"""
+
 PATIENTS_BY_AGE_GROUP_SQL = f"""
 WITH {_duck_age_groups(", id")}
 SELECT age_group, count(DISTINCT id)::BIGINT AS patients,

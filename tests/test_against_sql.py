@@ -18,6 +18,7 @@ CASES = [
     ("daily", cohorts.daily_readings_by_age_group_job, cohorts.DAILY_READINGS_BY_AGE_GROUP_SQL),
     ("gender", cohorts.vitals_by_gender_and_age_group_job, cohorts.VITALS_BY_GENDER_AND_AGE_GROUP_SQL),
     ("state", cohorts.vitals_by_state_job, cohorts.VITALS_BY_STATE_SQL),
+    ("pulse_quantiles", cohorts.pulse_quantiles_by_age_group_job, cohorts.PULSE_QUANTILES_BY_AGE_GROUP_SQL),
     ("patients_by_age_group", cohorts.patients_by_age_group_job, cohorts.PATIENTS_BY_AGE_GROUP_SQL),
     ("readings_per_patient", profiles.readings_per_patient_job, profiles.READINGS_PER_PATIENT_SQL),
     ("top_patients", profiles.top_patients_by_readings_job, profiles.TOP_PATIENTS_BY_READINGS_SQL),
