@@ -12,6 +12,7 @@ from cohortflow.sources.landed import parse_landed
 from cohortflow.sources.tables import SCHEMAS
 from cohortflow.streaming.common import EpochLog, read_arrivals, run_until_caught_up
 
+
 def _upsert_stream(spark, arrivals, feed, table, rows, root, checkpoint, files_per_batch) -> DataFrame:
     stored = ChangedTable(Dataset(spark, root), table)
     if not stored.exists():
