@@ -3,9 +3,10 @@
 E-mail and IP addresses, card and phone numbers that match a strict pattern
 always count. Loose patterns propose further spans: numbers written in other
 ways, disguised addresses, and credentials. Boosted trees judge each candidate
-by its format and the words before it. They are trained on a bounded sample of
-the corpus, in which strict matches and named credentials are the examples; the
-clue that makes an example sure is hidden from the trees.
+by its format and the words before it. They are trained on strict matches that
+are rewritten in those other ways, on named credentials, and on numbers that are
+surely something else, such as dates. These come from a bounded sample of the
+corpus and from a few typical texts.
 """
 
 from __future__ import annotations
@@ -40,6 +41,13 @@ _TOKEN = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}")
 _NAMED = re.compile(r"(?:password|passwd|token|secret|api[_-]?key)[\"']?\s?[:=]\s?[\"']?\Z", re.I)
 _CONTEXT = ("phone tel call mobile fax", "card visa credit payment", "ip host server address", "mail contact write", "key password token secret login", "order invoice isbn version page")
 _NUMBER = re.compile("[0-9]")
+#: Years, dates, decimal fractions and ISBNs, and what is written before numbers that aren't for calling.
+_OTHER_NUMBER = re.compile(
+    r"(?:19|20)[0-9]{2}(?:[\x20./-]{1,2}(?:19|20)[0-9]{2})+|(?:19|20)[0-9]{2}([./-]?)[01][0-9]\1[0-3][0-9](?:[\x20-]?[0-9]{2}){0,3}"
+    r"|[0-3]?[0-9]([./-])[01]?[0-9]\2(?:19|20)[0-9]{2}|[0-9]\.[0-9]{6,}|97[89](?:[\x20-]?[0-9]){10}"
+)
+_NAMED_NUMBER = re.compile(r"(?:\b(?:isbn|issn|doi|order|invoice|version|page|id)|[#$€£])[\s:=#]{0,3}\Z", re.I)
+_DATES = re.compile(r"(?:[0-3]?[0-9]\.[01]?[0-9]\.?[\x20-]{0,2}){2}")
 
 
 def luhn(digits: str) -> bool:
@@ -85,8 +93,9 @@ def candidates(text: str) -> list[tuple[int, int, str]]:
         found += [(m.start(), m.end(), "email") for m in _DISGUISED.finditer(text)]
     if _NUMBER.search(text):
         for m in _DIGITS.finditer(text):
-            digits = sum(map(str.isdigit, m[0]))
-            kinds = ("ip",) if m[0].count(".") == 3 and digits <= 12 else ("phone",) * (digits <= 15) + ("card",) * (13 <= digits <= 19)
+            digits, groups = sum(map(str.isdigit, m[0])), re.findall("[0-9]+", m[0])
+            address = m[0].count(".") == 3 and len(groups) == 4 and all(len(x) <= 3 and int(x) <= 255 for x in groups)
+            kinds = ("ip",) if address else ("phone",) * (digits <= 15) + ("card",) * (13 <= digits <= 19)
             found += [(m.start(), m.end(), kind) for kind in kinds]
         for m in _TOKEN.finditer(text):
             if any(map(str.isdigit, m[0])) and any(map(str.isalpha, m[0])):
@@ -95,27 +104,82 @@ def candidates(text: str) -> list[tuple[int, int, str]]:
 
 
 def features(text: str, span: tuple[int, int, str]) -> list[float]:
-    """Format and context of a candidate, without the clues that make an example sure."""
+    """Format and context of a candidate, without the names that make credentials sure."""
     start, end, kind = span
     own, before = text[start:end], text[max(0, start - 40) : start].lower()
     digits, letters = sum(map(str.isdigit, own)), sum(map(str.isalpha, own))
     groups = re.findall("[0-9]+", own)
     format_ = [len(own), digits, letters, own.count("."), own.count("-"), own.count(" "), own.count("/"), own.count("("), len(groups), max(map(len, groups), default=0), len(set(own.lower()))]
     context = [float(any(w in before for w in words.split())) for words in _CONTEXT] if kind != "secret" else [0.0] * len(_CONTEXT)
-    return [*format_, float(own.isupper()), float(text[end : end + 1].isalnum()), *context]
+    checked = kind == "card" and luhn("".join(groups))
+    return [*format_, float(own.isupper()), float(text[end : end + 1].isalnum()), float(checked), *context]
+
+
+def _rewritten(own: str, kind: str) -> list[str]:
+    """A strict match in the ways that only loose patterns find."""
+    if kind == "email":
+        name, host = own.split("@")
+        return [f"{name} (at) {host}", f"{name}[at]{host}", f"{name} (at) {host.replace('.', ' (dot) ')}"]
+    if kind == "ip":
+        return [own.replace(".", ". "), own.replace(".", " .")]
+    digits = re.sub("[^0-9]", "", own)
+    if kind == "card":
+        groups = [digits[i : i + 4] for i in range(0, len(digits), 4)]
+        return [own, ".".join(groups), "/".join(groups)]
+    code = re.match(r"\+(?:[0-9]{1,3}(?![0-9])|[17]|[0-9]{2})", own)
+    national = own[code.end() :].lstrip(" .-)")
+    return [own[1:], national, re.sub("[^0-9]+", ".", national).strip("."), "0" + re.sub("[()]", "", national)]
 
 
 def _examples(text: str) -> Iterator[tuple[str, list[float], int]]:
+    """Kind, features and answer of what surely is personal data or surely isn't; doubtful candidates are no examples."""
+
+    def placed(a: int, b: int, kind: str, own: str, context: bool = True) -> list[float]:
+        before = text[max(0, a - 40) : a] if context else ""
+        return features(before + own + text[b : b + 1], (len(before), len(before) + len(own), kind))
+
     sure = strict_spans(text)
+    for a, b, kind in sure:
+        for own in _rewritten(text[a:b], kind):
+            yield kind, placed(a, b, kind, own), 1
     for a, b, kind in candidates(text):
+        own = text[a:b]
         if kind == "secret":
-            label = bool(_NAMED.search(text[max(0, a - 20) : a])) or text.startswith("AKIA", a)
-        else:
-            label = any(k == kind and s < b and a < e for s, e, k in sure)
-        yield kind, features(text, (a, b, kind)), int(label)
-    for a, b, kind in sure:
-        if kind == "email":  # disguised addresses are judged by what plain ones look like
-            yield kind, features(text, (a, b, kind)), 1
+            named = _NAMED.search(text[max(0, a - 20) : a]) or own.startswith("AKIA")
+            yield kind, placed(a, b, kind, own), int(bool(named))
+        elif any(s < b and a < e for s, e, _ in sure):
+            continue
+        elif kind == "card" and not luhn(re.sub("[^0-9]", "", own)):
+            for other in _rewritten(own, kind):
+                yield kind, placed(a, b, kind, other), 0
+        elif kind == "phone" and (_OTHER_NUMBER.fullmatch(own) or _NAMED_NUMBER.search(text[max(0, a - 12) : a])):
+            yield kind, placed(a, b, kind, own), 0
+            yield kind, placed(a, b, kind, own, context=False), 0
+        elif (kind == "ip" and _DATES.fullmatch(own)) or (kind == "email" and own[-1].isdigit()):
+            yield kind, placed(a, b, kind, own), 0
+
+
+def _typical() -> Iterator[str]:
+    """Invented texts with examples of every kind, so that one that a corpus hardly holds is judged too."""
+    for i in range(40):
+        key = hashlib.sha256(str(i).encode()).hexdigest()
+        d = str(int(key, 16))[1:40]
+        word = ("", "", "call ", "phone: ")[i % 4]
+        yield f"{word}+1 ({d[:3]}) {d[3:6]}-{d[6:10]}"
+        yield f"{word}+49 {d[:3]} {d[3:10]}"
+        yield f"{word}+33 {d[0]} {d[1:3]} {d[3:5]} {d[5:7]} {d[7:9]}"
+        yield f"call +1{d[:10]}"
+        card = next(x for x in (d[:15] + str(c) for c in range(10)) if luhn(x))
+        yield " ".join(card[j : j + 4] for j in range(0, 16, 4))
+        yield d[:15] + str((int(card[-1]) + 1 + i % 9) % 10)
+        yield f"{'abcdefgh'[i % 8 :]}.{d[: i % 3]}x@mail.{('example', 'host')[i % 2]}.org"
+        yield f"sold (at) {d[:2]}.{d[2:4]}"
+        yield ".".join(str(int(d[j : j + 3]) % 156 + 100 * (i % 2)) for j in range(0, 12, 3))
+        yield f"{10 + i % 19}.{10 + i % 3}. - {11 + i % 19}.{10 + i % 3}"
+        yield f"token = {(key[:40], key[:32].upper())[i % 2]}"
+        yield f"chapter-{i}-of-the-{('annual', 'last')[i % 2]}-report"
+        yield (f"{1950 + i}-{1955 + i}", f"{1990 + i}-0{i % 9 + 1}-1{i % 10}", f"3.{d[:8]}", f"978-{d[0]}-{d[1:3]}-{d[3:9]}-{d[9]}")[i % 4]
+        yield f"{('order', 'invoice', 'id')[i % 3]} {d[: 7 + i % 6]}"
 
 
 @dataclass
@@ -143,8 +207,6 @@ class Detector:
 def learn_personal_data(docs: DataFrame, rows: int = TRAINING_ROWS) -> Detector:
     """Train on the candidates in at most `rows` documents, taken in the order of their ids' hashes."""
     picked = docs.select(F.col("doc_id").alias("picked")).where("picked is not null").distinct().orderBy(F.xxhash64("picked"), "picked").limit(rows).collect()
-    if not picked:
-        return Detector()
     sample = docs.sparkSession.createDataFrame(picked, "picked long")
     texts = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("picked")).select("text").where("text is not null")
 
@@ -155,7 +217,9 @@ def learn_personal_data(docs: DataFrame, rows: int = TRAINING_ROWS) -> Detector:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.string(), pa.list_(pa.float64()), pa.int64()), strict=True)], names=["kind", "features", "label"])
 
     found = texts.mapInArrow(each, "kind string, features array<double>, label long")
-    examples = sorted(map(tuple, found.orderBy(F.xxhash64("kind", "features", "label")).limit(20 * rows).collect()), key=lambda r: hashlib.md5(repr(r).encode()).digest())
+    sampled = map(tuple, found.orderBy(F.xxhash64("kind", "features", "label")).limit(20 * rows).collect())
+    typical = (x for text in _typical() for x in _examples(text))
+    examples = sorted([*sampled, *typical], key=lambda r: hashlib.md5(repr(r).encode()).digest())
     judges = {}
     for kind in KINDS:
         own = [r for r in examples if r[0] == kind]

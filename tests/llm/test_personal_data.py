@@ -58,6 +58,20 @@ def test_finds_and_redacts(spark):
     assert redact_personal_data(docs.limit(0), detector).count() == 0
 
 
+def test_redacts_what_is_written_in_other_ways(spark):
+    # made up: every number and address here is invented
+    loose = {
+        "ring 1 (394) 555-4006 or (394) 555-4006": "ring [phone] or [phone]",
+        "paid by 4111.1111.1111.1111 then": "paid by [card] then",
+        "write to jane.doe (at) host.org now": "write to [email] now",
+        "not 4111.1111.1111.1112, nor 1939-1945, nor order 123456789": None,
+    }
+    strict = ["ring +1 (394) 555-4006 or see", "paid by 4111 1111 1111 1111 then", "write to jane.doe@host.org now"]
+    docs = spark.createDataFrame(list(enumerate([*loose, *strict] * 20)), "doc_id long, text string")
+    done = {r.text for r in redact_personal_data(docs, learn_personal_data(docs)).collect()}
+    assert {new or old for old, new in loose.items()} <= done
+
+
 def test_trees_learn_what_one_cut_cannot():
     x = np.random.default_rng(1).random((2000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
