@@ -5,8 +5,8 @@ always count. Loose patterns propose further spans: numbers written in other
 ways, disguised addresses, and credentials. Boosted trees judge each candidate
 by its format and the words before it. They are trained on strict matches that
 are rewritten in those other ways, on named credentials, and on numbers that are
-surely something else, such as dates. These come from a bounded sample of the
-corpus and from a few typical texts.
+surely something else, such as dates. These come from a bounded sample for each
+kind, drawn from the whole corpus, and from a few typical texts.
 """
 
 from __future__ import annotations
@@ -18,15 +18,15 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm.boosting import BoostedTrees
 from cohortflow.llm.storage import read_table
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-#: Documents that the trees are trained on, at most.
-TRAINING_ROWS = 3_000
+#: Different examples of each kind and answer that the trees are trained on, at most.
+TRAINING_ROWS = 1_000
 #: The least calibrated probability at which a candidate of each kind counts.
 THRESHOLDS = {"email": 0.9, "ip": 0.95, "card": 0.95, "phone": 0.95, "secret": 0.9}
 
@@ -131,32 +131,34 @@ def _rewritten(own: str, kind: str) -> list[str]:
     return [own[1:], national, re.sub("[^0-9]+", ".", national).strip("."), "0" + re.sub("[()]", "", national)]
 
 
-def _examples(text: str) -> Iterator[tuple[str, list[float], int]]:
-    """Kind, features and answer of what surely is personal data or surely isn't; doubtful candidates are no examples."""
+def _examples(text: str) -> Iterator[tuple[str, list[float], int, int]]:
+    """Kind, features, answer and hash of what surely is personal data or surely isn't; doubtful candidates are no examples."""
 
-    def placed(a: int, b: int, kind: str, own: str, context: bool = True) -> list[float]:
+    def example(a: int, b: int, kind: str, own: str, label: int, context: bool = True) -> tuple[str, list[float], int, int]:
         before = text[max(0, a - 40) : a] if context else ""
-        return features(before + own + text[b : b + 1], (len(before), len(before) + len(own), kind))
+        around = before + own + text[b : b + 1]
+        place = hashlib.blake2b(around.encode(), digest_size=8).digest()
+        return kind, features(around, (len(before), len(before) + len(own), kind)), label, int.from_bytes(place, signed=True)
 
     sure = strict_spans(text)
     for a, b, kind in sure:
         for own in _rewritten(text[a:b], kind):
-            yield kind, placed(a, b, kind, own), 1
+            yield example(a, b, kind, own, 1)
     for a, b, kind in candidates(text):
         own = text[a:b]
         if kind == "secret":
             named = _NAMED.search(text[max(0, a - 20) : a]) or own.startswith("AKIA")
-            yield kind, placed(a, b, kind, own), int(bool(named))
+            yield example(a, b, kind, own, int(bool(named)))
         elif any(s < b and a < e for s, e, _ in sure):
             continue
         elif kind == "card" and not luhn(re.sub("[^0-9]", "", own)):
             for other in _rewritten(own, kind):
-                yield kind, placed(a, b, kind, other), 0
+                yield example(a, b, kind, other, 0)
         elif kind == "phone" and (_OTHER_NUMBER.fullmatch(own) or _NAMED_NUMBER.search(text[max(0, a - 12) : a])):
-            yield kind, placed(a, b, kind, own), 0
-            yield kind, placed(a, b, kind, own, context=False), 0
+            yield example(a, b, kind, own, 0)
+            yield example(a, b, kind, own, 0, context=False)
         elif (kind == "ip" and _DATES.fullmatch(own)) or (kind == "email" and own[-1].isdigit()):
-            yield kind, placed(a, b, kind, own), 0
+            yield example(a, b, kind, own, 0)
 
 
 def _typical() -> Iterator[str]:
@@ -184,7 +186,7 @@ def _typical() -> Iterator[str]:
 
 @dataclass
 class Detector:
-    """A trained judge for each kind that the sample had examples of."""
+    """A trained judge for each kind."""
 
     judges: dict[str, BoostedTrees] = field(default_factory=dict)
 
@@ -204,27 +206,29 @@ class Detector:
         return sorted(found + added, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def learn_personal_data(docs: DataFrame, rows: int = TRAINING_ROWS) -> Detector:
-    """Train on the candidates in at most `rows` documents, taken in the order of their ids' hashes."""
-    picked = docs.select(F.col("doc_id").alias("picked")).where("picked is not null").distinct().orderBy(F.xxhash64("picked"), "picked").limit(rows).collect()
-    sample = docs.sparkSession.createDataFrame(picked, "picked long")
-    texts = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("picked")).select("text").where("text is not null")
+def draw_examples(docs: DataFrame, rows: int) -> DataFrame:
+    """At most `rows` different examples of each kind and answer, taken from all documents in the order of their hashes."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [x for text in batch.column(0).to_pylist() for x in _examples(text)]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.string(), pa.list_(pa.float64()), pa.int64()), strict=True)], names=["kind", "features", "label"])
+            found = [x for text in batch.column(0).to_pylist() for x in _examples(text)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found, strict=True), (pa.string(), pa.list_(pa.float64()), pa.int64(), pa.int64()), strict=True)], names=["kind", "features", "label", "place"])
+
+    found = docs.select(F.col("text").cast("string")).where("text is not null").mapInArrow(each, "kind string, features array<double>, label long, place long")
+    different = found.groupBy("kind", "label", "place").agg(F.min("features").alias("features"))
+    rank = F.row_number().over(Window.partitionBy("kind", "label").orderBy("place"))
+    return different.withColumn("rank", rank).where(F.col("rank") <= rows).select("kind", "features", "label", "place")
 
-    found = texts.mapInArrow(each, "kind string, features array<double>, label long")
-    sampled = map(tuple, found.orderBy(F.xxhash64("kind", "features", "label")).limit(20 * rows).collect())
+
+def learn_personal_data(docs: DataFrame, rows: int = TRAINING_ROWS) -> Detector:
+    """Train a judge for every kind on typical examples and those drawn from the documents."""
     typical = (x for text in _typical() for x in _examples(text))
-    examples = sorted([*sampled, *typical], key=lambda r: hashlib.md5(repr(r).encode()).digest())
+    examples = sorted([*map(tuple, draw_examples(docs, rows).collect()), *typical], key=lambda r: hashlib.md5(repr(r).encode()).digest())
     judges = {}
     for kind in KINDS:
         own = [r for r in examples if r[0] == kind]
-        if sum(r[2] for r in own) >= 10:
-            judges[kind] = BoostedTrees().fit(np.array([r[1] for r in own], float), np.array([r[2] for r in own], float))
+        judges[kind] = BoostedTrees().fit(np.array([r[1] for r in own], float), np.array([r[2] for r in own], float))
     return Detector(judges)
 
 

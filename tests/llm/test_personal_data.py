@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from cohortflow.llm.boosting import BoostedTrees
-from cohortflow.llm.personal_data import find_personal_data, learn_personal_data, luhn, personal_data_job, redact_personal_data, strict_spans
+from cohortflow.llm.personal_data import draw_examples, find_personal_data, learn_personal_data, luhn, personal_data_job, redact_personal_data, strict_spans
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -72,6 +72,24 @@ def test_redacts_what_is_written_in_other_ways(spark):
     assert {new or old for old, new in loose.items()} <= done
 
 
+def test_judges_kinds_that_few_documents_hold(spark):
+    # made up: three credentials and one phone number among 5,000 documents
+    token = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rare = {7: f"token = {token(1)}", 2500: f"token = {token(2)}", 4900: f"token = {token(3)}", 4000: "ring (394) 555-4006 now"}
+    docs = spark.createDataFrame([(i, rare.get(i, "plain words")) for i in range(5000)], "doc_id long, text string")
+    done = redact_personal_data(docs, learn_personal_data(docs)).where("text != 'plain words'").collect()
+    assert {r.doc_id: r.text for r in done} == {7: "token = [secret]", 2500: "token = [secret]", 4900: "token = [secret]", 4000: "ring [phone] now"}
+
+
+def test_draws_examples_from_the_whole_corpus(spark):
+    # made up: one document in 500 has a phone number, and one more is a copy
+    rows = [(i, f"see +1{3945550000 + i} there" if i % 500 == 0 else "plain words") for i in range(10_001)]
+    docs = spark.createDataFrame([*rows, (None, rows[0][1])], "doc_id long, text string")
+    drawn = draw_examples(docs, 1000).collect()
+    assert {(r.kind, r.label) for r in drawn} == {("phone", 1)} and len(drawn) == 3 * 21
+    assert draw_examples(docs, 5).count() == 5
+
+
 def test_trees_learn_what_one_cut_cannot():
     x = np.random.default_rng(1).random((2000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
