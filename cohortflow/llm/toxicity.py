@@ -5,7 +5,7 @@ labelled documents, and small fixed lists for targets, negation and reported
 speech. Four transducers read the symbols of a clause side by side. Each keeps a
 small state and passes a factor on to every insult; their composition multiplies
 the factors, so that an insult aimed at someone counts more, and a negated or
-quoted one less.
+quoted one less. A threat weighs something by itself where it is aimed at someone.
 """
 
 from __future__ import annotations
@@ -29,10 +29,14 @@ LEAST_WEIGHT = np.log(5)
 #: ...by a likelihood ratio that chance reaches for about one word in a million.
 LEAST_RATIO = 24
 STEM_BYTES = (5, 6, 8)
+#: What a threat aimed at someone weighs, unless the learned insults weigh more.
+THREAT_WEIGHT = 3.0
+#: The score's coefficients as far as labels don't tell otherwise.
+UNLEARNED = np.array([-3.0, 3.0, 0.0])
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 SYMBOLS = {
     THREAT: "kill hurt destroy beat punish crush töten schlagen tuer frapper matar golpear",
-    TARGET: "you your yourself he she they them him her these those du ihr sie tu vous ils ellos usted",
+    TARGET: "you your yourself he she they them him her these those du dich ihr euch sie tu te toi vous ils ellos usted",
     NEGATION: "not never no neither nor isn't aren't don't nicht nie kein ne jamais pas nunca",
     REPORT: "said says wrote called quoted claimed reported sagte schrieb dit disait dijo",
 }
@@ -70,6 +74,20 @@ def clause_weight(symbols: list[int], weights: list[float]) -> float:
     return total
 
 
+def aimed_threats(symbols: np.ndarray, clauses: np.ndarray) -> np.ndarray:
+    """Which words are threats with a target among the next three words of their clause.
+
+    Where the verb comes last, the target is the word before it.
+    """
+    threat, target = symbols == THREAT, symbols == TARGET
+    out = np.zeros(len(symbols), bool)
+    for n in (1, 2, 3):
+        out[:-n] |= threat[:-n] & target[n:] & (clauses[:-n] == clauses[n:])
+    last = np.append(clauses[1:] != clauses[:-1], True)[: len(clauses)]
+    out[1:] |= threat[1:] & last[1:] & target[:-1] & (clauses[:-1] == clauses[1:])
+    return out
+
+
 class Words:
     """A block's words in ASCII lower case, with the keys of each one's stems and of the whole word."""
 
@@ -108,10 +126,12 @@ class Grammar:
         for keys in words.keys:
             weight = np.maximum(weight, _look_up(self.keys, self.weights, keys))
         out = np.zeros((len(block.ids), 3))
-        hit = np.flatnonzero(weight)
         symbol = _look_up(self.symbol_keys, self.symbols, words.keys[0]).astype(np.int64)
-        symbol[hit] = INSULT
         same = words.document * (len(block.data) + 1) + words.clause
+        aimed = aimed_threats(symbol, same)
+        symbol[(weight > 0) & (symbol != THREAT)] = INSULT
+        weight[aimed] = np.maximum(weight[aimed], max(THREAT_WEIGHT, np.median(self.weights) if len(self.weights) else 0))
+        hit = np.flatnonzero(weight)
         for clause in np.unique(same[hit]):
             a, b = np.searchsorted(same, clause), np.searchsorted(same, clause, side="right")
             value = clause_weight(symbol[a:b].tolist(), weight[a:b].tolist())
@@ -168,7 +188,7 @@ def learn(blocks: list[tuple[Block, np.ndarray]]) -> Grammar:
     fixed = sorted((int(k), s) for s, listed in SYMBOLS.items() for k in _word_keys(listed))
     out = Grammar(
         keys[sure], weight[sure],
-        np.array([k for k, _ in fixed], np.uint64), np.array([s for _, s in fixed]), np.array([-3.0, 0, 0]),
+        np.array([k for k, _ in fixed], np.uint64), np.array([s for _, s in fixed]), UNLEARNED,
     )
     if blocks:
         x, y = np.concatenate([out.features(b) for b, _ in blocks]), np.concatenate([labels for _, labels in blocks])
@@ -177,11 +197,11 @@ def learn(blocks: list[tuple[Block, np.ndarray]]) -> Grammar:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Newton's method with a small penalty."""
+    """Newton's method with a small penalty for leaving the unlearned coefficients."""
     beta = np.zeros(x.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-x @ beta))
-        slope = x.T @ (y - p) - 0.1 * beta
+        slope = x.T @ (y - p) - 0.1 * (beta - UNLEARNED)
         beta += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(beta)), slope)
     return beta
 
