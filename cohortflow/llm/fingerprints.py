@@ -5,6 +5,9 @@ times it occurred before, so that repeats count. Each of `FUNCTIONS` orders of
 these picks the two that come first in it. They are put back in the order of the
 text and hashed together. Two texts agree on such a pair only if they share both
 strings in the same order; texts with the same strings in another order don't.
+
+All orders are by one hash, counted from different starting points around the
+circle of its values. Each is as random as the hash, and one sort serves them all.
 """
 
 from __future__ import annotations
@@ -24,9 +27,11 @@ from cohortflow.llm.storage import read_table
 LETTERS = 8
 #: Pairs in a fingerprint, and how many hexadecimal digits each takes.
 FUNCTIONS, DIGITS = 64, 4
-#: How many strings of a document are expected among those that its first two are looked for in.
-EXPECTED = 16
-_ORDERS = mix(np.arange(1, FUNCTIONS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+#: Bytes worked on at a time, so that they stay in the processor's cache.
+SLICE_BYTES = 128 << 10
+#: Bits of the hash that strings are ordered by; what is equal in them keeps the order of the text.
+ORDER_BITS = np.uint64(40)
+_STARTS = np.arange(FUNCTIONS, dtype=np.uint64) * np.uint64(2 ** int(ORDER_BITS) // FUNCTIONS)
 
 
 def strings_of(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -55,23 +60,27 @@ def times_before(strings: np.ndarray, document: np.ndarray) -> np.ndarray:
 
 def fingerprints_of(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A row of FUNCTIONS 16-bit values for each document of a block."""
+    cuts = [*np.flatnonzero(np.diff(bounds[:-1] // SLICE_BYTES, prepend=-1)), len(bounds) - 1]
+    slices = [_fingerprints(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a]) for a, b in zip(cuts, cuts[1:], strict=False)]
+    return np.concatenate([np.zeros((0, FUNCTIONS), np.uint16), *slices])
+
+
+def _fingerprints(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     sizes, strings = np.diff(bounds), strings_of(data, bounds)
     document = np.repeat(np.arange(len(sizes)), sizes)
-    numbered = (mix(strings + times_before(strings, document) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
-    limit = np.minimum(2**32 - 1, EXPECTED * 2**32 // np.maximum(sizes, 1)).astype(np.uint32)
-    limits, filled, out = np.repeat(limit, sizes), np.flatnonzero(sizes), np.zeros((len(sizes), FUNCTIONS), np.uint16)
-    for i, order in enumerate(_ORDERS):
-        values = numbered * order
-        near = np.flatnonzero(values <= limits)
-        few = np.flatnonzero(np.bincount(document[near], minlength=len(sizes)) < np.minimum(sizes, 2))
-        if len(few):
-            near = np.union1d(near, np.concatenate([np.arange(bounds[d], bounds[d + 1]) for d in few]))
-        near = near[np.argsort((document[near] << 32) | values[near], kind="stable")]
-        one = np.searchsorted(document[near], filled)
-        two = np.minimum(one + 1, len(near) - 1)
-        one, two = near[one], near[np.where(document[near[two]] == filled, two, one)]
-        one, two = np.minimum(one, two), np.maximum(one, two)
-        out[filled, i] = mix(strings[one] * np.uint64(3) + strings[two]) >> np.uint64(48)
+    numbered = mix(strings + times_before(strings, document) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64) - ORDER_BITS
+    keys = document.astype(np.uint64) << ORDER_BITS | numbered
+    order = np.argsort(keys)
+    ordered = keys[order]
+    if np.any(ordered[1:] == ordered[:-1]):
+        order = np.argsort(keys, kind="stable")
+    out, filled = np.zeros((len(sizes), FUNCTIONS), np.uint16), np.flatnonzero(sizes)
+    first, end = bounds[filled, None], bounds[filled + 1, None]
+    one = np.searchsorted(ordered, filled.astype(np.uint64)[:, None] << ORDER_BITS | _STARTS)
+    one = np.where(one < end, one, first)
+    two = np.where(one + 1 < end, one + 1, first)
+    one, two = order[one], order[two]
+    out[filled] = mix(strings[np.minimum(one, two)] * np.uint64(3) + strings[np.maximum(one, two)]) >> np.uint64(48)
     return out
 
 

@@ -12,16 +12,16 @@ from cohortflow.llm.hashing import mix
 
 
 def plain_fingerprint(text):
-    """One string after the other, without ranges, limits or blocks."""
+    """One string after the other, without slices, shared sorts or blocks."""
     data, seen, strings = bytes(LETTERS - 1) + (text or "").encode(), Counter(), []
     for end in range(LETTERS, len(data) + 1):
         string = mix(np.frombuffer(data[end - LETTERS : end], "<u8"))
-        numbered = mix(string + np.uint64(seen[int(string[0])]) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+        numbered = mix(string + np.array([seen[int(string[0])]], np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         seen[int(string[0])] += 1
-        strings.append((int(numbered[0]), end, string))
+        strings.append((int(numbered[0]) >> 24, end, string))
     out = ""
-    for order in fingerprints._ORDERS.tolist():
-        first = sorted(sorted((n * order % 2**32, end, string) for n, end, string in strings)[:2], key=lambda x: x[1])
+    for start in range(0, 2**40, 2**40 // FUNCTIONS):
+        first = sorted(sorted(((n - start) % 2**40, end, string) for n, end, string in strings)[:2], key=lambda x: x[1])
         out += f"{int((mix(first[0][2] * np.uint64(3) + first[-1][2]) >> np.uint64(48))[0]):0{DIGITS}x}" if first else "0" * DIGITS
     return out
 
@@ -42,13 +42,19 @@ def test_equals_plain_version(spark):
         assert found[i] == plain_fingerprint(text), (i, text)
 
 
-def test_rare_short_choice(monkeypatch):
-    """Documents of which too few strings come near the front are searched in full."""
-    data = np.frombuffer(made_up_text(random.Random(4), 3000).encode(), np.uint8)
-    bounds = np.array([0, 1000, 1000, len(data)])
+def test_ties_and_slices(monkeypatch):
+    """Fingerprints don't depend on what else lies in the block, also where strings agree in the bits that are sorted by."""
+    texts = [made_up_text(random.Random(i), n) for i, n in enumerate((900, 0, 70, 3000, 900))] + ["a" * 500]
+    texts = [t.encode() for t in [*texts, texts[0]]]
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
     usual = fingerprints.fingerprints_of(data, bounds)
-    monkeypatch.setattr(fingerprints, "EXPECTED", 1)
-    assert (fingerprints.fingerprints_of(data, bounds) == usual).all()
+    monkeypatch.setattr(fingerprints, "SLICE_BYTES", 64)
+    assert (fingerprints.fingerprints_of(data, bounds) == usual).all() and (usual[0] == usual[-1]).all()
+    monkeypatch.setattr(fingerprints, "ORDER_BITS", np.uint64(8))
+    monkeypatch.setattr(fingerprints, "_STARTS", np.arange(FUNCTIONS, dtype=np.uint64) * np.uint64(4))
+    alone = fingerprints.fingerprints_of(data, bounds)
+    monkeypatch.setattr(fingerprints, "SLICE_BYTES", 1 << 20)
+    assert (fingerprints.fingerprints_of(data, bounds) == alone).all()
 
 
 def test_likeness_follows_edits(spark):
