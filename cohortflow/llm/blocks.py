@@ -10,6 +10,7 @@ depends on the number of buckets, which follows the corpus.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,7 @@ from cohortflow.llm.storage import stored
 
 BLOCK_BYTES = 2 << 20
 #: Keys that a bucket holds on average.
-BUCKET_KEYS = 3_000_000
+BUCKET_KEYS = 1_500_000
 
 BLOCK_SCHEMA = "block long, size long, ids array<long>, lengths array<long>, text binary"
 KEY_SCHEMA = "kind string, bucket long, block long, n long, keys binary, repeated binary"
@@ -41,6 +42,14 @@ _BITS = pa.schema(
 )
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; Python workers live on after a task, next to those of the next one."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 @dataclass
 class Block:
     """Some documents: their ids, all their bytes, and where each begins (then the end)."""
@@ -153,6 +162,8 @@ def _compare(table: pa.Table) -> pa.Table:
     bits = [[np.packbits(x[e - n : e]).tobytes() for e, n in zip(ends, sizes, strict=True)] for x in (shared, owned)]
     bits.append([spread[e - n : e].tobytes() if spread[e - n : e].any() else b"" for e, n in zip(ends, sizes, strict=True)])
     columns = [table["kind"], table["bucket"], table["block"], table["n"], *(pa.array(x, pa.binary()) for x in bits)]
+    del keys, more, order, group, first, last, shared, owned, spread
+    release_memory()
     return pa.table(columns, schema=_BITS)
 
 

@@ -12,13 +12,14 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm.blocks import Block, id_and_text, read_blocks
+from cohortflow.llm.blocks import Block, id_and_text, read_blocks, release_memory
 from cohortflow.llm.hashing import find_words, lower_ascii, word_hashes
 from cohortflow.llm.storage import read_table, stored
 
@@ -29,8 +30,10 @@ VOCABULARY = "word_bpe_49k.json"
 GROUP_PIECES = 200_000
 #: The local search ends after so many sequences in a row that it couldn't empty.
 PATIENCE = 30
-#: Words whose ids a worker remembers.
+#: Words whose ids a worker remembers; beyond that it forgets the older half.
 CACHED_WORDS = 400_000
+#: Stands between words that are tokenized together, and how many of them are.
+BETWEEN, TOGETHER = b"\x01", 100
 PIECE_SCHEMA = "number long, doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -47,15 +50,27 @@ class Tokens:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.between = self.tokenizer.encode(BETWEEN.decode(), add_special_tokens=False).ids[0]
         self.known: dict[bytes, bytes] = {}
 
+    def _learn(self, words: list[bytes]) -> None:
+        alone = [w for w in words if BETWEEN in w]
+        plain = [w for w in words if BETWEEN not in w] if alone else words
+        for w in alone:
+            self.known[w] = np.array(self.tokenizer.encode(w.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
+        groups = [plain[a : a + TOGETHER] for a in range(0, len(plain), TOGETHER)]
+        for a in range(0, len(groups), 50):
+            texts = [(b" %b " % BETWEEN).join([*g, b""]).decode() for g in groups[a : a + 50]]
+            for group, found in zip(groups[a:], self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=False):
+                ids = np.array(found.ids, np.uint32)
+                raw, ends = ids.tobytes(), np.flatnonzero(ids == self.between).tolist()
+                for word, start, end in zip(group, [-1, *ends], ends, strict=False):
+                    self.known[word] = raw[4 * start + 4 : 4 * end]
+
     def _ids(self, words: list[bytes]) -> list[bytes]:
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for a in range(0, len(new), 5_000):
-            found = self.tokenizer.encode_batch([w.decode() for w in new[a : a + 5_000]], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(new[a:], found, strict=False))
+            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
+        self._learn([w for w in words if w not in self.known])
         return [self.known[w] for w in words]
 
     def of(self, block: Block, last: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,6 +117,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], path: str | None, capacity: int)
         types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
         names = ["number", "doc_id", "piece", "start", "length", "ids_crc32"]
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
+    release_memory()
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:

@@ -40,7 +40,7 @@ def test_odd_texts(spark):
     """Texts made up for the test, with everything that could change where words end."""
     texts = [
         "The end. A,B it's O'Neil's, don't...stop", "", None, "<|endoftext|> <|ENDOFTEXT|>", "Ünïcode é ΟΔΟΣ İstanbul ﬁ",
-        "tab\tnew space x", "12.5,30 a.1 1.a", "漢字かな。テスト", "a ,b .c ., ,.", "x" * 3000, "word " * 900, "é.é,e.", "🙂🙂. ok🙂.",
+        "tab\tnew space x", "12.5,30 a.1 1.a", "漢字かな。テスト", "a ,b .c ., ,.", "x" * 3000, "word " * 900, "é.é,e.", "🙂🙂. ok🙂.", "a\x01b \x01 c\x01",
     ]
     docs = spark.createDataFrame([(i, t, -1) for i, t in enumerate(texts)], "doc_id long, text string, piece int").repartition(3)
     check(pack_documents(docs, capacity=256).collect(), texts, 256)
