@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from pyspark.sql import types as T
 
 from cohortflow.functions.time import ntz
 from cohortflow.sources.dataset import Dataset, new_run_root
-from cohortflow.sources.tables import MEASURES, PATIENT_COLUMNS, VITAL_COLUMNS, read_table
+from cohortflow.sources.partitioned import PartitionedTable
+from cohortflow.sources.tables import MEASURES, PATIENT_COLUMNS, SCHEMAS, VITAL_COLUMNS, read_table
 
 CHANGE_ORDER = ("changed_at", "change_seq")
 READING_VALUES = ("patient_id", "recorded_at", *MEASURES)
@@ -170,6 +172,12 @@ def update_patients_with_audit(
     )
 
 
+def update_register(register: PartitionedTable, changes: DataFrame, run_time: dt.datetime | str) -> None:
+    """``update_patients_with_audit`` on a stored register; parts without an updated id stay untouched."""
+    updates = changes.where(F.col("op") == "U")
+    register.merge(updates, lambda stored, new: update_patients_with_audit(stored, new, run_time))
+
+
 def patient_versions(patients: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every registration with its validity interval.
 
@@ -247,7 +255,12 @@ def incremental_vital_rows(changes: DataFrame, mark: dt.datetime | str) -> DataF
 
 # Stored tables ------------------------------------------------------------------
 
-LAST_CHANGE = ("op", *CHANGE_ORDER)
+LAST_CHANGE_FIELDS = (
+    T.StructField("op", T.StringType()),
+    T.StructField("changed_at", T.TimestampNTZType()),
+    T.StructField("change_seq", T.LongType()),
+)
+LAST_CHANGE = tuple(f.name for f in LAST_CHANGE_FIELDS)
 
 
 class ChangedTable:
@@ -260,12 +273,12 @@ class ChangedTable:
 
     def __init__(self, dataset: Dataset, name: str):
         """``name`` is ``patients`` or ``vitals``."""
-        self.dataset, self.name = dataset, name
-        self.stored_as = f"{name}_with_changes"
+        self.name = name
         self.columns = PATIENT_COLUMNS if name == "patients" else VITAL_COLUMNS
+        self.stored = PartitionedTable(dataset, f"{name}_with_changes", T.StructType([*SCHEMAS[name], *LAST_CHANGE_FIELDS]))
 
     def exists(self) -> bool:
-        return self.dataset.exists(self.stored_as)
+        return self.stored.exists()
 
     def start(self, rows: DataFrame, changes: DataFrame | None = None) -> None:
         """Store a first copy, with ``changes`` applied."""
@@ -275,14 +288,14 @@ class ChangedTable:
             F.lit(None).cast("timestamp_ntz").alias("changed_at"),
             F.lit(None).cast("long").alias("change_seq"),
         )
-        self.dataset.write(self.stored_as, first if changes is None else self._merged(first, changes))
+        self.stored.start(first if changes is None else self._merged(first, changes))
 
     def apply(self, changes: DataFrame) -> None:
-        """Merge ``changes`` into the stored rows, as a new version of the table."""
-        self.dataset.write(self.stored_as, self._merged(self.dataset.read(self.stored_as), changes))
+        """Merge ``changes`` into the stored rows; only the parts that hold changed ids are rewritten."""
+        self.stored.merge(changes, self._merged)
 
     def read(self) -> DataFrame:
-        return self.dataset.read(self.stored_as).where("op <> 'D'").select(*self.columns)
+        return self.stored.read().where("op <> 'D'").select(*self.columns)
 
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         columns = (*self.columns, *LAST_CHANGE)
@@ -300,27 +313,38 @@ class ChangedTable:
 
 # Batch replay ---------------------------------------------------------------------
 
+#: Batches that are applied and saved together.
+BATCHES_AT_ONCE = 50
+
+
+def groups_of_batches(due: DataFrame) -> list[tuple[int, int]]:
+    """First and last ``batch_id`` of each group of batches to apply together, in ascending order."""
+    ids = [r[0] for r in due.select("batch_id").distinct().orderBy("batch_id").collect()]  # one for each day
+    return [(ids[i], ids[min(i + BATCHES_AT_ONCE, len(ids)) - 1]) for i in range(0, len(ids), BATCHES_AT_ONCE)]
+
 
 def replay_change_batches(dataset: Dataset, patients: DataFrame, changes: DataFrame) -> DataFrame:
     """Catch the register up batch by batch, resuming after a stop.
 
     The dataset keeps the starting register (``register_base``) and a log of
     applied batches (``register_batches``, the winning change per id within
-    each batch, with its ``batch_id``). The state
-    after batch ``b`` is the base overridden by the log up to ``b``, later
-    batches winning whatever their commit times. A run applies only the
-    batches missing from the log, all in one atomic append, so a rerun after
-    a stop neither loses nor repeats a batch.
+    each batch, with its ``batch_id``). The state after batch ``b`` is the base
+    overridden by the log up to ``b``, later batches winning whatever their
+    commit times. A run takes up the batches missing from the log in ascending
+    order and saves them in groups of ``BATCHES_AT_ONCE``, so a run after a stop
+    continues behind the last group saved.
     """
     if not dataset.exists("register_base"):
         dataset.write("register_base", stored_rows(patients))
-    pending = changes
+    due = changes.select("batch_id").distinct()
     if dataset.exists("register_batches"):
-        done = dataset.read("register_batches").select("batch_id").distinct()
-        pending = changes.join(done, "batch_id", "left_anti")
-    reduced = latest_per_key(pending, PATIENT_COLUMNS, keys=["batch_id"])
-    if pending.limit(1).count() > 0:
-        dataset.append("register_batches", reduced)
+        due = due.join(dataset.read("register_batches").select("batch_id").distinct(), "batch_id", "left_anti")
+    for first, last in groups_of_batches(due):
+        group = changes.where(F.col("batch_id").between(first, last)).join(due, "batch_id", "left_semi")
+        dataset.append("register_batches", latest_per_key(group, PATIENT_COLUMNS, keys=["batch_id"]))
+    if not dataset.exists("register_batches"):
+        dataset.write("register", dataset.read("register_base"))
+        return dataset.read("register")
     log = dataset.read("register_batches")
     state = apply_changes(
         dataset.read("register_base"), log, PATIENT_COLUMNS, order=("batch_id", *CHANGE_ORDER)
@@ -377,9 +401,12 @@ def replay_change_batches_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def update_patients_with_audit_job(spark: SparkSession, source: str) -> DataFrame:
+    patients, changes = _patients(spark, source)
     dataset = Dataset(spark, new_run_root(spark, "update_patients_with_audit"))
-    dataset.write("patients", update_patients_with_audit(*_patients(spark, source), DEFAULT_RUN_TIME))
-    return dataset.read("patients")
+    register = PartitionedTable(dataset, "register", SCHEMAS["patients"])
+    register.start(stored_rows(patients))
+    update_register(register, changes, DEFAULT_RUN_TIME)
+    return register.read()
 
 
 def load_mark(dataset: Dataset, table: str) -> dt.datetime:
@@ -396,23 +423,26 @@ def load_mark(dataset: Dataset, table: str) -> dt.datetime:
 def load_since_mark(dataset: Dataset, table: str, rows: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge what changed since the stored mark into the copy of ``table`` and move the mark.
 
-    ``rows`` are the first copy, used while the dataset has none. Copy and mark
+    ``rows`` are the first copy, used while the dataset has none. After that, a
+    load rewrites only the parts of the copy that hold changed ids. Copy and mark
     become visible together, so a run that fails starts from the same mark again.
     """
     mark = load_mark(dataset, table)
-    stored = dataset.read(table) if dataset.exists(table) else rows
+    copy = PartitionedTable(dataset, f"{table}_copy", SCHEMAS[table])
     if table == "patients":
-        merged, incoming = incremental_patient_load(stored, changes, mark)
-        cursor = F.max("modified_at")
+        incoming, cursor = incremental_patient_rows(changes, mark), F.max("modified_at")
+        merged = partial(apply_changes, columns=PATIENT_COLUMNS, deletes=False)
     else:
-        incoming = incremental_vital_rows(changes, mark)
-        merged = merge_vital_changes(stored, incoming, deletes=False)
-        cursor = F.max("changed_at")
+        incoming, cursor = incremental_vital_rows(changes, mark), F.max("changed_at")
+        merged = partial(merge_vital_changes, deletes=False)
     with dataset.together():
-        dataset.write(table, merged)
+        if copy.exists():
+            copy.merge(incoming, merged)
+        else:
+            copy.start(merged(rows, incoming))
         next_mark = incoming.agg(F.coalesce(cursor, ntz(mark)).alias("mark"))
         dataset.append("load_marks", next_mark.select(F.lit(table).alias("table_name"), "mark"))
-    return dataset.read(table)
+    return copy.read()
 
 
 def incremental_patient_load_job(spark: SparkSession, source: str) -> DataFrame:

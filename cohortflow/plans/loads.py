@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cohortflow.functions.means import rounded_mean
 from cohortflow.functions.time import micros
-from cohortflow.operators.changes import ChangedTable
+from cohortflow.operators.changes import ChangedTable, groups_of_batches
 from cohortflow.sources.dataset import Dataset, new_run_root
 from cohortflow.sources.tables import read_table
 
@@ -284,30 +284,29 @@ def restartable_load(
 ) -> DataFrame:
     """Apply every unfinished load to the stored tables and record it as succeeded.
 
-    All pending loads of a table are merged in one pass; per id the newest change
-    decides, so the result is that of applying them one by one, and applying one
-    again changes nothing. Tables and succeeded runs become visible together:
-    after a stop, the next run finds the same loads unfinished. Returns the loads
-    that were unfinished.
+    Loads are applied in the order of their batches, in groups of
+    ``BATCHES_AT_ONCE``. The tables and the succeeded runs of a group become
+    visible together: after a stop, the next run continues behind the last whole
+    group. Per id the newest change decides, so applying a load again changes
+    nothing. Returns the loads that were unfinished.
     """
-    with dataset.together():
-        dataset.write("pending_loads", unfinished_loads(run_log(dataset, runs), changes))
-        pending = dataset.read("pending_loads")
-        if pending.isEmpty():
-            return pending
-        for table, feed in changes.items():
-            due = pending.where(F.col("table_name") == table).select("batch_id")
-            if not due.isEmpty():
+    dataset.write("pending_loads", unfinished_loads(run_log(dataset, runs), changes))
+    pending = dataset.read("pending_loads")
+    for first, last in groups_of_batches(pending):
+        group = pending.where(F.col("batch_id").between(first, last))
+        with dataset.together():
+            for table, feed in changes.items():
+                due = group.where(F.col("table_name") == table).select("batch_id")
                 ChangedTable(dataset, table).apply(feed.join(due, "batch_id", "left_semi"))
-        finished = pending.select(
-            F.concat("table_name", F.lit("-"), F.col("batch_id").cast("string")).alias("load_id"),
-            "batch_id",
-            "table_name",
-            F.lit("succeeded").alias("status"),
-            (F.col("attempts") + 1).cast("int").alias("attempt"),
-            F.col("rows_to_apply").alias("rows_written"),
-        )
-        dataset.append("load_runs", finished)
+            finished = group.select(
+                F.concat("table_name", F.lit("-"), F.col("batch_id").cast("string")).alias("load_id"),
+                "batch_id",
+                "table_name",
+                F.lit("succeeded").alias("status"),
+                (F.col("attempts") + 1).cast("int").alias("attempt"),
+                F.col("rows_to_apply").alias("rows_written"),
+            )
+            dataset.append("load_runs", finished)
     return pending
 
 

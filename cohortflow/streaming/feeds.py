@@ -35,8 +35,8 @@ def patient_changes_upsert_stream(
     ``patients`` is the first copy, used while the dataset has none. Every
     micro-batch is merged into the stored table; an older change that arrives
     late, even after a delete, has no effect, nor has a batch that is replayed
-    after a crash. A micro-batch rewrites the table, so take as many files per
-    batch as the wanted delay allows.
+    after a crash. A micro-batch rewrites the parts of the table that hold changed
+    ids, so take as many files per batch as the wanted delay allows.
     """
     return _upsert_stream(spark, arrivals, "patient_changes", "patients", patients, root, checkpoint, files_per_batch)
 

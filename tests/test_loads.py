@@ -127,9 +127,9 @@ def test_unfinished_loads_are_applied_once(spark, odd, tables, feeds, tmp_path):
     assert before > 0
     register = changes.merge_patient_changes(tables["patients"], feeds["patients"])
     assert same_multiset(rows(changes.ChangedTable(dataset, "patients").read()), rows(register))
-    versions = dataset.segments(stored.stored_as)
+    versions = dataset.segments("vitals_with_changes")
     assert loads.restartable_load(dataset, runs, feeds).count() == 0
-    assert dataset.segments(stored.stored_as) == versions
+    assert dataset.segments("vitals_with_changes") == versions
 
 
 def test_a_stopped_catch_up_leaves_every_load_open(spark, odd, tables, feeds, tmp_path, monkeypatch):
