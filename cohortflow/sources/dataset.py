@@ -149,7 +149,8 @@ class Dataset:
         return f"{self.root}/{name}"
 
     def _versions(self, name: str) -> list[str]:
-        return sorted(v for v in self.fs.children(self._table_dir(name)) if v.startswith("v"))
+        versions = [v for v in self.fs.children(self._table_dir(name)) if v.startswith("v")]
+        return sorted(versions, key=lambda v: int(v[1:]))
 
     def _new_version(self, name: str) -> str:
         versions = self._versions(name)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,10 @@ PARTS, LEAST_IDS = 1000, 5_000
 INDEX_SCHEMA = "part long, folder string, width long"
 
 
+def _part(width: int) -> Column:
+    return F.coalesce(F.floor(F.col("id") / width), F.lit(-1)).alias("part")
+
+
 class PartitionedTable:
     """A table of a dataset, kept in parts by its ``id``."""
 
@@ -41,8 +45,7 @@ class PartitionedTable:
 
     def _store(self, rows: DataFrame, width: int, kept: dict[int, str]) -> None:
         folder = uuid.uuid4().hex
-        part = F.coalesce(F.floor(F.col("id") / width), F.lit(-1)).alias("part")
-        dealt = rows.select(*self.schema.names, part).hint("rebalance", "part")
+        dealt = rows.select(*self.schema.names, _part(width)).hint("rebalance", "part")
         dealt.write.partitionBy("part").parquet(f"{self.root}/{folder}")
         written = [int(p.removeprefix("part=")) for p in self.dataset.fs.children(f"{self.root}/{folder}") if p.startswith("part=")]
         index = [(None, None, width), *((p, f, width) for p, f in (kept | dict.fromkeys(written, folder)).items())]
@@ -54,11 +57,13 @@ class PartitionedTable:
         width = max(LEAST_IDS, ((high or 0) - (low or 0)) // PARTS + 1)
         self._store(rows, width, {})
 
+    def part(self) -> Column:
+        """The part in which a row with column ``id`` lies."""
+        return _part(self._index()[0])
+
     def parts_of(self, keys: DataFrame) -> list[int]:
         """The parts in which the ids of ``keys`` lie; there are at most as many as the table has ranges."""
-        width, _ = self._index()
-        part = F.coalesce(F.floor(F.col("id") / width), F.lit(-1)).alias("part")
-        return sorted(r.part for r in keys.select(part).distinct().collect())
+        return sorted(r.part for r in keys.select(self.part()).distinct().collect())
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         """All rows, or those of some parts."""
@@ -74,8 +79,11 @@ class PartitionedTable:
         ``merged`` must return rows only of ids that are stored in these parts or changed.
         """
         touched = self.parts_of(changes)
-        if touched:
-            width, folders = self._index()
-            kept = {p: f for p, f in folders.items() if p not in set(touched)}
-            self._store(merged(self.read(touched), changes), width, kept)
+        self.replace(touched, merged(self.read(touched), changes))
         return touched
+
+    def replace(self, parts: Sequence[int], rows: DataFrame) -> None:
+        """Put ``rows``, which must lie in ``parts``, in the place of all rows there."""
+        if parts:
+            width, folders = self._index()
+            self._store(rows, width, {p: f for p, f in folders.items() if p not in set(parts)})
