@@ -98,7 +98,8 @@ def raw_fields(lines: DataFrame) -> DataFrame:
     ``lines`` come from :func:`counted_lines`. Adds ``_kind``, ``_text``,
     ``_blank``, ``_header`` (true on CSV line 1),
     ``_shape`` (NULL when the line has a usable shape, else why not) and one
-    ``raw_<field>`` string per reading field.
+    ``raw_<field>`` string per reading field. ``_every`` lists all fields of the
+    line with their text, also those that no reading column is declared for.
     """
     text = _clean(F.col("line"))
     staged = lines.withColumn("_kind", file_kind(F.col("file_name"))).withColumn("_text", text)
@@ -132,7 +133,10 @@ def raw_fields(lines: DataFrame) -> DataFrame:
         from_csv = F.nullif(F.get(F.col("_fields"), pos - 1), F.lit(""))
         from_csv = F.when(pos > 0, from_csv)
         raws[f"raw_{name}"] = F.when(csv, from_csv).otherwise(F.col("_obj")[name])
-    return staged.withColumn("_shape", shape).withColumns(raws).drop("_fields", "_obj", "_names")
+    csv_fields = F.transform(F.arrays_zip("_names", "_fields"), lambda x: F.struct(x["_names"].alias("field"), F.nullif(x["_fields"], F.lit("")).alias("value")))
+    json_fields = F.transform(F.map_entries(F.from_json("_text", "map<string,string>")), lambda x: F.struct(x["key"].alias("field"), x["value"].alias("value")))
+    every = F.when(csv, csv_fields).when(jsonl, json_fields).alias("_every")
+    return staged.withColumn("_shape", shape).withColumns(raws).withColumn("_every", every).drop("_fields", "_obj", "_names")
 
 
 def _int_value(raw: Column) -> Column:
@@ -313,7 +317,7 @@ WITH first AS (
   FROM lines
   WHERE trim(text) <> '' AND NOT (kind = 'csv' AND line_no = 1)
 )
-SELECT line_id, file_name, line_no, line, received_at, {selected},
+SELECT line_id, file_name, line_no, line, received_at, text, kind, names, fields, {selected},
        ({" AND ".join(f"coalesce({c}, false)" for c in ok)}) AS accepted
 FROM shaped
 """

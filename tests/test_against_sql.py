@@ -6,7 +6,7 @@ import pytest
 
 from conftest import duck, rows, same_multiset
 from cohortflow.operators import changes, dedupe, identity, integrity, lookups, plausibility, surrogate
-from cohortflow.plans import cohorts, dashboards, elt, ingest, loads, profiles, releases, views
+from cohortflow.plans import cohorts, dashboards, elt, ingest, loads, profiles, releases, undeclared, views
 from cohortflow.sources.tables import read_table
 
 ALL_TABLES = ("patients", "vitals", "patient_changes", "vital_changes", "load_runs", "column_specs", "vitals_drops")
@@ -66,6 +66,7 @@ CASES = [
     ("merge_duplicates", identity.merge_duplicate_patients_job, identity.MERGE_DUPLICATE_PATIENTS_SQL),
     ("load_landed_files", ingest.load_landed_files_job, ingest.LOAD_LANDED_FILES_SQL),
     ("dashboard_cube", dashboards.dashboard_cube_job, dashboards.DASHBOARD_CUBE_SQL),
+    ("undeclared_fields", undeclared.recover_undeclared_fields_job, undeclared.RECOVER_UNDECLARED_FIELDS_SQL),
     ("restartable_load", loads.restartable_load_job, loads.RESTARTABLE_LOAD_SQL),
 ]
 
