@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,8 @@ _DIGITS = re.compile(r"(?<![0-9A-Za-z])\+?\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}(
 _DISGUISED = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?[(\[]at[)\] ]{1,2}[A-Za-z0-9-]+(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]+)+")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}")
 _NAMED = re.compile(r"(?:password|passwd|token|secret|api[_-]?key)[\"']?\s?[:=]\s?[\"']?\Z", re.I)
+#: Words and numbers joined by dashes or slashes, as in file names and addresses of pages; other tokens without a name may be credentials.
+_WORDY = re.compile(r"/?(?:(?:[A-Za-z]{1,15}|[0-9]{1,8})[_/+-]+)+(?:[A-Za-z]{0,15}|[0-9]{1,8})")
 _CONTEXT = ("phone tel call mobile fax", "card visa credit payment", "ip host server address", "mail contact write", "key password token secret login", "order invoice isbn version page")
 _NUMBER = re.compile("[0-9]")
 #: Years, dates, decimal fractions and ISBNs, and what is written before numbers that aren't for calling.
@@ -103,6 +107,23 @@ def candidates(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
+class Taken:
+    """Spans by their start, to tell quickly whether another one overlaps any of them."""
+
+    def __init__(self, spans: list[tuple[int, int, str]]):
+        self.starts = sorted(a for a, *_ in spans)
+        self.ends = list(accumulate((b for _, b, _ in sorted(spans)), max))
+
+    def meets(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+
+def is_named(text: str, start: int) -> bool:
+    """Whether a token is called a credential right before it, or begins like one of a known kind."""
+    return bool(_NAMED.search(text[max(0, start - 20) : start])) or text.startswith("AKIA", start)
+
+
 def features(text: str, span: tuple[int, int, str]) -> list[float]:
     """Format and context of a candidate, without the names that make credentials sure."""
     start, end, kind = span
@@ -141,15 +162,18 @@ def _examples(text: str) -> Iterator[tuple[str, list[float], int, int]]:
         return kind, features(around, (len(before), len(before) + len(own), kind)), label, int.from_bytes(place, signed=True)
 
     sure = strict_spans(text)
+    taken = Taken(sure)
     for a, b, kind in sure:
         for own in _rewritten(text[a:b], kind):
             yield example(a, b, kind, own, 1)
     for a, b, kind in candidates(text):
         own = text[a:b]
         if kind == "secret":
-            named = _NAMED.search(text[max(0, a - 20) : a]) or own.startswith("AKIA")
-            yield example(a, b, kind, own, int(bool(named)))
-        elif any(s < b and a < e for s, e, _ in sure):
+            if is_named(text, a):
+                yield example(a, b, kind, own, 1)
+            elif _WORDY.fullmatch(own):
+                yield example(a, b, kind, own, 0)
+        elif taken.meets(a, b):
             continue
         elif kind == "card" and not luhn(re.sub("[^0-9]", "", own)):
             for other in _rewritten(own, kind):
@@ -191,18 +215,20 @@ class Detector:
     judges: dict[str, BoostedTrees] = field(default_factory=dict)
 
     def spans(self, text: str) -> list[tuple[int, int, str]]:
-        """All strict spans, and the likeliest candidates that overlap none of them nor one another."""
-        found = strict_spans(text)
-        proposed = [s for s in candidates(text) if s[2] in self.judges and not any(a < s[1] and s[0] < b for a, b, _ in found)]
-        scored = []
+        """All strict spans and named credentials, and the likeliest candidates that overlap none of them nor one another."""
+        found, proposed = strict_spans(text), candidates(text)
+        found += [s for s in proposed if s[2] == "secret" and is_named(text, s[0])]
+        taken, scored = Taken(found), []
+        proposed = [s for s in proposed if s[2] in self.judges and not taken.meets(s[0], s[1])]
         for kind in {s[2] for s in proposed}:
             own = [s for s in proposed if s[2] == kind]
             scores = self.judges[kind].score(np.array([features(text, s) for s in own]))
             scored += [(-p, s) for p, s in zip(scores.tolist(), own, strict=True) if p >= THRESHOLDS[kind]]
-        added: list[tuple[int, int, str]] = []
+        added: list[tuple[int, int, str]] = []  # in the order of the text; none overlaps another
         for _, s in sorted(scored):
-            if not any(a < s[1] and s[0] < b for a, b, _ in added):
-                added.append(s)
+            at = bisect_left(added, s)
+            if (at == 0 or added[at - 1][1] <= s[0]) and (at == len(added) or added[at][0] >= s[1]):
+                added.insert(at, s)
         return sorted(found + added, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

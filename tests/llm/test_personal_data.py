@@ -2,12 +2,13 @@
 
 import hashlib
 import re
+import time
 
 import numpy as np
 import pytest
 
 from cohortflow.llm.boosting import BoostedTrees
-from cohortflow.llm.personal_data import draw_examples, find_personal_data, learn_personal_data, luhn, personal_data_job, redact_personal_data, strict_spans
+from cohortflow.llm.personal_data import Detector, Taken, draw_examples, find_personal_data, learn_personal_data, luhn, personal_data_job, redact_personal_data, strict_spans
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -81,6 +82,41 @@ def test_judges_kinds_that_few_documents_hold(spark):
     assert {r.doc_id: r.text for r in done} == {7: "token = [secret]", 2500: "token = [secret]", 4900: "token = [secret]", 4000: "ring [phone] now"}
 
 
+def test_named_credentials_always_go(spark):
+    # made up: as many credentials with a name as without one, and ordinary long tokens
+    token = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    named = [(i, f"see token = {token(i)} here") for i in range(200)]
+    bare = [(1000 + i, f"see {token(i + 500)} here") for i in range(200)]
+    plain = [(2000 + i, f"see the-{i}-best-recipes-of-{1900 + i} here") for i in range(200)]
+    docs = spark.createDataFrame(named + bare + plain, "doc_id long, text string")
+    done = {r.doc_id: r.text for r in redact_personal_data(docs, learn_personal_data(docs)).collect()}
+    assert all(done[i] == "see token = [secret] here" for i, _ in named)
+    assert sum(done[i] == "see [secret] here" for i, _ in bare) >= 190
+    assert all(done[i] == text for i, text in plain)
+
+
+def test_time_grows_with_the_text():
+    # a made-up log: twice the lines take about twice the time
+    detector = Detector({k: BoostedTrees().fit(np.zeros((20, 20)), np.arange(20) % 2.0) for k in ("ip", "phone", "card")})
+    line = lambda i: f"10.0.{i // 250 % 250}.{i % 250} call 555 010 {1000 + i % 9000}\n"
+    took = []
+    for lines in (20_000, 40_000):
+        text, start = "".join(map(line, range(lines))), time.process_time()
+        assert len(detector.spans(text)) >= lines
+        took.append(time.process_time() - start)
+    assert took[1] < 3 * took[0]
+
+
+def test_overlaps_equal_comparing_all():
+    rng = np.random.default_rng(7)
+    for _ in range(300):
+        spans = [(int(a), int(a + n), "ip") for a, n in zip(rng.integers(0, 60, 6), rng.integers(1, 20, 6), strict=True)]
+        taken = Taken(spans[: rng.integers(0, 6)])
+        few = spans[: len(taken.starts)]
+        for a in range(70):
+            assert taken.meets(a, a + 3) == any(s < a + 3 and a < e for s, e, _ in few)
+
+
 def test_draws_examples_from_the_whole_corpus(spark):
     # made up: one document in 500 has a phone number, and one more is a copy
     rows = [(i, f"see +1{3945550000 + i} there" if i % 500 == 0 else "plain words") for i in range(10_001)]
