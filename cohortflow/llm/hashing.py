@@ -1,15 +1,19 @@
 """Vectorized hashes of byte spans and words.
 
-A span's hash is a polynomial in its bytes modulo 2^64, taken from running sums
-over the whole block, so that a hash costs the same for any length of span.
+A span's hash joins two polynomials in its bytes modulo the prime 2^31 - 1, taken
+from running sums over the whole block, so that a hash costs the same for any
+length of span. A prime modulus matters: modulo a power of two, some regular texts
+collide whatever the base is.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 2**64)
+PRIME = 2**31 - 1
+BASES = (0x3C6EF372, 0x1B873593)
+#: Values worked on at a time, so that they stay in the processor's cache.
+CHUNK = 1 << 14
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SEPARATORS = b" \t\n\v\f\r"
 
@@ -21,7 +25,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SEPARATORS)] = False
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -30,31 +33,51 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base^0 ... base^(n-1), kept for the next block."""
+    """base^0 ... base^(n-1) modulo the prime, kept for the next block."""
     out = _powers.get(base)
     if out is None or len(out) < n:
-        out, done = np.ones(max(n, 1 << 16), np.uint64), 1
+        out, done = np.ones(max(n, 1 << 16), np.uint32), 1
         while done < len(out):
             more = min(done, len(out) - done)
-            out[done : done + more] = out[:more] * np.uint64(pow(base, done, 2**64))
+            out[done : done + more] = out[:more] * np.uint64(pow(base, done, PRIME)) % np.uint64(PRIME)
             done += more
         if n <= 1 << 23:
             _powers[base] = out
     return out[:n]
 
 
+def _fold(x: np.ndarray) -> np.ndarray:
+    """Smaller numbers with the same remainder: below 2^34 from any, below 2^31 + 8 from those."""
+    return (x & np.uint64(PRIME)) + (x >> np.uint64(31))
+
+
 def running_hash(values: np.ndarray) -> np.ndarray:
-    """Sums from which `span_hash` takes the hash of any span; values are bytes or 64-bit words."""
-    if values.dtype == np.uint8:
-        values = _BYTE_VALUES[values]
-    out = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(BASE, len(values)), out=out[1:])
+    """Sums from which `span_hash` takes the hash of any span; values are bytes or 64-bit words.
+
+    Of a 64-bit word, which is a hash itself, each polynomial takes one half.
+    """
+    out = np.zeros((2, len(values) + 1), np.uint64)
+    for i, base in enumerate(BASES):
+        power = powers(base, len(values))
+        part = values if values.dtype == np.uint8 else values.view(np.uint32)[i::2]
+        for a in range(0, len(values), CHUNK):
+            symbols = part[a : a + CHUNK].astype(np.uint64) + np.uint64(1)
+            out[i, a + 1 : a + 1 + CHUNK] = _fold(symbols * power[a : a + CHUNK])
+        np.cumsum(out[i], out=out[i])
     return out
 
 
 def span_hash(running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashes of the spans [start, end); equal spans have equal hashes wherever they lie."""
-    return mix((running[end] - running[start]) * powers(INVERSE, len(running))[start])
+    out = np.zeros(len(start), np.uint64)
+    for sums, base in zip(running, BASES, strict=True):
+        inverse = powers(pow(base, -1, PRIME), len(sums))
+        for a in range(0, len(start), CHUNK):
+            first, last = start[a : a + CHUNK], end[a : a + CHUNK]
+            half = _fold(_fold(_fold(_fold(sums[last] - sums[first])) * inverse[first]))
+            half -= np.uint64(PRIME) * (half >= np.uint64(PRIME))
+            out[a : a + CHUNK] = (out[a : a + CHUNK] << np.uint64(31)) + half
+    return mix(out + np.uint64(1))
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:

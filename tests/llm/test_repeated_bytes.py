@@ -42,6 +42,12 @@ def test_equals_brute_force(spark, length):
     assert [got[i] for i in range(len(texts))] == by_brute_force(texts, length)
 
 
+def test_regular_texts_are_told_apart(spark):
+    parity = [i.bit_count() % 2 for i in range(4096)]
+    docs = spark.createDataFrame([(i, "".join("ab"[x ^ i] for x in parity)) for i in (0, 1)], "doc_id long, text string")
+    assert [r.n_removed for r in repeated_bytes(docs, 3000).collect()] == [0, 0]
+
+
 def test_empty_table_and_null_id(spark):
     docs = spark.createDataFrame([(None, "a text", None)], SCHEMA)
     assert [r.doc_id for r in repeated_bytes(docs).collect()] == [None]

@@ -44,6 +44,12 @@ def test_equals_brute_force(spark, monkeypatch, window, spread):
     assert [got[i] for i in range(len(texts))] == by_brute_force(texts, window)
 
 
+def test_regular_texts_are_told_apart(spark):
+    parity = [i.bit_count() % 2 for i in range(4096)]
+    docs = spark.createDataFrame([(i, " ".join("ab"[x ^ i] for x in parity)) for i in (0, 1)], "doc_id long, text string")
+    assert [r.n_removed for r in repeated_words(docs, 3000).collect()] == [0, 0]
+
+
 def test_empty_table(spark):
     assert repeated_words(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
