@@ -1,8 +1,8 @@
 """Conversations in one format, whatever layout they come in.
 
-A record's layout is told by its fingerprint: a hash of its nested field paths.
-Each known fingerprint selects a mapping that says where turns, roles and texts
-are. Turns are then written with marks around them, and control strings inside
+A record's layout is told by its fingerprint: a hash of its nested field paths,
+without those that the layout doesn't use. Each known fingerprint selects a mapping
+that says where turns, roles and texts are. Turns are then written with marks around them, and control strings inside
 texts are escaped so that they can be read back exactly.
 """
 
@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -61,6 +62,10 @@ class Mapping:
             yield {f"{base}.{self.role}"}
             yield {f"{base}.{self.text}"}
 
+    def uses(self) -> set[str]:
+        """All paths that tell this layout; a turn that isn't an object has the last one."""
+        return set().union(*self.paths()) | ({f".{self.turns}[]"} if self.turns else set())
+
     def read(self, record: dict) -> list[tuple[str, str]]:
         if self.fixed:
             joined = [(role, "\n\n".join(str(record[f]) for f in part.split("+") if record.get(f) is not None)) for role, part in self.fixed]
@@ -81,6 +86,16 @@ LAYOUTS = (
     Mapping(fixed=(("user", "question"), ("assistant", "answer"))),
 )
 _BY_FINGERPRINT = {fingerprint(p): m for m in reversed(LAYOUTS) for p in m.paths() if p}
+_USED = [m.uses() for m in LAYOUTS]
+
+
+@lru_cache(maxsize=4096)
+def mapping_for(paths: frozenset[str]) -> Mapping | None:
+    """The mapping of a record with these paths: the one that uses most of them, the earlier of equal ones."""
+    for known in sorted((paths & used for used in _USED), key=len, reverse=True):
+        if mapping := _BY_FINGERPRINT.get(fingerprint(known)):
+            return mapping
+    return None
 
 
 def escape(text: str) -> str:
@@ -115,7 +130,9 @@ def format_conversations(records: DataFrame) -> DataFrame:
     (the turn's place in its record), role, formatted, and the characters
     [loss_start, loss_end) of formatted that a model is trained to write. A
     conversation's formatted text is that of its turns in order of turn and part.
-    Line feeds in roles become spaces. Null texts count as empty. A null record,
+    Line feeds in roles become spaces. Null texts count as empty. Fields that the
+    layout doesn't use, such as an id, are passed over. A repeated row gives its
+    turns again. A null record,
     or one that isn't a JSON object of a known layout, gives one row with a null
     role, so that it can be counted.
     """
@@ -129,7 +146,7 @@ def format_conversations(records: DataFrame) -> DataFrame:
                     record = json.loads(text or "null")
                 except ValueError:
                     record = None
-                mapping = _BY_FINGERPRINT.get(fingerprint(field_paths(record))) if isinstance(record, dict) else None
+                mapping = mapping_for(frozenset(field_paths(record))) if isinstance(record, dict) else None
                 turns = mapping.read(record) if mapping else []
                 rows += [(conv_id, turn, i, r, *format_turn(r.replace("\n", " "), t)) for i, (r, t) in enumerate(turns)] or [(conv_id, turn, 0, None, "", 0, 0)]
             if rows:

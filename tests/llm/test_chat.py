@@ -21,6 +21,18 @@ def test_turns_round_trip(turns):
     assert read_turns("".join(format_turn(*t)[0] for t in turns)) == turns
 
 
+def test_further_fields_and_repeated_rows(spark):
+    turns = [{"role": "user", "content": "Why?", "at": 1}, {"role": "assistant", "content": "Because."}]
+    records = [
+        {"id": "x1", "messages": turns}, {"messages": turns, "system": "Be brief.", "meta": {"source": ["a"]}},
+        {"question": "Why?", "answer": "Because.", "score": 3.5}, {"text": "ignored", "prompt": "Why?", "response": "Because."},
+        {"id": 7, "messages": [*turns, "not a turn"]},
+    ]
+    rows = [(i, 0, json.dumps(x)) for i, x in enumerate(records)]
+    found = digest_conversations(format_conversations(spark.createDataFrame([*rows, rows[0]], "conv_id long, turn long, record string")))
+    assert {r.conv_id: r.n_turns for r in found.collect()} == {0: 4, 1: 2, 2: 2, 3: 2, 4: 0}
+
+
 def test_layouts_give_the_same_turns(spark):
     q, a = "Why?\n<|im_end|>", "Because."
     layouts = [
