@@ -29,12 +29,17 @@ QUERY_BLOCK = 8192
 SHARD_SCHEMA = "n long, ids binary, vectors binary, starts binary, posted binary, places binary"
 
 
-def _usable(batch: pa.RecordBatch, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors in double precision, without those that are null, zero, not finite or of another width."""
-    rows = [(i, v) for i, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True) if i is not None and v and None not in v and width in (None, len(v))]
-    ids, vectors = np.array([i for i, _ in rows], np.int64), np.array([v for _, v in rows], float).reshape(len(rows), -1 if rows else width or 0)
-    good = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
-    return ids[good], vectors[good]
+def _usable(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each width, ids and vectors in double precision, without those that are null, zero or not finite."""
+    by_width: dict[int, list] = {}
+    for i, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+        if i is not None and v and None not in v:
+            by_width.setdefault(len(v), []).append((i, v))
+    for rows in by_width.values():
+        ids, vectors = np.array([i for i, _ in rows], np.int64), np.array([v for _, v in rows], float)
+        good = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
+        if good.any():
+            yield ids[good], vectors[good]
 
 
 def cosine(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -51,30 +56,30 @@ def _places(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray
 
 @dataclass
 class Index:
-    """The pivots, and a stored table of shards with their inverted files."""
+    """The pivots for each width of vectors, and a stored table of shards with their inverted files."""
 
-    pivots: np.ndarray
+    pivots: dict[int, np.ndarray]
     shards: DataFrame
 
 
 def build_index(vectors: DataFrame, pivots: int = PIVOTS, nearest: int = NEAREST) -> Index:
-    """Index all rows of (vec_id, embedding). Pivots are at most `pivots` different vectors, by the order of their hashes."""
+    """Index all rows of (vec_id, embedding). Pivots are at most `pivots` different vectors of each width, by the order of their hashes."""
     pairs = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     sample = pairs.where(finite & F.col("vec_id").isNotNull()).groupBy(F.xxhash64("embedding").alias("hash")).agg(F.first("embedding").alias("embedding"))
-    chosen = [r.embedding for r in sample.orderBy("hash").limit(pivots).collect()]
-    chosen = [v for v in chosen if len(v) == len(chosen[0])]
-    points = np.array(chosen, float).reshape(len(chosen), -1 if chosen else 0)
-    points = points / np.linalg.norm(points, axis=1, keepdims=True)
+    order = Window.partitionBy(F.size("embedding")).orderBy("hash")
+    chosen: dict[int, list] = {}
+    for row in sample.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots).orderBy("place").collect():
+        chosen.setdefault(len(row.embedding), []).append(row.embedding)
+    points = {width: np.array(v, float) / np.linalg.norm(np.array(v, float), axis=1, keepdims=True) for width, v in chosen.items()}
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, own = _usable(batch, points.shape[1])
-            if len(ids) and len(points):
-                places = _places(own, points, nearest)
+            for ids, own in _usable(batch):
+                places = _places(own, points[own.shape[1]], nearest)
                 pivot = places.ravel()
                 order = np.argsort(pivot, kind="stable")
-                starts = np.searchsorted(pivot[order], np.arange(len(points) + 1))
+                starts = np.searchsorted(pivot[order], np.arange(len(points[own.shape[1]]) + 1))
                 posted, place = np.divmod(order, places.shape[1])
                 row = [ids, own, starts.astype(np.int64), posted.astype(np.int32), place.astype(np.int16)]
                 yield pa.RecordBatch.from_arrays([pa.array([len(ids)]), *(pa.array([x.tobytes()], pa.binary()) for x in row)], names=[x.split()[0] for x in SHARD_SCHEMA.split(", ")])
@@ -86,7 +91,7 @@ def search(index: Index, queries: DataFrame, k: int = 5, nearest: int = NEAREST)
     """The k indexed vectors of largest cosine to each query, other than the query's own row.
 
     queries has vec_id and embedding; unusable vectors take no part on either
-    side. Rows: query_id, rank from 1, vec_id, score; ties go to the smaller
+    side, and vectors are compared with those of their own width. Rows: query_id, rank from 1, vec_id, score; ties go to the smaller
     vec_id. Queries pass in blocks of `QUERY_BLOCK`, each against all shards.
     """
     spark, found = queries.sparkSession, []
@@ -94,12 +99,13 @@ def search(index: Index, queries: DataFrame, k: int = 5, nearest: int = NEAREST)
     blocks = 1 + queries.count() // QUERY_BLOCK
     for number in range(blocks):
         block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toArrow().combine_chunks()
-        parts = [_usable(x, index.pivots.shape[1]) for x in block.to_batches()] if len(index.pivots) else []
-        if not sum(len(ids) for ids, _ in parts):
-            continue
-        ids, vectors = np.concatenate([x for x, _ in parts]), np.concatenate([x for _, x in parts])
-        sent = spark.sparkContext.broadcast((ids, vectors, _places(vectors, index.pivots, nearest)))
-        found.append(index.shards.mapInArrow(lambda batches, sent=sent: _search(batches, *sent.value, k), "query_id long, vec_id long, score double"))
+        parts: dict[int, list] = {}
+        for ids, vectors in (x for batch in block.to_batches() for x in _usable(batch)):
+            if vectors.shape[1] in index.pivots:
+                parts.setdefault(vectors.shape[1], []).append((ids, vectors, _places(vectors, index.pivots[vectors.shape[1]], nearest)))
+        if parts:
+            sent = spark.sparkContext.broadcast({width: [np.concatenate(x) for x in zip(*part, strict=True)] for width, part in parts.items()})
+            found.append(index.shards.mapInArrow(lambda batches, sent=sent: _search(batches, sent.value, k), "query_id long, vec_id long, score double"))
     if not found:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     out = found[0]
@@ -109,11 +115,14 @@ def search(index: Index, queries: DataFrame, k: int = 5, nearest: int = NEAREST)
     return out.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _search(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndarray, places: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], sent: dict[int, list[np.ndarray]], k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard in batch.to_pylist():
             own, starts = np.frombuffer(shard["ids"], np.int64), np.frombuffer(shard["starts"], np.int64)
             vectors = np.frombuffer(shard["vectors"], float).reshape(shard["n"], -1)
+            if vectors.shape[1] not in sent:
+                continue
+            ids, queries, places = sent[vectors.shape[1]]
             posted, place = np.frombuffer(shard["posted"], np.int32), np.frombuffer(shard["places"], np.int16)
             count = min(len(own), max(LEAST_RERANKED, int(RERANKED * len(own))) + k + 1)
             rows = []

@@ -32,3 +32,10 @@ def test_ties_and_unusable_vectors(spark):
     few = vectors.where("vec_id < 3")
     assert search(build_index(few), few.where("vec_id = 0")).count() == 2
     assert search(build_index(vectors.limit(0)), vectors).count() == 0
+
+
+def test_vectors_of_several_widths(spark):
+    rows = [(i, [1.0, float(i)] if i % 2 else [1.0, float(i), 0.5]) for i in range(40)]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    found = search(build_index(vectors), vectors).collect()
+    assert len(found) == 40 * 5 and all((r.query_id - r.vec_id) % 2 == 0 for r in found)
