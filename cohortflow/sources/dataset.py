@@ -205,12 +205,13 @@ class Dataset:
         *,
         partition_by: list[str] | None = None,
         schema: T.StructType | None = None,
+        options: dict[str, str] | None = None,
     ) -> str:
         """Replace ``name`` by the rows of ``df``; returns the version folder."""
         folder = self._new_version(name)
         if schema is not None:
             self.fs.write_text(f"{folder}/{_SCHEMA}", schema.json())
-        self._save(folder, df, partition_by, "parquet", None)
+        self._save(folder, df, partition_by, "parquet", options)
         return folder
 
     def append(
