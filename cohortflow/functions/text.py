@@ -1,4 +1,4 @@
-"""Normalization of person names for matching registrations."""
+"""Normalization of person names and category values."""
 
 from __future__ import annotations
 
@@ -40,3 +40,19 @@ def normalized_name(col: Column | str) -> Column:
     if "names" not in _UDF:
         _UDF["names"] = _name_normalizer()
     return _UDF["names"](col)
+
+
+def _cleaner():
+    def clean(values: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return values.map(lambda x: " ".join(unicodedata.normalize("NFC", x).split()) or None, na_action="ignore")
+
+    return F.pandas_udf(clean, T.StringType())
+
+
+def clean_value(col: Column | str) -> Column:
+    """Text in Unicode NFC without outer white space, inner white space as one space; blank becomes NULL."""
+    if "values" not in _UDF:
+        _UDF["values"] = _cleaner()
+    return _UDF["values"](F.col(col) if isinstance(col, str) else col)
