@@ -92,6 +92,17 @@ def test_daily_watermark_stream_follows_the_lateness_rule(spark, sf001):
     assert same_multiset(got_rows, expected)
 
 
+def test_open_days_take_readings_out_of_order(spark, tmp_path):
+    # made-up readings of one day, each its own micro-batch: the second comes out of order, the last after the day closed
+    arrivals = ["2024-05-01 10:00:00", "2024-05-01 09:00:00", "2024-05-05 00:00:00", "2024-05-01 11:00:00"]
+    for i, at in enumerate(arrivals):
+        given = {"id": str(i), "patient_id": f"'P{i % 2}'", "recorded_at": f"TIMESTAMP_NTZ '{at}'", "created_at": f"TIMESTAMP_NTZ '{at}'", "pulse_rate": str(60 + i)}
+        row = spark.range(1).select(*[F.expr(given.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in readings.VITALS])
+        deliver(row, ["id"], f"{tmp_path}/in/{i}", files=1)
+    got = readings.daily_pulse_stream(spark, f"{tmp_path}/in/*", f"{tmp_path}/days", f"{tmp_path}/ckpt", files_per_batch=1)
+    assert rows(got) == [(dt.date(2024, 5, 1), 2, 2, 60.5)]
+
+
 def test_change_upserts_stream_equals_batch_merge(spark, odd):
     patients = read_table(spark, odd, "patients")
     changes = read_table(spark, odd, "patient_changes")
