@@ -130,10 +130,11 @@ def flag_orphans(
     """Readings with a boolean ``flag``: non-NULL key naming no patient exactly.
 
     A batch finds the orphan keys first, with a job of its own. A stream can't
-    look ahead, so each of its batches is joined to the register's keys.
+    look ahead, so each of its batches is joined to the register's keys. They are
+    merged: broadcast, they would pass through the driver again for every batch.
     """
     if readings.isStreaming:
-        known = patients.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_known", F.lit(True))
+        known = patients.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_known", F.lit(True)).hint("merge")
         joined = readings.join(known, key, "left")
         return joined.withColumn(flag, F.col(key).isNotNull() & F.col("_known").isNull()).drop("_known")
     orphans = orphan_keys(readings, patients, key).withColumn(flag, F.lit(True))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from conftest import duck, rows, same_multiset
 from cohortflow.operators.changes import merge_patient_changes, merge_vital_changes
-from cohortflow.operators.integrity import orphan_readings
+from cohortflow.operators.integrity import flag_orphans, orphan_readings
 from cohortflow.plans.cohorts import pulse_rate_by_age_group
 from cohortflow.sources.dataset import FileSystem
 from cohortflow.sources.landed import accepted_readings, parse_landed, rejected_lines
 from cohortflow.sources.tables import read_table
 from cohortflow.streaming import feeds, readings
+from cohortflow.streaming.common import read_arrivals
 
 
 _CLOCK = [1_700_000_000_000]
@@ -75,6 +76,16 @@ def test_orphan_routing_stream_equals_batch(spark, sf001):
 
 
 
+def test_stream_does_not_broadcast_the_register(spark, sf001, tmp_path):
+    deliver(read_table(spark, sf001, "vitals").limit(10), ["id"], f"{tmp_path}/in", files=1)
+    stream = read_arrivals(spark, f"{tmp_path}/in", readings.VITALS)
+    flagged = flag_orphans(stream, read_table(spark, sf001, "patients"))
+    query = flagged.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/ckpt").trigger(availableNow=True).start()
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_daily_watermark_stream_follows_the_lateness_rule(spark, sf001):
     vitals = read_table(spark, sf001, "vitals")
     root = tempfile.mkdtemp(prefix="daily-")
