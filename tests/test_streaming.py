@@ -86,6 +86,20 @@ def test_stream_does_not_broadcast_the_register(spark, sf001, tmp_path):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_pulse_view_stream_does_not_broadcast_the_register(spark, sf001, tmp_path, monkeypatch):
+    plans = []
+
+    def run(writer, checkpoint):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        plans.append(query._jsq.explainInternal(False))
+
+    monkeypatch.setattr(readings, "run_until_caught_up", run)
+    deliver(read_table(spark, sf001, "vitals").limit(10), ["id"], f"{tmp_path}/in", files=1)
+    readings.pulse_view_stream(spark, f"{tmp_path}/in", read_table(spark, sf001, "patients"), f"{tmp_path}/state", f"{tmp_path}/ckpt")
+    assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
 def test_daily_watermark_stream_follows_the_lateness_rule(spark, sf001):
     vitals = read_table(spark, sf001, "vitals")
     root = tempfile.mkdtemp(prefix="daily-")
