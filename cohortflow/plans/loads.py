@@ -115,7 +115,8 @@ def reconcile_replica(dataset: Dataset, tables: Mapping[str, DataFrame]) -> Data
 # Other stores -----------------------------------------------------------------------
 
 # Writer and reader options that make each text format keep the data intact:
-# microsecond timestamps, surrounding spaces in strings and NULL fields.
+# microsecond timestamps, surrounding spaces in strings and NULL fields. As plain
+# text, a table would take several times the room.
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 FORMAT_OPTIONS: dict[str, dict[str, str]] = {
     "parquet": {},
@@ -128,8 +129,9 @@ FORMAT_OPTIONS: dict[str, dict[str, str]] = {
         "nullValue": "\\N",
         "escape": '"',
         "multiLine": "true",
+        "compression": "gzip",
     },
-    "json": {"timestampNTZFormat": _TS_FORMAT, "ignoreNullFields": "false"},
+    "json": {"timestampNTZFormat": _TS_FORMAT, "ignoreNullFields": "false", "compression": "gzip"},
 }
 
 
@@ -142,22 +144,26 @@ def read_format(spark: SparkSession, fmt: str, path: str, schema: T.StructType)
 
 
 def copy_formats(df: DataFrame, root: str, formats: Sequence[str] = ("parquet", "orc", "csv", "json")) -> DataFrame:
-    """Round-trip ``df`` through each format; report rows read and equality."""
-    spark = df.sparkSession
-    frames = []
+    """Round-trip ``df`` through each format; report rows read and equality.
+
+    All copies are compared with ``df`` as multisets of whole rows in one grouping, so
+    that its own rows are shuffled once, not once for each format.
+    """
+    sides = [df]
     for fmt in formats:
-        path = f"{root}/{fmt}"
-        write_format(df, fmt, path)
-        back = read_format(spark, fmt, path, df.schema)
-        diff = reconcile(df, back, fmt)
-        frames.append(
-            diff.select(
-                F.col("table_name").alias("format"),
-                F.col("copy_rows").alias("rows_read"),
-                ((F.col("missing_rows") == 0) & (F.col("extra_rows") == 0)).alias("same_rows"),
-            )
+        write_format(df, fmt, f"{root}/{fmt}")
+        sides.append(read_format(df.sparkSession, fmt, f"{root}/{fmt}", df.schema))
+    tagged = reduce(DataFrame.unionByName, [side.select("*", F.lit(i).alias("_side")) for i, side in enumerate(sides)])
+    per_row = tagged.groupBy(*df.columns).agg(*[F.count_if(F.col("_side") == i).alias(f"_n{i}") for i in range(len(sides))])
+    found = [
+        F.struct(
+            F.lit(fmt).alias("format"),
+            F.coalesce(F.sum(f"_n{i}"), F.lit(0)).cast("long").alias("rows_read"),
+            (F.count_if(F.col(f"_n{i}") != F.col("_n0")) == 0).alias("same_rows"),
         )
-    return reduce(lambda a, b: a.unionByName(b), frames)
+        for i, fmt in enumerate(formats, start=1)
+    ]
+    return per_row.agg(F.array(*found).alias("_found")).select(F.inline("_found"))
 
 
 def infer_table_schema(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

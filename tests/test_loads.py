@@ -195,3 +195,11 @@ def test_pseudonyms_follow_the_secret(spark, tables):
     assert one == subjects("one") and not one & subjects("two")
     known = tables["vitals"].join(tables["patients"], "patient_id", "left_semi")
     assert len(one) == known.select("patient_id").distinct().count()
+
+
+def test_formats_are_compared_in_one_shuffle(spark, tmp_path):
+    rows_twice = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, " b ")], "id long, name string")
+    report = loads.copy_formats(rows_twice, str(tmp_path))
+    assert rows(report) == [(f, 4, True) for f in ("parquet", "orc", "csv", "json")]
+    assert report._jdf.queryExecution().sparkPlan().toString().count("Union") == 1
+    assert rows(loads.copy_formats(rows_twice.limit(0), str(tmp_path / "none"))) == [(f, 0, True) for f in ("parquet", "orc", "csv", "json")]
