@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,7 @@ VOCABULARY = "word_bpe_49k.json"
 GROUP_PIECES = 200_000
 #: The local search ends after so many sequences in a row that it couldn't empty.
 PATIENCE = 30
-#: Words whose ids a worker remembers; beyond that it forgets the older half.
+#: Words whose ids a worker remembers; beyond that it forgets those not seen for longest.
 CACHED_WORDS = 400_000
 #: Stands between words that are tokenized together, and how many of them are.
 BETWEEN, TOGETHER = b"\x01", 100
@@ -51,27 +50,47 @@ class Tokens:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.between = self.tokenizer.encode(BETWEEN.decode(), add_special_tokens=False).ids[0]
-        self.known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: list[bytes]) -> None:
-        alone = [w for w in words if BETWEEN in w]
-        plain = [w for w in words if BETWEEN not in w] if alone else words
-        for w in alone:
-            self.known[w] = np.array(self.tokenizer.encode(w.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
+        # the words' hashes, ascending, where in ids each one's begin, how many they are, and which block had the word last
+        self.words = np.zeros(0, np.uint64)
+        self.begin, self.size, self.seen = np.zeros((3, 0), np.int64)
+        self.ids = np.zeros(0, np.uint32)
+        self.blocks = 0
+
+    def _tokenize(self, words: list[bytes]) -> list[bytes]:
+        found = {w: np.array(self.tokenizer.encode(w.decode(), add_special_tokens=False).ids, np.uint32).tobytes() for w in words if BETWEEN in w}
+        plain = [w for w in words if w not in found] if found else words
         groups = [plain[a : a + TOGETHER] for a in range(0, len(plain), TOGETHER)]
         for a in range(0, len(groups), 50):
             texts = [(b" %b " % BETWEEN).join([*g, b""]).decode() for g in groups[a : a + 50]]
-            for group, found in zip(groups[a:], self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=False):
-                ids = np.array(found.ids, np.uint32)
+            for group, encoded in zip(groups[a:], self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=False):
+                ids = np.array(encoded.ids, np.uint32)
                 raw, ends = ids.tobytes(), np.flatnonzero(ids == self.between).tolist()
                 for word, start, end in zip(group, [-1, *ends], ends, strict=False):
-                    self.known[word] = raw[4 * start + 4 : 4 * end]
-
-    def _ids(self, words: list[bytes]) -> list[bytes]:
-        if len(self.known) > CACHED_WORDS:
-            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
-        self._learn([w for w in words if w not in self.known])
-        return [self.known[w] for w in words]
+                    found[word] = raw[4 * start + 4 : 4 * end]
+        return [found[w] for w in words]
+
+    def _forget(self) -> None:
+        """Drop the words that weren't seen for longest, at least half of those from earlier blocks."""
+        keep = self.seen > np.median(self.seen)
+        self.words, begin, self.size, self.seen = self.words[keep], self.begin[keep], self.size[keep], self.seen[keep]
+        self.begin = np.cumsum(self.size) - self.size
+        self.ids = self.ids[np.repeat(begin - self.begin, self.size) + np.arange(self.size.sum())]
+
+    def _look_up(self, words: np.ndarray, spell: Callable[[np.ndarray], list[bytes]]) -> np.ndarray:
+        """Where the words with these ascending hashes are kept; spell gives the words of some numbers, for those that are new."""
+        self.blocks += 1
+        if len(self.words) > CACHED_WORDS:
+            self._forget()
+        at = np.searchsorted(self.words, words)
+        new = np.flatnonzero(np.searchsorted(self.words, words, side="right") == at)
+        found = self._tokenize(spell(new))
+        size = np.array([len(x) // 4 for x in found], np.int64)
+        columns = [(self.words, words[new]), (self.begin, len(self.ids) + np.cumsum(size) - size), (self.size, size), (self.seen, 0)]
+        self.words, self.begin, self.size, self.seen = (np.insert(old, at[new], more) for old, more in columns)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
+        at = np.searchsorted(self.words, words)
+        self.seen[at] = self.blocks
+        return at
 
     def of(self, block: Block, last: int) -> tuple[np.ndarray, np.ndarray]:
         """The block's ids, each document's followed by `last`, and where each document begins."""
@@ -84,17 +103,16 @@ class Tokens:
         stop = np.setdiff1d(stop, block.bounds)
         starts, ends = np.sort(np.concatenate([starts, stop])), np.sort(np.concatenate([ends, stop]))
         bounds = np.searchsorted(starts, block.bounds)
-        _, first, which = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        words, first, which = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
         raw = data.tobytes()
-        ids = self._ids([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)])
-        sizes = np.array([len(x) // 4 for x in ids], np.int64)
-        ids = np.frombuffer(b"".join(ids), np.uint32)
-        count = sizes[which]
+        spell = lambda new: [raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)]
+        at = self._look_up(words, spell)[which]
+        count = self.size[at]
         before = np.concatenate([[0], np.cumsum(count)])
         document = np.searchsorted(bounds, np.arange(len(which)), side="right") - 1
         out = np.full(before[-1] + len(block.ids), last, np.uint32)
         within = np.arange(before[-1]) - np.repeat(before[:-1], count)
-        out[within + np.repeat(before[:-1] + document, count)] = ids[within + np.repeat((np.cumsum(sizes) - sizes)[which], count)]
+        out[within + np.repeat(before[:-1] + document, count)] = self.ids[within + np.repeat(self.begin[at], count)]
         return out, before[bounds] + np.arange(len(bounds))
 
 

@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortflow.llm.blocks import in_parts, release_memory
 from cohortflow.llm.boosting import BoostedTrees
-from cohortflow.llm.storage import read_table
+from cohortflow.llm.storage import read_table, small_batches
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 #: Different examples of each kind and answer that the trees are trained on, at most.
@@ -236,7 +237,7 @@ def draw_examples(docs: DataFrame, rows: int) -> DataFrame:
     """At most `rows` different examples of each kind and answer, taken from all documents in the order of their hashes."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [x for text in batch.column(0).to_pylist() for x in _examples(text)]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found, strict=True), (pa.string(), pa.list_(pa.float64()), pa.int64(), pa.int64()), strict=True)], names=["kind", "features", "label", "place"])
@@ -250,7 +251,9 @@ def draw_examples(docs: DataFrame, rows: int) -> DataFrame:
 def learn_personal_data(docs: DataFrame, rows: int = TRAINING_ROWS) -> Detector:
     """Train a judge for every kind on typical examples and those drawn from the documents."""
     typical = (x for text in _typical() for x in _examples(text))
-    examples = sorted([*map(tuple, draw_examples(docs, rows).collect()), *typical], key=lambda r: hashlib.md5(repr(r).encode()).digest())
+    with small_batches(docs.sparkSession):
+        drawn = draw_examples(docs, rows).collect()
+    examples = sorted([*map(tuple, drawn), *typical], key=lambda r: hashlib.md5(repr(r).encode()).digest())
     judges = {}
     for kind in KINDS:
         own = [r for r in examples if r[0] == kind]
@@ -274,9 +277,10 @@ def redact_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
         return "".join([*parts, text[end:]]) if parts else text
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, "text", pa.array(map(clean, batch.column(at).to_pylist()), pa.string()))
+        release_memory()
 
     return docs.mapInArrow(each, docs.schema)
 
@@ -294,7 +298,7 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     listed = lambda spans: [{"start": a, "end": b, "kind": k} for a, b, k in spans]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [x or "" for x in batch.column(1).to_pylist()]
             strict = pa.array([listed(strict_spans(x)) for x in texts], type_)
             yield pa.RecordBatch.from_arrays([batch.column(0), strict, pa.array([listed(sent.value.spans(x)) for x in texts], type_)], names=["doc_id", "strict", "spans"])

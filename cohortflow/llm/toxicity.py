@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.llm.blocks import Block, id_and_text, keep_documents, read_blocks
-from cohortflow.llm.hashing import find_words, lower_ascii, mix, running_hash, span_hash
+from cohortflow.llm.hashing import find_words, lower_ascii, mix, running_parts, span_hash
 from cohortflow.llm.storage import read_table
 
 #: Labelled documents of either label that the lexicon and the score are fitted on, at most.
@@ -94,13 +94,13 @@ class Words:
     def __init__(self, block: Block):
         data = lower_ascii(block.data)
         self.starts, self.ends, self.bounds = find_words(data, block.bounds, _IN_WORD)
-        running = running_hash(data)
-        whole = span_hash(running, self.starts, self.ends)
-        self.keys = [mix(whole + np.uint64(1))]
-        for n in STEM_BYTES:
-            long = self.ends - self.starts >= n
-            self.keys.append(np.where(long, span_hash(running, self.starts, np.where(long, self.starts + n, self.ends)), 0))
-        self.clause = np.concatenate([[0], np.cumsum(_ENDS_CLAUSE[data])])[self.starts]
+        self.keys = list(np.zeros((1 + len(STEM_BYTES), len(self.starts)), np.uint64))
+        for part, running, begin in running_parts(data, self.starts, self.ends):
+            starts, ends = self.starts[part] - begin, self.ends[part] - begin
+            self.keys[0][part] = mix(span_hash(running, starts, ends) + np.uint64(1))
+            for n, keys in zip(STEM_BYTES, self.keys[1:], strict=True):
+                keys[part] = np.where(ends - starts >= n, span_hash(running, starts, np.minimum(starts + n, ends)), 0)
+        self.clause = np.searchsorted(np.flatnonzero(_ENDS_CLAUSE[data]), self.starts)
         self.document = np.repeat(np.arange(len(block.ids)), np.diff(self.bounds))
 
 

@@ -1,13 +1,16 @@
 """Packing: exact token ids, gapless sequences, and nearly no waste."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cohortflow.llm.packing import best_fit, empty_bins, pack_documents
+from cohortflow.llm import packing
+from cohortflow.llm.blocks import Block
+from cohortflow.llm.packing import Tokens, best_fit, empty_bins, pack_documents
 
 
 def expected_ids(texts):
@@ -47,6 +50,31 @@ def test_odd_texts(spark):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_ids_are_right_after_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 50)
+    tokens, rng = Tokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), np.random.default_rng(3)
+    for _ in range(12):
+        texts = [" ".join(f"word{x}" for x in rng.zipf(1.5, 40) % 500) for _ in range(2)]
+        data = "".join(texts).encode()
+        ids, begin = tokens.of(Block(0, [0, 1], np.frombuffer(data, np.uint8), np.array([0, len(texts[0]), len(data)])), 1)
+        assert [ids[a:b].tolist() for a, b in zip(begin[:-1], begin[1:], strict=True)] == expected_ids(texts)
+        assert len(tokens.words) <= 50 + 80
+
+
+def test_remembered_words_take_little_memory():
+    tokens = Tokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    data = " ".join(f"w{i}" for i in range(50_000)).encode()
+    block = Block(0, [0], np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    tokens.of(block, 1)  # so that what hashing keeps isn't counted
+    tracemalloc.start()
+    try:
+        other = np.frombuffer(data.replace(b"w", b"v"), np.uint8)
+        tokens.of(Block(1, [0], other, block.bounds), 1)
+        assert tracemalloc.get_traced_memory()[0] < 75 * 100_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_corpus(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text")
     texts = [r.text for r in docs.orderBy("doc_id").collect()]
