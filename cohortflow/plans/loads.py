@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from cohortflow.functions.means import rounded_mean
 from cohortflow.functions.time import micros
 from cohortflow.operators.changes import ChangedTable, groups_of_batches
+from cohortflow.operators.repair import row_hash
 from cohortflow.sources.dataset import Dataset, new_run_root
 from cohortflow.sources.tables import read_table
 
@@ -146,24 +147,18 @@ def read_format(spark: SparkSession, fmt: str, path: str, schema: T.StructType)
 def copy_formats(df: DataFrame, root: str, formats: Sequence[str] = ("parquet", "orc", "csv", "json")) -> DataFrame:
     """Round-trip ``df`` through each format; report rows read and equality.
 
-    All copies are compared with ``df`` as multisets of whole rows in one grouping, so
-    that its own rows are shuffled once, not once for each format.
+    A copy is the same if it has as many rows as ``df`` and their hashes add up to the
+    same sum, whatever their order. The sum of ``df`` is taken while it is first written
+    and that of a copy while it is read, so no rows are shuffled to compare them.
     """
-    sides = [df]
+    totals = [F.count(F.lit(1)).alias("rows"), F.sum(row_hash(df.columns).cast("decimal(38,0)")).alias("checksum")]
+    source, reports = Observation(), []
     for fmt in formats:
-        write_format(df, fmt, f"{root}/{fmt}")
-        sides.append(read_format(df.sparkSession, fmt, f"{root}/{fmt}", df.schema))
-    tagged = reduce(DataFrame.unionByName, [side.select("*", F.lit(i).alias("_side")) for i, side in enumerate(sides)])
-    per_row = tagged.groupBy(*df.columns).agg(*[F.count_if(F.col("_side") == i).alias(f"_n{i}") for i in range(len(sides))])
-    found = [
-        F.struct(
-            F.lit(fmt).alias("format"),
-            F.coalesce(F.sum(f"_n{i}"), F.lit(0)).cast("long").alias("rows_read"),
-            (F.count_if(F.col(f"_n{i}") != F.col("_n0")) == 0).alias("same_rows"),
-        )
-        for i, fmt in enumerate(formats, start=1)
-    ]
-    return per_row.agg(F.array(*found).alias("_found")).select(F.inline("_found"))
+        write_format(df if reports else df.observe(source, *totals), fmt, f"{root}/{fmt}")
+        copy = read_format(df.sparkSession, fmt, f"{root}/{fmt}", df.schema).agg(*totals)
+        same = (F.col("rows") == source.get["rows"]) & F.col("checksum").eqNullSafe(F.lit(source.get["checksum"]))
+        reports.append(copy.select(F.lit(fmt).alias("format"), F.col("rows").alias("rows_read"), same.alias("same_rows")))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def infer_table_schema(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

@@ -203,3 +203,24 @@ def test_formats_are_compared_in_one_shuffle(spark, tmp_path):
     assert rows(report) == [(f, 4, True) for f in ("parquet", "orc", "csv", "json")]
     assert report._jdf.queryExecution().sparkPlan().toString().count("Union") == 1
     assert rows(loads.copy_formats(rows_twice.limit(0), str(tmp_path / "none"))) == [(f, 0, True) for f in ("parquet", "orc", "csv", "json")]
+
+
+def test_formats_are_compared_without_moving_rows(spark, tmp_path):
+    table = spark.createDataFrame([(1, "a"), (2, None)], "id long, name string")
+    plan = loads.copy_formats(table, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
+    assert plan.count("FileScan") == 4  # each copy once, and the table itself not again
+
+
+def test_changed_copies_are_found(spark, tmp_path, monkeypatch):
+    rows_of = lambda *found: spark.createDataFrame(found, "id long, low int, high int")
+    table = rows_of((1, 5, None), (1, 5, None), (2, 7, 8), (None, None, None))
+    # made-up damage: a value in the wrong column, another row repeated, a row lost, and other order only
+    copies = {
+        "parquet": rows_of((1, None, 5), (1, 5, None), (2, 7, 8), (None, None, None)),
+        "orc": rows_of((1, 5, None), (2, 7, 8), (2, 7, 8), (None, None, None)),
+        "csv": rows_of((1, 5, None), (1, 5, None), (2, 7, 8)),
+        "json": rows_of((None, None, None), (2, 7, 8), (1, 5, None), (1, 5, None)),
+    }
+    monkeypatch.setattr(loads, "read_format", lambda spark, fmt, path, schema: copies[fmt])
+    assert rows(loads.copy_formats(table, str(tmp_path))) == [("parquet", 4, False), ("orc", 4, False), ("csv", 3, False), ("json", 4, True)]
