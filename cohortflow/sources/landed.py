@@ -55,16 +55,19 @@ _MAX_PATIENT_ID = 36
 
 
 def counted_lines(drops: DataFrame) -> DataFrame:
-    """Lines of each file's earliest delivery, with that delivery's first line.
+    """Lines of each file's earliest delivery, with the names in its CSV header.
 
     One aggregation per file finds the earliest delivery time and the line
     that starts it (for CSV, the header); lines of later deliveries are
-    dropped by the join that brings those facts back.
+    dropped by the join that brings those facts back. The header is split
+    here, once for its file and not again for every line.
     """
     facts = drops.groupBy("file_name").agg(
         F.min("received_at").alias("_first"),
         F.min_by("line", F.struct("received_at", "line_no")).alias("_first_line"),
     )
+    names = F.when(file_kind(F.col("file_name")) == "csv", header_names(_clean(F.col("_first_line"))))
+    facts = facts.select("file_name", "_first", names.alias("_names"))
     joined = drops.join(facts, "file_name").where(F.col("received_at") == F.col("_first"))
     return joined.drop("_first")
 
@@ -103,9 +106,6 @@ def raw_fields(lines: DataFrame) -> DataFrame:
     """
     text = _clean(F.col("line"))
     staged = lines.withColumn("_kind", file_kind(F.col("file_name"))).withColumn("_text", text)
-    staged = staged.withColumn(
-        "_names", F.when(F.col("_kind") == "csv", header_names(_clean(F.col("_first_line"))))
-    ).drop("_first_line")
     csv = F.col("_kind") == "csv"
     jsonl = F.col("_kind") == "jsonl"
     # each line is split or parsed only by the rule of its own file type
