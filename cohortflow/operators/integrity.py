@@ -130,13 +130,14 @@ def flag_orphans(
     """Readings with a boolean ``flag``: non-NULL key naming no patient exactly.
 
     A batch finds the orphan keys first, with a job of its own. A stream can't
-    look ahead, so each of its batches is joined to the register's keys. They are
-    merged: broadcast, they would pass through the driver again for every batch.
+    look ahead, so each of its batches looks its keys up in the register. That only
+    asks whether a key is there, so the register needs no grouping in every batch. It is
+    merged: broadcast, it would pass through the driver again for every batch.
     """
     if readings.isStreaming:
-        known = patients.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_known", F.lit(True)).hint("merge")
-        joined = readings.join(known, key, "left")
-        return joined.withColumn(flag, F.col(key).isNotNull() & F.col("_known").isNull()).drop("_known")
+        registered = patients.where(F.col(key).isNotNull()).select(F.col(key).alias("_registered")).hint("merge")
+        known = registered.where(F.col("_registered") == F.col(f"reading.{key}").outer()).exists()
+        return readings.alias("reading").select("reading.*", (F.col(key).isNotNull() & ~known).alias(flag))
     orphans = orphan_keys(readings, patients, key).withColumn(flag, F.lit(True))
     return readings.join(orphans, key, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
 

@@ -84,6 +84,20 @@ def test_stream_does_not_broadcast_the_register(spark, sf001, tmp_path):
     query.awaitTermination()
     plan = query._jsq.explainInternal(False)
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert "Aggregate" not in plan  # the register isn't grouped again for every batch
+
+
+def test_orphan_routing_with_repeated_and_missing_keys(spark, tmp_path):
+    # made-up register and readings
+    patients = spark.createDataFrame([("P1",), ("P1",), (None,), ("p2",)], "patient_id string")
+    keys = spark.createDataFrame([(1, "P1"), (1, "P1"), (2, None), (3, "P2"), (3, "P2"), (4, "p2"), (5, "")], "id long, patient_id string")
+    vitals = keys.select(*[(F.col(f.name) if f.name in keys.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in readings.VITALS])
+    deliver(vitals, ["id"], f"{tmp_path}/in", files=2)
+    for name, register in (("all", patients), ("none", patients.limit(0))):
+        routed = readings.route_orphans_stream(spark, f"{tmp_path}/in", register, f"{tmp_path}/{name}", f"{tmp_path}/ckpt-{name}", 1)
+        assert routed.columns == [*vitals.columns, "route"]
+        orphans = {3, 5} if name == "all" else {1, 3, 4, 5}
+        assert sorted((r.id, r.route) for r in routed.collect()) == [(i, "orphan" if i in orphans else "valid") for i in (1, 1, 2, 3, 3, 4, 5)]
 
 
 def test_pulse_view_stream_does_not_broadcast_the_register(spark, sf001, tmp_path, monkeypatch):
